@@ -15,7 +15,7 @@ from ..functions.nested import all_related_ids, decode_categories, decode_relate
 from ..functions.numeric import round_half_even
 from ..operators.keys import distinct_keys
 from ..operators.stats import null_percentages, pearson_from_moments
-from ..schemas import RAW_PRODUCTS, RAW_REVIEWS
+from ..schemas import MISSING_TOKENS, RAW_PRODUCTS, RAW_REVIEWS
 
 
 def _missing_predicates(schema) -> dict:
@@ -177,3 +177,52 @@ def audit_report(answers: DataFrame) -> DataFrame:
             .select(q1_nested.alias("q1"), scalar("q2", "double").alias("q2"),
                     as_map(entries("q3")).alias("q3"), as_map(q4_sorted, "bigint").alias("q4"),
                     scalar("q5", "int").alias("q5"), scalar("q6", "int").alias("q6")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each result.
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def _missing_sql(table: str, schema) -> str:
+    parts = []
+    for f in schema.fields:
+        c = f.name
+        cond = (f"{c} IS NULL OR {c} IN ({_TOKENS})" if f.dataType.typeName() == "string"
+                else f"{c} IS NULL OR isnan({c})")
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                     f"round_even(count(*) FILTER (WHERE {cond}) * 100.0 / count(*) * 100, 0) / 100 "
+                     f"AS percent_missing FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_VALUE_REPORT_SQL = (_missing_sql("user_reviews", RAW_REVIEWS) + "\nUNION ALL\n"
+                            + _missing_sql("products", RAW_PRODUCTS))
+
+PRICE_RATING_CORRELATION_SQL = """
+WITH pairs AS (
+  SELECT r.overall AS x, p.price AS y
+  FROM user_reviews r JOIN products p ON r.asin = p.asin
+  WHERE NOT isnan(r.overall) AND NOT isnan(p.price)),
+stats AS (
+  SELECT count(*)::BIGINT AS pairs,
+         CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+  FROM pairs)
+SELECT pairs, correlation, round_even(correlation * 100, 0) / 100 AS correlation_2dp FROM stats
+"""
+
+PRICE_SUMMARY_SQL = """
+SELECT count(price)::BIGINT AS count,
+       round_even(avg(price) * 100, 0) / 100 AS mean,
+       round_even(stddev_samp(price) * 100, 0) / 100 AS std,
+       round_even(min(price) * 100, 0) / 100 AS min,
+       round_even(quantile_cont(price, 0.5) * 100, 0) / 100 AS median,
+       round_even(max(price) * 100, 0) / 100 AS max
+FROM products WHERE NOT isnan(price)
+"""
+
+DANGLING_REVIEWS_SQL = """
+SELECT (count(*) > 0)::INTEGER AS q5, count(*)::BIGINT AS dangling_count
+FROM user_reviews r
+WHERE r.asin IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin)
+"""

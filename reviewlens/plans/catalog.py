@@ -34,3 +34,22 @@ def catalog_preview(products: DataFrame, n: int = 5) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_first() for c in PRODUCT_COLUMNS]
     return products.select(*PRODUCT_COLUMNS).orderBy(*order).limit(n)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each result.
+
+CATALOG_OVERVIEW_SQL = """
+SELECT count(*)::BIGINT AS count_total, avg(CASE WHEN NOT isnan(price) THEN price END) AS mean_price
+FROM products
+"""
+
+PRODUCT_LOOKUP_SQL = """
+SELECT * FROM products WHERE asin = (SELECT min(asin) FROM products)
+"""
+
+CATALOG_PREVIEW_SQL = """
+SELECT * FROM products
+ORDER BY asin NULLS FIRST, salesRank NULLS FIRST, imUrl NULLS FIRST, categories NULLS FIRST,
+         title NULLS FIRST, description NULLS FIRST, price NULLS FIRST, related NULLS FIRST, brand NULLS FIRST
+LIMIT 5
+"""

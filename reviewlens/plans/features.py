@@ -234,3 +234,45 @@ def category_price_summary(products: DataFrame) -> DataFrame:
             .groupBy("category")
             .agg(F.count("p").alias("count"), F.avg("p").alias("mean"), F.stddev_samp("p").alias("std"),
                  F.min("p").alias("min"), F.median("p").alias("median"), F.max("p").alias("max")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each result.
+
+RATING_FEATURES_SQL = """
+WITH ratings AS (
+  SELECT asin, avg(overall) AS meanRating, count(*)::BIGINT AS countRating
+  FROM user_reviews WHERE asin IS NOT NULL AND NOT isnan(overall) GROUP BY asin)
+SELECT p.asin, r.meanRating, r.countRating
+FROM (SELECT DISTINCT asin FROM products WHERE asin IS NOT NULL) p LEFT JOIN ratings r ON p.asin = r.asin
+"""
+
+RATING_FEATURES_REPORT_SQL = f"""
+WITH f AS ({RATING_FEATURES_SQL})
+SELECT count(*)::BIGINT AS count_total,
+       avg(meanRating) AS mean_meanRating, var_samp(meanRating) AS variance_meanRating,
+       count(*) FILTER (WHERE meanRating IS NULL)::BIGINT AS numNulls_meanRating,
+       avg(countRating) AS mean_countRating, var_samp(countRating) AS variance_countRating,
+       count(*) FILTER (WHERE countRating IS NULL)::BIGINT AS numNulls_countRating
+FROM f
+"""
+
+IMPUTED_FEATURES_SQL = """
+WITH fill AS (SELECT avg(price) AS m, median(price) AS md FROM products WHERE NOT isnan(price))
+SELECT asin,
+       CASE WHEN price IS NULL OR isnan(price) THEN fill.m ELSE price END AS meanImputedPrice,
+       CASE WHEN price IS NULL OR isnan(price) THEN fill.md ELSE price END AS medianImputedPrice,
+       CASE WHEN title IS NULL OR title = '' THEN 'unknown' ELSE title END AS unknownImputedTitle
+FROM products, fill
+"""
+
+IMPUTED_REPORT_SQL = f"""
+WITH f AS ({IMPUTED_FEATURES_SQL.replace("SELECT asin,", "SELECT asin, title,", 1)})
+SELECT count(*)::BIGINT AS count_total,
+       avg(meanImputedPrice) AS mean_meanImputedPrice, var_samp(meanImputedPrice) AS variance_meanImputedPrice,
+       count(*) FILTER (WHERE meanImputedPrice IS NULL)::BIGINT AS numNulls_meanImputedPrice,
+       avg(medianImputedPrice) AS mean_medianImputedPrice,
+       var_samp(medianImputedPrice) AS variance_medianImputedPrice,
+       count(*) FILTER (WHERE medianImputedPrice IS NULL)::BIGINT AS numNulls_medianImputedPrice,
+       count(*) FILTER (WHERE title IS NULL OR title = '')::BIGINT AS numUnknowns_unknownImputedTitle
+FROM f
+"""

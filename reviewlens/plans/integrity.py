@@ -103,3 +103,45 @@ def review_product_join(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return (reviews.where(F.col("asin").isNotNull()).select("reviewerID", "asin", "overall")
             .join(listing, "asin")
             .select("reviewerID", "asin", "overall", "price", "category"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each result.
+
+DUPLICATE_PRODUCT_KEYS_SQL = """
+SELECT asin, sum(n)::BIGINT AS listings, count(*)::BIGINT AS versions
+FROM (SELECT asin, salesRank, imUrl, categories, title, description, price, related, brand, count(*) AS n
+      FROM products GROUP BY ALL)
+GROUP BY asin HAVING sum(n) > 1
+"""
+
+DUPLICATE_REVIEW_ROWS_SQL = """
+SELECT reviewerID, asin, unixReviewTime, count(*)::BIGINT AS copies
+FROM user_reviews
+GROUP BY reviewerID, asin, reviewerName, helpful, reviewText, overall, summary, unixReviewTime, reviewTime
+HAVING count(*) > 1
+"""
+
+REVIEWED_PRODUCTS_SQL = """
+SELECT DISTINCT r.asin, r.asin IN (SELECT asin FROM products WHERE asin IS NOT NULL) AS listed
+FROM user_reviews r WHERE r.asin IS NOT NULL
+"""
+
+REVIEWS_OF_LISTED_PRODUCTS_SQL = """
+SELECT * FROM user_reviews r
+WHERE r.asin IS NOT NULL AND EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin)
+"""
+
+UNLISTED_REVIEW_PRODUCTS_SQL = """
+SELECT asin, count(*)::BIGINT AS reviews, count(DISTINCT reviewerID)::BIGINT AS reviewers
+FROM user_reviews r
+WHERE r.asin IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin)
+GROUP BY asin
+"""
+
+PRODUCT_REVIEW_COVERAGE_SQL = """
+WITH l AS (SELECT asin, count(*) AS listings FROM products WHERE asin IS NOT NULL GROUP BY asin),
+     r AS (SELECT asin, count(*) AS reviews FROM user_reviews WHERE asin IS NOT NULL GROUP BY asin)
+SELECT coalesce(l.asin, r.asin) AS asin, coalesce(listings, 0)::BIGINT AS listings,
+       coalesce(reviews, 0)::BIGINT AS reviews
+FROM l FULL OUTER JOIN r ON l.asin = r.asin
+"""

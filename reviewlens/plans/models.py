@@ -110,3 +110,19 @@ def baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
 def rating_feature_means(train: DataFrame) -> DataFrame:
     """Element-wise mean of the feature arrays, one row per position."""
     return array_means(train, "features")
+
+
+# Reference SQL (DuckDB dialect) over the example tables, stating each result.
+
+BASELINE_RMSE_SQL = """
+WITH m AS (SELECT avg(overall) AS train_mean FROM rating_train)
+SELECT any_value(m.train_mean) AS train_mean, count(*)::BIGINT AS test_rows,
+       sqrt(avg((t.overall - m.train_mean) ^ 2)) AS test_rmse
+FROM rating_test t, m
+"""
+
+RATING_FEATURE_MEANS_SQL = """
+SELECT (i - 1)::INTEGER AS position, avg(features[i]) AS mean
+FROM (SELECT features, generate_subscripts(features, 1) AS i FROM rating_train)
+GROUP BY i
+"""

@@ -125,3 +125,94 @@ def review_years(reviews: DataFrame) -> DataFrame:
     return reviews.select("reviewerID", "asin", t.alias("unixReviewTime"),
                           epoch_year(t).cast("int").alias("review_year"),
                           calendar_year(t).cast("int").alias("calendar_year"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating each result.
+
+_KNOWN_RATING = "CASE WHEN NOT isnan(overall) THEN overall END"
+_VOTES = r"'^\[([0-9]+), ([0-9]+)\]$'"
+
+REVIEWER_PROFILE_SQL = rf"""
+SELECT reviewerID,
+       count(asin)::BIGINT AS number_products_rated,
+       avg({_KNOWN_RATING}) AS avg_ratings,
+       min(CASE WHEN NOT isnan(unixReviewTime)
+                THEN floor(unixReviewTime / 31558149.7632) + 1970 END)::BIGINT AS reviewing_since,
+       coalesce(sum(CASE WHEN regexp_matches(helpful, {_VOTES})
+                         THEN regexp_extract(helpful, {_VOTES}, 1)::BIGINT END), 0)::BIGINT AS helpful_votes,
+       coalesce(sum(CASE WHEN regexp_matches(helpful, {_VOTES})
+                         THEN regexp_extract(helpful, {_VOTES}, 2)::BIGINT END), 0)::BIGINT AS total_votes
+FROM user_reviews
+WHERE reviewerID IS NOT NULL
+GROUP BY reviewerID
+"""
+
+
+def _describe_sql(source: str, col: str, label: bool, rounded: bool) -> str:
+    def r(expr: str) -> str:
+        return f"round_even(({expr}) * 100, 0) / 100" if rounded else f"({expr})"
+    name = f"'{col}' AS column_name, " if label else ""
+    return (f"SELECT {name}count({col})::BIGINT AS count, {r(f'avg({col})')} AS mean, "
+            f"{r(f'stddev_samp({col})')} AS std, {r(f'min({col})::DOUBLE')} AS min, "
+            f"{r(f'quantile_cont({col}, 0.25)')} AS p25, {r(f'quantile_cont({col}, 0.5)')} AS p50, "
+            f"{r(f'quantile_cont({col}, 0.75)')} AS p75, {r(f'max({col})::DOUBLE')} AS max FROM {source}")
+
+
+REVIEWER_SUMMARY_SQL = (
+    f"WITH profile AS ({REVIEWER_PROFILE_SQL})\n"
+    + "\nUNION ALL\n".join(_describe_sql("profile", c, True, True) for c in PROFILE_COLUMNS)
+)
+
+PRODUCT_REVIEW_COUNTS_SQL = """
+SELECT asin, count(CASE WHEN NOT isnan(overall) THEN 1 END)::BIGINT AS rating_count
+FROM user_reviews WHERE asin IS NOT NULL GROUP BY asin
+"""
+
+PRODUCT_REVIEW_COUNT_SUMMARY_SQL = (
+    f"WITH counts AS ({PRODUCT_REVIEW_COUNTS_SQL})\n" + _describe_sql("counts", "rating_count", False, False))
+
+TOP_REVIEWERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY reviews DESC, reviewerID)::INTEGER AS rank, *
+FROM (SELECT reviewerID, count(*)::BIGINT AS reviews,
+             count({_KNOWN_RATING})::BIGINT AS rated_reviews, avg({_KNOWN_RATING}) AS mean_rating
+      FROM user_reviews WHERE reviewerID IS NOT NULL GROUP BY reviewerID)
+ORDER BY reviews DESC, reviewerID
+LIMIT 100
+"""
+
+REVIEWS_PER_YEAR_SQL = f"""
+SELECT (floor(unixReviewTime / 31558149.7632) + 1970)::BIGINT AS review_year,
+       count(*)::BIGINT AS reviews, count(DISTINCT reviewerID)::BIGINT AS reviewers,
+       count(DISTINCT asin)::BIGINT AS products, avg({_KNOWN_RATING}) AS mean_rating
+FROM user_reviews
+WHERE unixReviewTime IS NOT NULL AND NOT isnan(unixReviewTime)
+GROUP BY 1
+"""
+
+PRODUCT_HELPFULNESS_SQL = rf"""
+SELECT asin, count(*)::BIGINT AS reviews,
+       coalesce(sum(CASE WHEN regexp_matches(helpful, {_VOTES})
+                         THEN regexp_extract(helpful, {_VOTES}, 1)::BIGINT END), 0)::BIGINT AS helpful_votes,
+       coalesce(sum(CASE WHEN regexp_matches(helpful, {_VOTES})
+                         THEN regexp_extract(helpful, {_VOTES}, 2)::BIGINT END), 0)::BIGINT AS total_votes,
+       CASE WHEN total_votes <> 0 THEN helpful_votes / total_votes END AS helpful_share
+FROM user_reviews WHERE asin IS NOT NULL GROUP BY asin
+"""
+
+REVIEW_VOTES_SQL = rf"""
+SELECT reviewerID, asin,
+       CASE WHEN regexp_matches(helpful, {_VOTES}) THEN regexp_extract(helpful, {_VOTES}, 1)::BIGINT END
+           AS helpful_votes,
+       CASE WHEN regexp_matches(helpful, {_VOTES}) THEN regexp_extract(helpful, {_VOTES}, 2)::BIGINT END
+           AS total_votes
+FROM user_reviews
+"""
+
+REVIEW_YEARS_SQL = """
+SELECT reviewerID, asin, CASE WHEN NOT isnan(unixReviewTime) THEN unixReviewTime END AS unixReviewTime,
+       CASE WHEN NOT isnan(unixReviewTime)
+            THEN (floor(unixReviewTime / 31558149.7632) + 1970)::INTEGER END AS review_year,
+       CASE WHEN NOT isnan(unixReviewTime)
+            THEN year(DATE '1970-01-01' + floor(unixReviewTime / 86400)::INTEGER)::INTEGER END AS calendar_year
+FROM user_reviews
+"""
