@@ -72,9 +72,23 @@ def _decode(c: Column | str, pattern: str, data_type) -> Column:
     return F.when(c.rlike(pattern), parsed)
 
 
+def last_value_per_key(m: Column) -> Column:
+    """A map keeping only the last entry of each repeated key, as a Python dict literal does.
+
+    ``from_json`` keeps every entry of ``{'a': 1, 'a': 2}``; explode and
+    ``map_entries`` would then see both. Maps here hold a handful of entries,
+    so the pairwise check is cheap.
+    """
+    entries = F.map_entries(m)
+    kept = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
+        lambda later: later["key"] == e["key"]) | (i == F.size(entries) - 1))
+    return F.when(m.isNotNull(), F.map_from_entries(kept))
+
+
 def decode_sales_rank(c: Column | str) -> Column:
     """``{'Books': 12}`` text to ``MAP<STRING, INT>``; NULL when undecodable."""
-    return _decode(c, SALES_RANK_PATTERN, SALES_RANK_TYPE)
+    return last_value_per_key(_decode(c, SALES_RANK_PATTERN, SALES_RANK_TYPE))
 
 
 def decode_categories(c: Column | str) -> Column:
@@ -84,7 +98,7 @@ def decode_categories(c: Column | str) -> Column:
 
 def decode_related(c: Column | str) -> Column:
     """``{'also_viewed': ['B0..']}`` text to ``MAP<STRING, ARRAY<STRING>>``; NULL when undecodable."""
-    return _decode(c, RELATED_PATTERN, RELATED_TYPE)
+    return last_value_per_key(_decode(c, RELATED_PATTERN, RELATED_TYPE))
 
 
 def is_undecodable(raw: Column | str, decoded: Column) -> Column:

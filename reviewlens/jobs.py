@@ -379,3 +379,53 @@ def baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_feature_means(spark: SparkSession, root: str) -> DataFrame:
     return models.rating_feature_means(_train(spark, root))
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    from .session import checkpoint_root, dataset_tag
+    return (output_path(spark, root, "streams", name),
+            f"{checkpoint_root(spark)}/streams/{name}/{dataset_tag(root)}")
+
+
+def _review_files(spark: SparkSession, root: str) -> DataFrame:
+    from .streaming.reviews import review_stream
+    return review_stream(spark, root, file_filter="user_reviews.parquet")
+
+
+def review_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the review table through the ingest cleaning into an append-only typed table."""
+    from .streaming import reviews as rs
+    out, ckpt = _stream_paths(spark, root, "review_ingest")
+    rs.start_review_ingest(_review_files(spark, root), f"{out}/table", f"{out}/stats", ckpt).awaitTermination()
+    return rs.read_ingested(spark, f"{out}/table")
+
+
+def _running(spark: SparkSession, root: str, name: str, build, keys, values, schema) -> DataFrame:
+    from .streaming import reviews as rs
+    out, ckpt = _stream_paths(spark, root, name)
+    rows, aggs = build(_review_files(spark, root))
+    rs.start_running_aggregate(rows, keys, aggs, out, ckpt).awaitTermination()
+    return rs.latest_state(spark, out, keys, values, schema)
+
+
+def reviewer_profile_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-reviewer profiles kept current as reviews stream in."""
+    from .streaming import reviews as rs
+    return _running(spark, root, "reviewer_profile", rs.reviewer_profile_rows, ["reviewerID"],
+                    rs.PROFILE_VALUES, rs.PROFILE_SCHEMA)
+
+
+def product_rating_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product rating counts and means kept current as reviews stream in."""
+    from .streaming import reviews as rs
+    return _running(spark, root, "product_rating", rs.product_rating_rows, ["asin"],
+                    rs.PRODUCT_RATING_VALUES, rs.PRODUCT_RATING_SCHEMA)
+
+
+def daily_review_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, ratings and mean rating per UTC review day, late rows included."""
+    from .streaming import reviews as rs
+    return _running(spark, root, "daily_review_counts", rs.daily_count_rows, ["review_day"],
+                    rs.DAILY_VALUES, rs.DAILY_SCHEMA)
