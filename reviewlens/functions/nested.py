@@ -25,6 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..schemas import CATEGORIES_TYPE, RELATED_TYPE, SALES_RANK_TYPE
+from .numeric import let
 
 # A Python string literal in single or double quotes (no newline inside),
 # with backslash escapes, optionally prefixed by u.
@@ -76,14 +77,17 @@ def last_value_per_key(m: Column) -> Column:
     """A map keeping only the last entry of each repeated key, as a Python dict literal does.
 
     ``from_json`` keeps every entry of ``{'a': 1, 'a': 2}``; explode and
-    ``map_entries`` would then see both. Maps here hold a handful of entries,
-    so the pairwise check is cheap.
+    ``map_entries`` would then see both. The map is bound once (``let``) so
+    the decode is not repeated per entry; maps here hold a handful of
+    entries, so the pairwise check is cheap.
     """
-    entries = F.map_entries(m)
-    kept = F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
-        lambda later: later["key"] == e["key"]) | (i == F.size(entries) - 1))
-    return F.when(m.isNotNull(), F.map_from_entries(kept))
+    def dedupe(entries: Column) -> Column:
+        n = F.size(entries)
+        kept = F.filter(entries, lambda e, i: (i == n - 1) | ~F.exists(
+            F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(1))),
+            lambda later: later["key"] == e["key"]))
+        return F.map_from_entries(kept)
+    return let(m, lambda mv: F.when(mv.isNotNull(), let(F.map_entries(mv), dedupe)))
 
 
 def decode_sales_rank(c: Column | str) -> Column:

@@ -188,11 +188,10 @@ def product_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
     aggregated row per asin, so the two left joins never multiply rows.
     """
     imputed = imputed_columns(products)
-    rank = decode_sales_rank("salesRank")
-    best = F.when(F.size(rank) > 0, best_rank_entry(rank))
     rows = products.select(
         "asin", top_category(decode_categories("categories"), True).alias("category"),
-        best.alias("_best"), *[c.alias(n) for n, c in imputed.items()])
+        decode_sales_rank("salesRank").alias("_rank"), *[c.alias(n) for n, c in imputed.items()])
+    rows = rows.withColumn("_best", F.when(F.size("_rank") > 0, best_rank_entry(F.col("_rank"))))
     ratings = rating_features(products, reviews)
     also = also_viewed_stats(products)
     out = rows.join(ratings, "asin", "left").join(also, "asin", "left")
