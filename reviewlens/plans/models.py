@@ -17,6 +17,11 @@ from ..operators.stats import array_means
 DEPTHS = (5, 7, 9, 12)
 SPLIT_SEED = 42
 VALID_SHARE = 0.25
+# Smallest number of training rows in a leaf. With single-row leaves a depth-12
+# tree memorises label noise and scores worse than a constant on held-out rows;
+# 20 keeps every depth above that floor on a few thousand rows and is
+# immaterial on large inputs.
+MIN_LEAF_ROWS = 20
 
 
 def _vectors(df: DataFrame) -> DataFrame:
@@ -35,9 +40,11 @@ def holdout_split(examples: DataFrame, seed: int = SPLIT_SEED, valid_share: floa
     return examples.withColumn("side", side)
 
 
-def fit_tree(train: DataFrame, max_depth: int = 5, seed: int = SPLIT_SEED) -> DecisionTreeRegressionModel:
+def fit_tree(train: DataFrame, max_depth: int = 5, seed: int = SPLIT_SEED,
+             min_leaf_rows: int = MIN_LEAF_ROWS) -> DecisionTreeRegressionModel:
     """A regression tree of ``overall`` on ``features`` (given as arrays)."""
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="overall", maxDepth=max_depth, seed=seed)
+    tree = DecisionTreeRegressor(featuresCol="features", labelCol="overall", maxDepth=max_depth, seed=seed,
+                                 minInstancesPerNode=min_leaf_rows)
     return tree.fit(_vectors(train))
 
 

@@ -49,3 +49,14 @@ def test_model_beats_constant_predictor_at_scale(spark, tmp_path):
     tree = jobs.rating_model(spark, root).first().test_rmse
     base = jobs.baseline_rmse(spark, root).first().test_rmse
     assert 0 <= tree < base
+
+
+def test_every_depth_beats_the_constant_on_validation(spark):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    train = rating_examples(spark, root, "rating_train")
+    split = models.holdout_split(train)
+    mean = split.where("side = 'train'").agg(F.avg("overall")).first()[0]
+    base = split.where("side = 'valid'").agg(F.sqrt(F.avg(F.pow(F.col("overall") - mean, 2)))).first()[0]
+    for r in jobs.depth_selection(spark, root).collect():
+        assert r.valid_rmse < base, (r.depth, r.valid_rmse, base)
