@@ -98,6 +98,14 @@ def review_years(spark: SparkSession, root: str) -> DataFrame:
     return profiles.review_years(raw_reviews(spark, root))
 
 
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.rating_distribution(raw_reviews(spark, root))
+
+
+def repeat_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.repeat_reviews(raw_reviews(spark, root))
+
+
 # --- audit --------------------------------------------------------------------
 
 

@@ -127,6 +127,34 @@ def review_years(reviews: DataFrame) -> DataFrame:
                           calendar_year(t).cast("int").alias("calendar_year"))
 
 
+def rating_distribution(reviews: DataFrame) -> DataFrame:
+    """Reviews per star rating, with each rating's share of all rated reviews.
+
+    Unknown ratings (NULL or NaN) are left out. The per-rating counts are one
+    map-side-combined aggregation; the share divides by their total.
+    """
+    counts = (reviews.where(is_known("overall")).groupBy("overall")
+              .agg(F.count(F.lit(1)).alias("reviews")))
+    total = F.sum("reviews").over(Window.partitionBy())
+    return counts.select(F.col("overall").alias("rating"), "reviews",
+                         (F.col("reviews") / total).alias("share"))
+
+
+def repeat_reviews(reviews: DataFrame) -> DataFrame:
+    """(reviewer, product) pairs reviewed more than once, with copies that are not verbatim repeats.
+
+    ``reviews`` counts the pair's rows; ``distinct_days`` its distinct review
+    days. A pair with several days is a reviewer returning to a product rather
+    than an exported duplicate.
+    """
+    return (reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
+            .groupBy("reviewerID", "asin")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_distinct(F.when(is_known("unixReviewTime"), F.col("unixReviewTime")))
+                 .alias("distinct_days"))
+            .where(F.col("reviews") > 1))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result.
 
 _KNOWN_RATING = "CASE WHEN NOT isnan(overall) THEN overall END"
@@ -216,3 +244,15 @@ SELECT reviewerID, asin, CASE WHEN NOT isnan(unixReviewTime) THEN unixReviewTime
             THEN year(DATE '1970-01-01' + floor(unixReviewTime / 86400)::INTEGER)::INTEGER END AS calendar_year
 FROM user_reviews
 """
+
+RATING_DISTRIBUTION_SQL = """
+SELECT overall AS rating, count(*)::BIGINT AS reviews, count(*) / sum(count(*)) OVER () AS share
+FROM user_reviews WHERE NOT isnan(overall) GROUP BY overall
+"""
+
+REPEAT_REVIEWS_SQL = """
+SELECT reviewerID, asin, count(*)::BIGINT AS reviews,
+       count(DISTINCT CASE WHEN NOT isnan(unixReviewTime) THEN unixReviewTime END)::BIGINT AS distinct_days
+FROM user_reviews WHERE reviewerID IS NOT NULL AND asin IS NOT NULL
+GROUP BY reviewerID, asin HAVING count(*) > 1
+"""
