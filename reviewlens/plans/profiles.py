@@ -46,7 +46,7 @@ def reviewer_summary(profile: DataFrame, exact: bool = True) -> DataFrame:
 
 def summary_report(summary: DataFrame) -> DataFrame:
     """The summary as one JSON-ready row: column -> {count, mean, std, min, 25%, 50%, 75%, max}."""
-    stats = F.struct(F.col("count").cast("double").alias("count"), "mean", "std", "min",
+    stats = F.struct("count", "mean", "std", "min",
                      F.col("p25").alias("25%"), F.col("p50").alias("50%"),
                      F.col("p75").alias("75%"), "max")
     return (summary.groupBy().pivot("column_name", list(PROFILE_COLUMNS))

@@ -45,17 +45,21 @@ def build_session(master: str = "local[*]", app_name: str = "reviewlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local folder only when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``, stable across applications.
+
+    Stream checkpoints and outputs live below it, so a restarted application
+    finds its streams' progress again. Only when the setting is absent (a
+    local run or a test) is a fresh local folder chosen and set. The
+    SparkContext checkpoint folder is pointed there too, for ``checkpoint()``.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="reviewlens-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:

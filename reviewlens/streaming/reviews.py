@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.cleaning import is_known
@@ -77,8 +78,8 @@ def start_review_ingest(raw: DataFrame, table: str, stats: str, checkpoint: str,
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The typed review rows written so far by :func:`start_review_ingest`."""
-    return (spark.read.schema(TYPED_REVIEWS.add(BATCH_COLUMN, "long")).parquet(table)
-            .select(*[f.name for f in TYPED_REVIEWS.fields if f.name != BATCH_COLUMN]))
+    schema = T.StructType(TYPED_REVIEWS.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(schema).parquet(table).select(*TYPED_REVIEWS.fieldNames())
 
 
 def start_running_aggregate(rows: DataFrame, keys: Sequence[str], aggs: Sequence[Column], changes: str,
