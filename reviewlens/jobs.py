@@ -312,6 +312,11 @@ def title_vectors(spark: SparkSession, root: str) -> DataFrame:
     return _embedding(spark, root).title_vectors()
 
 
+def title_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per processed catalogue row: title tokens and title vector."""
+    return _embedding(spark, root).title_table()
+
+
 def title_embedding_report(spark: SparkSession, root: str, words: list[str] | None = None) -> DataFrame:
     """Corpus and vocabulary size; the report with synonyms is saved as JSON under task_5."""
     emb = _embedding(spark, root)

@@ -83,6 +83,14 @@ class TitleEmbedding:
         rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("similarity"), "synonym"))
         return out.select("word", rank.cast("int").alias("rank"), "synonym", "similarity")
 
+    def title_table(self) -> DataFrame:
+        """Per processed row: its tokens and its title vector."""
+        if self.model is None:
+            return self.tokens.select("asin", "titleArray",
+                                      F.array_repeat(F.lit(0.0), VECTOR_SIZE).alias("titleVector"))
+        return (self.model.transform(self.tokens)
+                .select("asin", "titleArray", vector_to_array("titleVector").alias("titleVector")))
+
     def title_vectors(self) -> DataFrame:
         """Each row's title vector: the mean of its words' vectors (unknown words add zero)."""
         if self.model is None:

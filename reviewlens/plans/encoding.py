@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.ml.feature import OneHotEncoder, PCA, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,16 +56,23 @@ def encode_categories(processed: DataFrame, k: int | None = 15) -> CategoryEncod
     not. Component signs are fixed so that each component's largest-magnitude
     loading is positive, which makes the output repeatable.
     """
-    index_model = fit_category_index(processed)
-    labels = list(index_model.labels)
-    indexed = index_model.transform(processed)
-    one_hot = OneHotEncoder(inputCols=["categoryIndex"], outputCols=["categoryOneHot"],
-                            dropLast=False).fit(indexed).transform(indexed)
-    if k is None:
+    # The fits scan the processed rows twice (labels, covariance); keep the
+    # three narrow columns around instead of decoding the catalogue again.
+    source = processed.select("asin", "category").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        index_model = fit_category_index(source)
+        labels = list(index_model.labels)
+        if k is not None and not 1 <= k <= len(labels):
+            raise ValueError(f"PCA needs 1 <= k <= number of categories; k={k}, categories={len(labels)}")
+        one_hot_model = OneHotEncoder(inputCols=["categoryIndex"], outputCols=["categoryOneHot"],
+                                      dropLast=False).fit(index_model.transform(source))
+        pca_model = (PCA(k=k, inputCol="categoryOneHot", outputCol="_pca")
+                     .fit(one_hot_model.transform(index_model.transform(source))) if k is not None else None)
+    finally:
+        source.unpersist()
+    one_hot = one_hot_model.transform(index_model.transform(processed))
+    if pca_model is None:
         return CategoryEncoding(one_hot, labels, None)
-    if not 1 <= k <= len(labels):
-        raise ValueError(f"PCA needs 1 <= k <= number of categories; k={k}, categories={len(labels)}")
-    pca_model = PCA(k=k, inputCol="categoryOneHot", outputCol="_pca").fit(one_hot)
     pc = pca_model.pc.toArray()
     pivot = np.abs(pc).argmax(axis=0)
     signs = [1.0 if pc[pivot[j], j] >= 0 else -1.0 for j in range(pc.shape[1])]

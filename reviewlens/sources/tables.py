@@ -45,14 +45,23 @@ def load_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def raw_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """The review export with its declared raw schema (nested values still text)."""
-    return bind_by_name(load_table(spark, root, "user_reviews"), RAW_REVIEWS)
+def _subset(schema: T.StructType, columns: Sequence[str] | None) -> T.StructType:
+    if not columns:
+        return schema
+    unknown = [c for c in columns if c not in schema.fieldNames()]
+    if unknown:
+        raise ValueError(f"not declared columns: {unknown}")
+    return T.StructType([schema[c] for c in columns])
 
 
-def raw_products(spark: SparkSession, root: str) -> DataFrame:
-    """The catalogue export with its declared raw schema (nested values still text)."""
-    return bind_by_name(load_table(spark, root, "products"), RAW_PRODUCTS)
+def raw_reviews(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The review export with its declared raw schema (nested values still text), optionally a column subset."""
+    return bind_by_name(load_table(spark, root, "user_reviews"), _subset(RAW_REVIEWS, columns))
+
+
+def raw_products(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The catalogue export with its declared raw schema (nested values still text), optionally a column subset."""
+    return bind_by_name(load_table(spark, root, "products"), _subset(RAW_PRODUCTS, columns))
 
 
 def rating_examples(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,7 +70,7 @@ def rating_examples(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
-                    multi_line: bool = False) -> DataFrame:
+                    multi_line: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a CSV export with a header, binding columns by header name.
 
     Quotes inside fields are doubled (``escape='"'``), as standard CSV writers
@@ -72,14 +81,16 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
     df = (spark.read.option("header", True).option("escape", '"')
           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
           .csv(path))
-    return bind_by_name(df, schema)
+    return bind_by_name(df, _subset(schema, columns))
 
 
-def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Raw reviews from a CSV export."""
-    return read_csv_export(spark, path, RAW_REVIEWS, multi_line)
+def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = False,
+                     columns: Sequence[str] | None = None) -> DataFrame:
+    """Raw reviews from a CSV export, optionally a column subset."""
+    return read_csv_export(spark, path, RAW_REVIEWS, multi_line, columns)
 
 
-def read_products_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Raw catalogue rows from a CSV export."""
-    return read_csv_export(spark, path, RAW_PRODUCTS, multi_line)
+def read_products_csv(spark: SparkSession, path: str, multi_line: bool = False,
+                      columns: Sequence[str] | None = None) -> DataFrame:
+    """Raw catalogue rows from a CSV export, optionally a column subset."""
+    return read_csv_export(spark, path, RAW_PRODUCTS, multi_line, columns)
