@@ -419,8 +419,9 @@ def _running(spark: SparkSession, root: str, name: str, build, keys, values, sch
     from .streaming import reviews as rs
     out, ckpt = _stream_paths(spark, root, name)
     rows, aggs = build(_review_files(spark, root))
-    rs.start_running_aggregate(rows, keys, aggs, out, ckpt).awaitTermination()
-    return rs.latest_state(spark, out, keys, values, schema)
+    rs.start_running_aggregate(rows, keys, aggs, f"{out}/changes", ckpt).awaitTermination()
+    rs.snapshot_state(spark, f"{out}/changes", f"{out}/snapshots", keys, values, schema)
+    return rs.latest_state(spark, f"{out}/changes", keys, values, schema, f"{out}/snapshots")
 
 
 def reviewer_profile_stream(spark: SparkSession, root: str) -> DataFrame:

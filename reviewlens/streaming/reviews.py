@@ -83,24 +83,77 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_running_aggregate(rows: DataFrame, keys: Sequence[str], aggs: Sequence[Column], changes: str,
-                            checkpoint: str, available_now: bool = True,
-                            name: str | None = None) -> StreamingQuery:
-    """Keep ``aggs`` per ``keys`` in the state store; log each batch's updated keys to ``changes``."""
+                            checkpoint: str, available_now: bool = True, name: str | None = None,
+                            snapshots: str | None = None, snapshot_every: int = 0) -> StreamingQuery:
+    """Keep ``aggs`` per ``keys`` in the state store; log each batch's updated keys to ``changes``.
+
+    With ``snapshots`` and ``snapshot_every`` > 0, every that many batches the
+    batch function also writes a snapshot of the whole state right after its
+    own change-log partition, so a snapshot never sees a half-written batch.
+    """
     running = rows.groupBy(*keys).agg(*aggs)
+    values = [c for c in running.columns if c not in keys]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, changes, batch_id)
+        if snapshots and snapshot_every > 0 and batch_id % snapshot_every == snapshot_every - 1:
+            snapshot_state(batch.sparkSession, changes, snapshots, keys, values)
     return _start(running, sink, checkpoint, "update", available_now, name)
 
 
-def latest_state(spark: SparkSession, changes: str, keys: Sequence[str], values: Sequence[str],
-                 schema: str | None = None) -> DataFrame:
-    """The most recent value of every key in a change log (the row of its highest batch)."""
-    log = spark.read.schema(schema).parquet(changes) if schema else spark.read.parquet(changes)
+def _log(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+
+
+def _latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def _last_snapshot(spark: SparkSession, snapshots: str | None, schema: str | None) -> int | None:
+    if not snapshots:
+        return None
+    try:
+        return _log(spark, snapshots, schema).agg(F.max(BATCH_COLUMN)).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def latest_state(spark: SparkSession, changes: str, keys: Sequence[str], values: Sequence[str],
+                 schema: str | None = None, snapshots: str | None = None) -> DataFrame:
+    """The current value of every key: the row of its highest batch.
+
+    With ``snapshots`` (see :func:`snapshot_state`), only the newest snapshot
+    and the change-log batches after it are read; the batch partition filter
+    prunes older batch folders at listing time.
+    """
+    upto = _last_snapshot(spark, snapshots, schema)
+    log = _log(spark, changes, schema)
+    if upto is None:
+        return _latest(log, keys, values)
+    snap = _log(spark, snapshots, schema).where(F.col(BATCH_COLUMN) == upto)
+    recent = log.where(F.col(BATCH_COLUMN) > upto)
+    return _latest(snap.unionByName(recent), keys, values)
+
+
+def snapshot_state(spark: SparkSession, changes: str, snapshots: str, keys: Sequence[str],
+                   values: Sequence[str], schema: str | None = None) -> int | None:
+    """Write the current state of every key as ``snapshots/batch=<last batch>``; return that batch.
+
+    Readers then skip every change-log batch up to it, so reading the state
+    of a long-running stream costs one snapshot plus the recent batches. The
+    snapshot is written with overwrite, so repeating it is harmless.
+    """
+    last = _log(spark, changes, schema).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None or last == _last_snapshot(spark, snapshots, schema):
+        return last
+    state = latest_state(spark, changes, keys, values, schema, snapshots)
+    state.write.mode("overwrite").parquet(f"{snapshots}/{BATCH_COLUMN}={last}")
+    return last
+
+
 # Running aggregates -----------------------------------------------------------
 
 def _rating() -> Column:

@@ -74,12 +74,14 @@ def test_running_profile_equals_batch_profile(spark, scratch, review_frame, sf00
         rows, aggs = rs.reviewer_profile_rows(rs.review_stream(spark, src, max_files_per_trigger=1))
         rs.start_running_aggregate(rows, ["reviewerID"], aggs, out, ckpt).awaitTermination()
 
+    snaps = os.path.join(scratch, "snapshots")
     _write_parts(review_frame, src, [0, 1, 2])
     run()
+    assert rs.snapshot_state(spark, out, snaps, ["reviewerID"], rs.PROFILE_VALUES, rs.PROFILE_SCHEMA) == 2
     _undo_last_commit(ckpt)
     _write_parts(review_frame, src, [3])
     run()
-    got = rs.latest_state(spark, out, ["reviewerID"], rs.PROFILE_VALUES, rs.PROFILE_SCHEMA)
+    got = rs.latest_state(spark, out, ["reviewerID"], rs.PROFILE_VALUES, rs.PROFILE_SCHEMA, snaps)
     expected = profiles.reviewer_profile(raw_reviews(spark, sf0001))
     ok, why = same_rows(spark_rows(got), spark_rows(expected.select(*got.columns)), rel=1e-12, abs_=1e-12)
     assert ok, why
@@ -99,3 +101,20 @@ def test_daily_counts_count_late_rows(spark, scratch, review_frame, sf0001):
     ok, why = same_rows(spark_rows(got), [tuple(r) for r in expected.itertuples(index=False)],
                         rel=1e-12, abs_=1e-12)
     assert ok, why
+
+
+def test_snapshots_taken_inside_batches(spark, scratch, review_frame, sf0001):
+    src, out, ckpt, snaps = (os.path.join(scratch, d) for d in ("src", "out", "ckpt", "snaps"))
+    os.makedirs(src)
+    _write_parts(review_frame, src, [0, 1, 2, 3])
+    rows, aggs = rs.product_rating_rows(rs.review_stream(spark, src, max_files_per_trigger=1))
+    rs.start_running_aggregate(rows, ["asin"], aggs, out, ckpt, snapshots=snaps, snapshot_every=2).awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(snaps).select("batch").distinct().collect()) == [1, 3]
+    got = rs.latest_state(spark, out, ["asin"], rs.PRODUCT_RATING_VALUES, rs.PRODUCT_RATING_SCHEMA, snaps)
+    from pyspark.sql import functions as F
+    from reviewlens.functions.cleaning import is_known
+    expected = (raw_reviews(spark, sf0001).where(F.col("asin").isNotNull()).groupBy("asin")
+                .agg(F.count(F.when(is_known("overall"), 1)).alias("countRating"),
+                     F.avg(F.when(is_known("overall"), F.col("overall"))).alias("meanRating")))
+    ok, why = same_rows(spark_rows(got), spark_rows(expected), rel=1e-12, abs_=1e-12)
+    assert ok, why
