@@ -80,6 +80,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
     """
     df = (spark.read.option("header", True).option("escape", '"')
           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return bind_by_name(df, _subset(schema, columns))
 
