@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import audit, catalog, embeddings, encoding, features, ingest, integrity, models, profiles
-from .session import output_path
+from .session import checkpoint_root, dataset_tag, output_path
 from .sources.sinks import write_report, write_table
 from .sources.tables import raw_products, raw_reviews, rating_examples
+from .streaming import reviews as review_streams
 
 # --- ingest -----------------------------------------------------------------
 
@@ -397,49 +398,45 @@ def rating_feature_means(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ---------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    from .session import checkpoint_root, dataset_tag
+    """(output folder, checkpoint folder) of a named stream over the tables under ``root``."""
     return (output_path(spark, root, "streams", name),
             f"{checkpoint_root(spark)}/streams/{name}/{dataset_tag(root)}")
 
 
 def _review_files(spark: SparkSession, root: str) -> DataFrame:
-    from .streaming.reviews import review_stream
-    return review_stream(spark, root, file_filter="user_reviews.parquet")
+    return review_streams.review_stream(spark, root, file_filter="user_reviews.parquet")
 
 
 def review_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the review table through the ingest cleaning into an append-only typed table."""
-    from .streaming import reviews as rs
     out, ckpt = _stream_paths(spark, root, "review_ingest")
-    rs.start_review_ingest(_review_files(spark, root), f"{out}/table", f"{out}/stats", ckpt).awaitTermination()
-    return rs.read_ingested(spark, f"{out}/table")
+    review_streams.start_review_ingest(_review_files(spark, root), f"{out}/table", f"{out}/stats",
+                                       ckpt).awaitTermination()
+    return review_streams.read_ingested(spark, f"{out}/table")
 
 
 def _running(spark: SparkSession, root: str, name: str, build, keys, values, schema) -> DataFrame:
-    from .streaming import reviews as rs
     out, ckpt = _stream_paths(spark, root, name)
+    changes, snapshots = f"{out}/changes", f"{out}/snapshots"
     rows, aggs = build(_review_files(spark, root))
-    rs.start_running_aggregate(rows, keys, aggs, f"{out}/changes", ckpt).awaitTermination()
-    rs.snapshot_state(spark, f"{out}/changes", f"{out}/snapshots", keys, values, schema)
-    return rs.latest_state(spark, f"{out}/changes", keys, values, schema, f"{out}/snapshots")
+    review_streams.start_running_aggregate(rows, keys, aggs, changes, ckpt).awaitTermination()
+    review_streams.snapshot_state(spark, changes, snapshots, keys, values, schema)
+    return review_streams.latest_state(spark, changes, keys, values, schema, snapshots)
 
 
 def reviewer_profile_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-reviewer profiles kept current as reviews stream in."""
-    from .streaming import reviews as rs
-    return _running(spark, root, "reviewer_profile", rs.reviewer_profile_rows, ["reviewerID"],
-                    rs.PROFILE_VALUES, rs.PROFILE_SCHEMA)
+    return _running(spark, root, "reviewer_profile", review_streams.reviewer_profile_rows, ["reviewerID"],
+                    review_streams.PROFILE_VALUES, review_streams.PROFILE_SCHEMA)
 
 
 def product_rating_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-product rating counts and means kept current as reviews stream in."""
-    from .streaming import reviews as rs
-    return _running(spark, root, "product_rating", rs.product_rating_rows, ["asin"],
-                    rs.PRODUCT_RATING_VALUES, rs.PRODUCT_RATING_SCHEMA)
+    return _running(spark, root, "product_rating", review_streams.product_rating_rows, ["asin"],
+                    review_streams.PRODUCT_RATING_VALUES, review_streams.PRODUCT_RATING_SCHEMA)
 
 
 def daily_review_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Reviews, ratings and mean rating per UTC review day, late rows included."""
-    from .streaming import reviews as rs
-    return _running(spark, root, "daily_review_counts", rs.daily_count_rows, ["review_day"],
-                    rs.DAILY_VALUES, rs.DAILY_SCHEMA)
+    return _running(spark, root, "daily_review_counts", review_streams.daily_count_rows, ["review_day"],
+                    review_streams.DAILY_VALUES, review_streams.DAILY_SCHEMA)

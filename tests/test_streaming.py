@@ -118,3 +118,17 @@ def test_snapshots_taken_inside_batches(spark, scratch, review_frame, sf0001):
                      F.avg(F.when(is_known("overall"), F.col("overall"))).alias("meanRating")))
     ok, why = same_rows(spark_rows(got), spark_rows(expected), rel=1e-12, abs_=1e-12)
     assert ok, why
+
+
+def test_stream_jobs_equal_their_batch_counterparts(spark, sf0001):
+    from reviewlens import jobs
+    pairs = [(jobs.review_ingest_stream, jobs.ingest_reviews), (jobs.reviewer_profile_stream, jobs.reviewer_profile)]
+    for stream_job, batch_job in pairs:
+        got, expected = stream_job(spark, sf0001), batch_job(spark, sf0001)
+        ok, why = same_rows(spark_rows(got), spark_rows(expected.select(*got.columns)), rel=1e-12, abs_=1e-12)
+        assert ok, (stream_job.__name__, why)
+    # A second run over the same input finds nothing new and returns the same state.
+    again = jobs.reviewer_profile_stream(spark, sf0001)
+    ok, why = same_rows(spark_rows(again), spark_rows(jobs.reviewer_profile(spark, sf0001).select(*again.columns)),
+                        rel=1e-12, abs_=1e-12)
+    assert ok, why
