@@ -16,6 +16,7 @@ from ..functions.numeric import round_half_even
 from ..operators.keys import distinct_keys
 from ..operators.stats import null_percentages, pearson_from_moments
 from ..schemas import MISSING_TOKENS, RAW_PRODUCTS, RAW_REVIEWS
+from ..session import materialise
 
 
 def _missing_predicates(schema) -> dict:
@@ -124,24 +125,93 @@ def dangling_related(products: DataFrame) -> DataFrame:
              "none_resolved", "some_dangling")
 
 
+def _missing_counts(df: DataFrame, table: str, names, flag_prefix: str, rows_col: str | None) -> DataFrame:
+    """(table_name, column_name, percent_missing) from per-column missing counts summed over ``df``."""
+    total = F.sum(rows_col) if rows_col else F.count(F.lit(1))
+    sums = df.agg(total.alias("_total"), *[F.sum(f"{flag_prefix}{n}").alias(f"s{i}") for i, n in enumerate(names)])
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("column_name"),
+                     F.try_divide(F.col(f"s{i}") * F.lit(100.0), F.col("_total")).alias("percent_missing"))
+            for i, n in enumerate(names)]
+    return sums.select(F.inline(F.array(*rows)))
+
+
 def quality_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The six audit answers as (question, item, value) rows."""
-    q1 = missing_value_report(reviews, products).select(
-        F.lit("q1").alias("question"), F.concat_ws(".", "table_name", "column_name").alias("item"),
-        F.col("percent_missing").alias("value"))
-    q2 = (price_rating_correlation(reviews, products).where(F.col("correlation_2dp").isNotNull())
-          .select(F.lit("q2").alias("question"), F.lit("").alias("item"), F.col("correlation_2dp").alias("value")))
-    ps = price_summary(products)
-    q3 = ps.select(F.lit("q3").alias("question"), F.inline(F.array(*[
+    """The six audit answers as (question, item, value) rows, scanning each raw table once.
+
+    Reviews are rolled up once per product key: row count, missing-value
+    counts of every column and rating moments. That rollup answers q1
+    (summed), q2 (joined to priced listings) and q5 (anti-joined to the
+    catalogue keys), so no question joins individual reviews.
+
+    Catalogue rows are projected once - decoded category and related ids,
+    known price, missing-value flags and a row identity taken at the scan -
+    and hash-partitioned by asin, so the key-based questions (q2, q5, q6) need
+    no further shuffle of the catalogue.
+
+    Both intermediates are checkpointed to the shared checkpoint folder: each
+    raw table is read exactly once (Catalyst would otherwise prune every
+    question's copy differently and scan again), and a lost executor costs a
+    re-read of the checkpoint, not of the raw tables.
+    """
+    review_missing = _missing_predicates(RAW_REVIEWS)
+    rating = F.when(is_known("overall"), F.col("overall"))
+    rollup = materialise(reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(pred).alias(f"m_{n}") for n, pred in review_missing.items()],
+        F.count(rating).alias("n"), F.sum(rating).alias("sx"), F.sum(rating * rating).alias("sxx")))
+
+    product_missing = _missing_predicates(RAW_PRODUCTS)
+    rel = decode_related("related")
+    listing = materialise(products.select(
+        F.monotonically_increasing_id().alias("_row"), "asin",
+        F.when(is_known("price"), F.col("price")).alias("price"),
+        top_category(decode_categories("categories")).alias("category"),
+        F.size(rel).alias("relations"), all_related_ids(rel).alias("ids"),
+        *[F.when(pred, 1).otherwise(0).alias(f"m_{n}") for n, pred in product_missing.items()])
+        .repartition("asin"))
+    listed = listing.where(F.col("asin").isNotNull()).select("asin").distinct()
+
+    q1 = (_missing_counts(rollup, "user_reviews", list(review_missing), "m_", "rows")
+          .unionByName(_missing_counts(listing, "products", list(product_missing), "m_", None))
+          .select(F.lit("q1").alias("question"), F.concat_ws(".", "table_name", "column_name").alias("item"),
+                  F.col("percent_missing").alias("value")))
+
+    pairs = (rollup.where(F.col("asin").isNotNull() & (F.col("n") > 0))
+             .join(listing.where(F.col("price").isNotNull()).select("asin", "price"), "asin"))
+    n = F.sum("n").cast("double")
+    corr = pairs.agg(pearson_from_moments(
+        n, F.sum("sx"), F.sum(F.col("n") * F.col("price")), F.sum("sxx"),
+        F.sum(F.col("n") * F.col("price") * F.col("price")), F.sum(F.col("sx") * F.col("price"))).alias("c"))
+    q2 = corr.select(F.lit("q2").alias("question"), F.lit("").alias("item"),
+                     F.col("c").alias("value")).where(F.col("value").isNotNull())
+
+    p = F.col("price")
+    stats = listing.agg(F.avg(p).alias("mean"), F.stddev_samp(p).alias("std"), F.median(p).alias("median"),
+                        F.min(p).alias("min"), F.max(p).alias("max"))
+    q3 = stats.select(F.lit("q3").alias("question"), F.inline(F.array(*[
         F.struct(F.lit(label).alias("item"), F.col(c).alias("value"))
         for label, c in (("mean", "mean"), ("std", "std"), ("50%", "median"), ("min", "min"), ("max", "max"))])))
-    q4 = category_counts(products).select(F.lit("q4").alias("question"), F.col("category").alias("item"),
-                                          F.col("product_count").cast("double").alias("value"))
-    q5 = dangling_reviews(reviews, products).select(F.lit("q5").alias("question"), F.lit("").alias("item"),
-                                                    F.col("q5").cast("double").alias("value"))
-    q6 = dangling_related(products).select(F.lit("q6").alias("question"), F.lit("").alias("item"),
-                                           F.col("q6").cast("double").alias("value"))
-    return q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5).unionByName(q6)
+
+    # Percentages, the correlation and the price statistics are reported to two
+    # decimals; rounding once over their union keeps the plan small.
+    rounded = q1.unionByName(q2).unionByName(q3).withColumn("value", round_half_even("value", 2))
+
+    q4 = (listing.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("c"))
+          .select(F.lit("q4").alias("question"), F.col("category").alias("item"), F.col("c").cast("double").alias("value")))
+
+    dangling = rollup.where(F.col("asin").isNotNull()).join(listed, "asin", "left_anti")
+    q5 = dangling.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("d")).select(
+        F.lit("q5").alias("question"), F.lit("").alias("item"), (F.col("d") > 0).cast("double").alias("value"))
+
+    hits = listed.select(F.col("asin").alias("id"), F.lit(True).alias("_hit"))
+    per_row = (listing.where(F.col("relations").isNotNull())
+               .select("_row", "relations", F.explode_outer("ids").alias("id"))
+               .join(hits, "id", "left").groupBy("_row")
+               .agg(F.first("relations").alias("relations"), F.count("_hit").alias("resolved")))
+    q6 = per_row.agg(F.count_if((F.col("relations") > 0) & (F.col("resolved") == 0)).alias("none")).select(
+        F.lit("q6").alias("question"), F.lit("").alias("item"), (F.col("none") > 0).cast("double").alias("value"))
+
+    return rounded.unionByName(q4).unionByName(q5).unionByName(q6)
 
 
 def audit_report(answers: DataFrame) -> DataFrame:

@@ -80,3 +80,20 @@ def dataset_tag(root: str) -> str:
 def output_path(spark: SparkSession, root: str, *parts: str) -> str:
     """A per-input output location under :func:`output_root`."""
     return "/".join([output_root(spark), dataset_tag(root), *parts])
+
+
+def materialise(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Checkpointing alone would compute the plan twice (once for the action,
+    once to write the checkpoint), so the rows are persisted for the duration
+    of the write and released afterwards. Later readers, and recomputations
+    after a lost executor, start from the checkpoint files.
+    """
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

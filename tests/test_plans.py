@@ -84,3 +84,12 @@ def test_reviews_are_pruned_and_reduced_before_the_catalogue_join(spark, sf0001)
         else text.find("BroadcastHashJoin")
     # The review-side aggregate sits below (after, in the plan text) the join.
     assert text.find("partial_count", join_at) > join_at
+
+
+def test_audit_reads_each_raw_table_once(spark, sf0001):
+    from reviewlens.plans import audit
+    from reviewlens.sources.tables import raw_reviews
+    df = audit.quality_audit(raw_reviews(spark, sf0001), raw_products(spark, sf0001))
+    text = plan(df)
+    # The answers come from the two checkpointed intermediates only.
+    assert "user_reviews.parquet" not in text and "products.parquet" not in text
