@@ -21,21 +21,21 @@ from .streaming import reviews as review_streams
 
 
 def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Typed review table, written as parquet; undecodable helpful values are counted in a report."""
-    raw = raw_reviews(spark, root)
-    written = write_table(ingest.clean_reviews(raw), output_path(spark, root, "tables", "reviews"))
-    write_report(ingest.nested_decode_errors(raw, raw_products(spark, root))
-                 .where(F.col("table_name") == "user_reviews"),
+    """Typed review table, written as parquet; undecodable helpful values are counted in the same pass."""
+    rows, observation = ingest.observed_ingest(raw_reviews(spark, root), ingest.clean_reviews,
+                                               ingest.REVIEW_NESTED, "review_decoding")
+    written = write_table(rows, output_path(spark, root, "tables", "reviews"))
+    write_report(ingest.decoding_metrics_table(spark, "user_reviews", ingest.REVIEW_NESTED, observation.get),
                  output_path(spark, root, "reports", "ingest_reviews"))
     return written
 
 
 def ingest_products(spark: SparkSession, root: str) -> DataFrame:
-    """Typed catalogue table, written as parquet; undecodable nested values are counted in a report."""
-    raw = raw_products(spark, root)
-    written = write_table(ingest.clean_products(raw), output_path(spark, root, "tables", "products"))
-    write_report(ingest.nested_decode_errors(raw_reviews(spark, root), raw)
-                 .where(F.col("table_name") == "products"),
+    """Typed catalogue table, written as parquet; undecodable nested values are counted in the same pass."""
+    rows, observation = ingest.observed_ingest(raw_products(spark, root), ingest.clean_products,
+                                               ingest.PRODUCT_NESTED, "product_decoding")
+    written = write_table(rows, output_path(spark, root, "tables", "products"))
+    write_report(ingest.decoding_metrics_table(spark, "products", ingest.PRODUCT_NESTED, observation.get),
                  output_path(spark, root, "reports", "ingest_products"))
     return written
 

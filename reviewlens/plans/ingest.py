@@ -7,6 +7,8 @@ become NULL and are counted rather than failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ REVIEW_TEXT_COLUMNS = ("reviewerID", "asin", "reviewerName", "reviewText", "summ
 PRODUCT_TEXT_COLUMNS = ("imUrl", "title", "description", "brand")
 
 
-def clean_reviews(raw: DataFrame) -> DataFrame:
-    """Typed reviews: tokens to NULL in text columns, NaN to NULL, helpful as ``[h, t]``."""
+def clean_reviews(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed reviews: tokens to NULL in text columns, NaN to NULL, helpful as ``[h, t]``.
+
+    ``extra`` columns of ``raw`` are carried along unchanged after the typed ones.
+    """
     return raw.select(
         text_or_null("reviewerID").alias("reviewerID"),
         text_or_null("asin").alias("asin"),
@@ -30,11 +35,15 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
         text_or_null("summary").alias("summary"),
         nan_to_null("unixReviewTime").alias("unixReviewTime"),
         text_or_null("reviewTime").alias("reviewTime"),
+        *extra,
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """Typed catalogue: nested literals decoded, tokens to NULL in plain text, NaN price to NULL."""
+def clean_products(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed catalogue: nested literals decoded, tokens to NULL in plain text, NaN price to NULL.
+
+    ``extra`` columns of ``raw`` are carried along unchanged after the typed ones.
+    """
     return raw.select(
         F.col("asin"),
         decode_sales_rank("salesRank").alias("salesRank"),
@@ -45,9 +54,39 @@ def clean_products(raw: DataFrame) -> DataFrame:
         nan_to_null("price").alias("price"),
         decode_related("related").alias("related"),
         text_or_null("brand").alias("brand"),
+        *extra,
     )
 
 
+REVIEW_NESTED = {"helpful": parse_votes}
+PRODUCT_NESTED = {"salesRank": decode_sales_rank, "categories": decode_categories, "related": decode_related}
+
+
+def observed_ingest(raw: DataFrame, clean, nested: dict, name: str):
+    """Cleaned rows plus an ``Observation`` counting present and undecodable nested values.
+
+    The counts are gathered by whatever action consumes the returned frame
+    (``DataFrame.observe``), typically the write of the typed table, so the
+    nested text is decoded once. Read ``observation.get`` after that action.
+    """
+    from pyspark.sql import Observation
+    flags = {f"_present_{c}": F.col(c).isNotNull() for c in nested}
+    staged = clean(raw.withColumns(flags), extra=list(flags))
+    metrics = []
+    for c in nested:
+        metrics.append(F.count_if(F.col(f"_present_{c}")).alias(f"present_{c}"))
+        metrics.append(F.count_if(F.col(f"_present_{c}") & F.col(c).isNull()).alias(f"undecodable_{c}"))
+    observation = Observation(name)
+    return staged.observe(observation, *metrics).drop(*flags), observation
+
+
+def decoding_metrics_table(spark, table: str, nested: dict, values: dict) -> DataFrame:
+    """Observed decode counts as (table_name, column_name, present, undecodable) rows."""
+    return spark.createDataFrame(
+        [(table, c, int(values[f"present_{c}"]), int(values[f"undecodable_{c}"])) for c in nested],
+        "table_name string, column_name string, present bigint, undecodable bigint")
+
+
 def nested_decode_errors(raw_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Per nested column: values present, and present values that do not decode."""
     def counts(df: DataFrame, table: str, decoders: dict) -> DataFrame:

@@ -277,3 +277,16 @@ def test_ingest_reviews(spark, odd, tables):
     expected = [(txt(r[0]), txt(r[1]), txt(r[2]), None if literals.votes(r[3]) is None else tuple(literals.votes(r[3])),
                  txt(r[4]), _nan(r[5]), txt(r[6]), _nan(r[7]), txt(r[8])) for r in reviews]
     _check(spark, odd, jobs.ingest_reviews, expected)
+
+
+def test_ingest_counts_undecodable_values_in_the_write(spark, odd, tables):
+    from reviewlens.plans import ingest
+    from reviewlens.sources.tables import raw_products
+    rows, observation = ingest.observed_ingest(raw_products(spark, odd), ingest.clean_products,
+                                               ingest.PRODUCT_NESTED, "test_decoding")
+    rows.write.format("noop").mode("overwrite").save()
+    got = {(r.column_name, r.present, r.undecodable) for r in ingest.decoding_metrics_table(
+        spark, "products", ingest.PRODUCT_NESTED, observation.get).collect()}
+    expected = {(r.column_name, r.present, r.undecodable) for r in jobs.nested_decode_errors(spark, odd).collect()
+                if r.table_name == "products"}
+    assert got == expected
