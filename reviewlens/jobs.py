@@ -9,7 +9,6 @@ report or a table also write it, under the session's output folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .plans import audit, catalog, embeddings, encoding, features, ingest, integrity, models, profiles
 from .session import checkpoint_root, dataset_tag, output_path
@@ -296,7 +295,7 @@ def title_vocabulary(spark: SparkSession, root: str, min_count: int = embeddings
 
 
 def _embedding(spark: SparkSession, root: str, num_partitions: int = 4) -> embeddings.TitleEmbedding:
-    return embeddings.fit_title_embedding(title_tokens(spark, root).cache(), num_partitions=num_partitions)
+    return embeddings.fit_title_embedding(title_tokens(spark, root), num_partitions=num_partitions)
 
 
 def title_word_vectors(spark: SparkSession, root: str) -> DataFrame:

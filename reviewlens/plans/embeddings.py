@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -102,12 +103,18 @@ class TitleEmbedding:
 def fit_title_embedding(tokens: DataFrame, vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT,
                         seed: int = SEED, num_partitions: int = 4) -> TitleEmbedding:
     """Fit Word2Vec on ``titleArray``; no model when no word reaches ``min_count``."""
-    size = title_vocabulary(tokens, min_count).count()
-    if size == 0:
-        return TitleEmbedding(tokens, None, 0)
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, numPartitions=num_partitions,
-                   inputCol="titleArray", outputCol="titleVector")
-    return TitleEmbedding(tokens, w2v.fit(tokens), size)
+    # The vocabulary count and the fit both pass over the tokens; keep them for
+    # the duration of the fit only.
+    staged = tokens.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        size = title_vocabulary(staged, min_count).count()
+        if size == 0:
+            return TitleEmbedding(tokens, None, 0)
+        w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, numPartitions=num_partitions,
+                       inputCol="titleArray", outputCol="titleVector")
+        return TitleEmbedding(tokens, w2v.fit(staged), size)
+    finally:
+        staged.unpersist()
 
 
 def frequent_words(tokens: DataFrame, n: int = 3, min_count: int = MIN_COUNT) -> list[str]:
