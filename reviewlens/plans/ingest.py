@@ -7,6 +7,7 @@ become NULL and are counted rather than failing the job.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -76,7 +77,9 @@ def observed_ingest(raw: DataFrame, clean, nested: dict, name: str):
     for c in nested:
         metrics.append(F.count_if(F.col(f"_present_{c}")).alias(f"present_{c}"))
         metrics.append(F.count_if(F.col(f"_present_{c}") & F.col(c).isNull()).alias(f"undecodable_{c}"))
-    observation = Observation(name)
+    # Observations are matched by name within a session; a fresh suffix keeps
+    # repeated or concurrent ingests apart.
+    observation = Observation(f"{name}_{uuid.uuid4().hex[:12]}")
     return staged.observe(observation, *metrics).drop(*flags), observation
 
 
