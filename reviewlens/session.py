@@ -44,19 +44,29 @@ def build_session(master: str = "local[*]", app_name: str = "reviewlens",
     return spark
 
 
+_CHOSEN_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, stable across applications.
 
     Stream checkpoints and outputs live below it, so a restarted application
     finds its streams' progress again. Only when the setting is absent (a
-    local run or a test) is a fresh local folder chosen and set. The
-    SparkContext checkpoint folder is pointed there too, for ``checkpoint()``.
+    local run or a test) is a fresh local folder chosen, once per application,
+    and recorded in the session. The SparkContext checkpoint folder is pointed
+    there too, for ``checkpoint()``.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured:
+        configured = _CHOSEN_ROOTS.get(sc.applicationId)
     if not configured:
         configured = tempfile.mkdtemp(prefix="reviewlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
+        _CHOSEN_ROOTS[sc.applicationId] = configured
+        try:
+            spark.conf.set(CHECKPOINT_CONF, configured)
+        except Exception:
+            pass  # Some deployments refuse core settings at run time; the folder is remembered above.
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
