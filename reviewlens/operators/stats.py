@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.cleaning import is_known
 from ..functions.numeric import round_half_even
+from .quantiles import MAX_VALUES_PER_TASK, few_values, selected_quantiles
 
 DESCRIBE_STATS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
@@ -26,22 +28,57 @@ def _known(c: str, df: DataFrame) -> Column:
 
 def describe(df: DataFrame, cols: Sequence[str], exact: bool = True,
              accuracy: int = 10000, stats: Sequence[str] = DESCRIBE_STATS,
-             label: str = "column_name") -> DataFrame:
+             label: str = "column_name", max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column, one row per column.
 
-    NULL and NaN are skipped. Exact percentiles interpolate linearly at
-    position ``p * (n - 1)``; with ``exact=False`` they come from Spark's
-    ``percentile_approx`` sketch, whose memory does not grow with the data.
+    NULL and NaN are skipped. Exact quartiles interpolate linearly at position
+    ``p * (n - 1)``. They come from one ``percentile`` pass over the columns
+    whose distinct values are few, and from order-statistic selection (see
+    :mod:`reviewlens.operators.quantiles`) for the others, so no task ever
+    merges an unbounded set of values. With ``exact=False`` they come from
+    Spark's ``percentile_approx`` sketch in the same single pass as the rest.
     """
+    if not exact:
+        return _describe_one_pass(df, cols, accuracy, stats, label)
+    spark = df.sparkSession
+    moments = []
+    for i, c in enumerate(cols):
+        v = _known(c, df)
+        moments += [F.count(v).alias(f"c{i}_count"), F.avg(v).alias(f"c{i}_mean"),
+                    F.stddev_samp(v).alias(f"c{i}_std"), F.min(v).alias(f"c{i}_min"),
+                    F.max(v).alias(f"c{i}_max"), F.approx_count_distinct(v).alias(f"c{i}_distinct")]
+    first = df.agg(*moments).first()
+    probs = (0.25, 0.5, 0.75)
+    few = [i for i in range(len(cols)) if few_values(first[f"c{i}_distinct"], max_values_per_task)]
+    quartiles: dict[int, list] = {}
+    if few:
+        row = df.agg(*[F.percentile(_known(cols[i], df), F.array(*[F.lit(p) for p in probs])).alias(f"q{i}")
+                       for i in few]).first()
+        quartiles = {i: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * 3) for i in few}
+    for i, c in enumerate(cols):
+        if i not in quartiles:
+            quartiles[i] = selected_quantiles(df, c, probs, first[f"c{i}_count"], max_values_per_task)
+    rows = []
+    for i, c in enumerate(cols):
+        q = quartiles[i]
+        values = {"count": first[f"c{i}_count"], "mean": first[f"c{i}_mean"], "std": first[f"c{i}_std"],
+                  "min": first[f"c{i}_min"], "p25": q[0], "p50": q[1], "p75": q[2], "max": first[f"c{i}_max"]}
+        rows.append((c, *[values[s] if s == "count" else (None if values[s] is None else float(values[s]))
+                          for s in stats]))
+    schema = T.StructType([T.StructField(label, T.StringType())] + [
+        T.StructField(s, T.LongType() if s == "count" else T.DoubleType()) for s in stats])
+    return spark.createDataFrame(rows, schema)
+
+
+def _describe_one_pass(df: DataFrame, cols: Sequence[str], accuracy: int, stats: Sequence[str],
+                       label: str) -> DataFrame:
     aggs = []
     for i, c in enumerate(cols):
         v = _known(c, df)
-        pct = (F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-               else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy))
         aggs += [
             F.count(v).alias(f"c{i}_count"), F.avg(v).alias(f"c{i}_mean"),
             F.stddev_samp(v).alias(f"c{i}_std"), F.min(v).alias(f"c{i}_min"),
-            pct.alias(f"c{i}_pct"), F.max(v).alias(f"c{i}_max"),
+            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"c{i}_pct"), F.max(v).alias(f"c{i}_max"),
         ]
     wide = df.agg(*aggs)
     rows = []
