@@ -40,6 +40,7 @@ def ingest_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nested_decode_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per nested text column: values present and values that do not decode, to size ingest losses."""
     return ingest.nested_decode_errors(raw_reviews(spark, root), raw_products(spark, root))
 
 
@@ -47,6 +48,7 @@ def nested_decode_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviewer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer: reviews, mean rating, first review year and summed helpful and total votes."""
     return profiles.reviewer_profile(raw_reviews(spark, root))
 
 
@@ -63,46 +65,57 @@ def reviewer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviewer_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer-profile summary with sketch quartiles, for review tables too large for exact ones."""
     return _reviewer_summary(spark, root, False)
 
 
 def product_review_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewed product: reviews that carry a rating."""
     return profiles.product_review_counts(raw_reviews(spark, root))
 
 
 def product_review_count_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of rated-review counts over reviewed products."""
     return profiles.product_review_count_summary(profiles.product_review_counts(raw_reviews(spark, root)))
 
 
 def top_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most prolific reviewers with their rated-review counts and mean ratings."""
     return profiles.top_reviewers(raw_reviews(spark, root))
 
 
 def reviews_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, distinct reviewers and products, and mean rating per review year."""
     return profiles.reviews_per_year(raw_reviews(spark, root))
 
 
 def product_helpfulness(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewed product: summed helpful and total votes and the helpful share."""
     return profiles.product_helpfulness(raw_reviews(spark, root))
 
 
 def distinct_reviewers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reviewers and reviewed products (HyperLogLog, within a few percent)."""
     return profiles.distinct_reviewers_approx(raw_reviews(spark, root))
 
 
 def review_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Each review's helpful text split into helpful and total votes."""
     return profiles.review_votes(raw_reviews(spark, root))
 
 
 def review_years(spark: SparkSession, root: str) -> DataFrame:
+    """Each review's time as a fixed-length year and as a UTC calendar year."""
     return profiles.review_years(raw_reviews(spark, root))
 
 
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per star rating and each rating's share."""
     return profiles.rating_distribution(raw_reviews(spark, root))
 
 
 def repeat_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer-product pairs reviewed more than once, with their distinct review days."""
     return profiles.repeat_reviews(raw_reviews(spark, root))
 
 
@@ -110,34 +123,42 @@ def repeat_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Percent missing per raw column of both exports, NULL, NaN and missing tokens counted."""
     return audit.missing_value_report(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def price_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of rating and price over reviews of listed products."""
     return audit.price_rating_correlation(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, std, min, exact median and max of known prices, to two decimals."""
     return audit.price_summary(raw_products(spark, root))
 
 
 def price_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Price summary with a sketch median."""
     return audit.price_summary(raw_products(spark, root), exact=False)
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rows per top-level category, largest first."""
     return audit.category_counts(raw_products(spark, root))
 
 
 def dangling_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Whether, and how many, reviews name a product missing from the catalogue."""
     return audit.dangling_reviews(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def dangling_related(spark: SparkSession, root: str) -> DataFrame:
+    """Whether some listing resolves none of its related ids, and whether any id dangles."""
     return audit.dangling_related(raw_products(spark, root))
 
 
 def related_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: relations, related ids, and how many resolve to a listed product."""
     return audit.related_resolution(raw_products(spark, root))
 
 
@@ -154,38 +175,47 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_product_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Product keys listed more than once, with listings and distinct versions."""
     return integrity.duplicate_product_keys(raw_products(spark, root))
 
 
 def duplicate_review_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows that occur more than once verbatim, with their copy counts."""
     return integrity.duplicate_review_rows(raw_reviews(spark, root))
 
 
 def reviewed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reviewed product keys, marked by whether the catalogue lists them."""
     return integrity.reviewed_products(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def referenced_product_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids named in any related list, whether listed and by how many products."""
     return integrity.referenced_product_ids(raw_products(spark, root))
 
 
 def reviewed_never_referenced(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed products that no listing names as related."""
     return integrity.reviewed_never_referenced(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def product_review_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Keys from either table with their listing and review counts."""
     return integrity.product_review_coverage(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def reviews_of_listed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows whose product is in the catalogue."""
     return integrity.reviews_of_listed_products(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def unlisted_review_products(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed products missing from the catalogue, with review and reviewer counts."""
     return integrity.unlisted_review_products(raw_reviews(spark, root), raw_products(spark, root))
 
 
 def review_product_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each review with the price and top-level category of every listing of its product."""
     return integrity.review_product_join(raw_reviews(spark, root), raw_products(spark, root))
 
 
@@ -193,6 +223,7 @@ def review_product_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue product: mean rating and rating count (NULL when unreviewed)."""
     return features.rating_features(raw_products(spark, root), raw_reviews(spark, root))
 
 
@@ -203,6 +234,7 @@ def rating_features_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_rank_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing and sales-rank entry: top-level category, entry category and rank."""
     return features.sales_rank_features(raw_products(spark, root))
 
 
@@ -213,10 +245,12 @@ def sales_rank_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_sales_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing with sales ranks: the lowest-ranked entry."""
     return features.best_sales_rank(raw_products(spark, root))
 
 
 def also_viewed_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: also-viewed id count of its key and their mean known price."""
     return features.also_viewed_features(raw_products(spark, root))
 
 
@@ -227,18 +261,22 @@ def also_viewed_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def related_edges(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listing, relation and position with the named id."""
     return features.related_edges(raw_products(spark, root))
 
 
 def related_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each also-viewed id with the price of every listing of it."""
     return features.related_prices(raw_products(spark, root))
 
 
 def also_viewed_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Per also-viewed id: mentions, distinct referrers and whether listed."""
     return features.also_viewed_popularity(raw_products(spark, root))
 
 
 def imputed_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: price filled with the mean and with the median known price; title with 'unknown'."""
     return features.imputed_features(raw_products(spark, root))
 
 
@@ -255,10 +293,12 @@ def product_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: products, their reviews, mean rating and mean price."""
     return features.category_rating_summary(raw_products(spark, root), raw_reviews(spark, root))
 
 
 def category_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per top-level category: count, mean, std, min, exact median and max of known prices."""
     return features.category_price_summary(raw_products(spark, root))
 
 
@@ -266,6 +306,7 @@ def category_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue row count and mean known price."""
     return catalog.catalog_overview(raw_products(spark, root))
 
 
@@ -276,6 +317,7 @@ def product_lookup(spark: SparkSession, root: str, key: str | None = None) -> Da
 
 
 def catalog_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first ``n`` listings in key order."""
     return catalog.catalog_preview(raw_products(spark, root), n)
 
 
@@ -283,14 +325,17 @@ def catalog_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def processed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Listings with a known top-level category and an imputed title, the embedding input."""
     return embeddings.processed_products(raw_products(spark, root))
 
 
 def title_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased title words of each processed listing, empty tokens kept."""
     return embeddings.title_tokens(processed_products(spark, root))
 
 
 def title_vocabulary(spark: SparkSession, root: str, min_count: int = embeddings.MIN_COUNT) -> DataFrame:
+    """Title words frequent enough to get a vector, with their counts."""
     return embeddings.title_vocabulary(title_tokens(spark, root), min_count)
 
 
@@ -299,6 +344,7 @@ def _embedding(spark: SparkSession, root: str, num_partitions: int = 4) -> embed
 
 
 def title_word_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """16-dimensional Word2Vec vectors of the title vocabulary."""
     return _embedding(spark, root).word_vectors()
 
 
@@ -309,6 +355,7 @@ def title_synonyms(spark: SparkSession, root: str, words: list[str] | None = Non
 
 
 def title_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Per processed listing: the mean of its title words' vectors."""
     return _embedding(spark, root).title_vectors()
 
 
@@ -329,18 +376,22 @@ def title_embedding_report(spark: SparkSession, root: str, words: list[str] | No
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: processed rows and frequency-ranked index."""
     return encoding.category_index(processed_products(spark, root))
 
 
 def category_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Per processed listing: its category as a one-hot vector with one slot per category."""
     return encoding.encode_categories(processed_products(spark, root), k=None).one_hot()
 
 
 def category_one_hot_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Per one-hot slot: its category and share of processed listings."""
     return encoding.one_hot_mean(encoding.encode_categories(processed_products(spark, root), k=None))
 
 
 def category_pca(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """Per processed listing: its one-hot category projected on 15 components, not centred."""
     return encoding.encode_categories(processed_products(spark, root), k=k).pca()
 
 
@@ -362,10 +413,12 @@ def _test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each training example's side, 'train' or 'valid', from a seeded hash of its id."""
     return models.holdout_split(_train(spark, root)).select("row_id", "side")
 
 
 def rating_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Depth-5 regression-tree predictions for every test example."""
     return models.tree_predictions(_train(spark, root), _test(spark, root))
 
 
@@ -376,6 +429,7 @@ def rating_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def depth_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Validation RMSE of trees of depth 5, 7, 9 and 12, and the chosen depth."""
     table, _, _ = models.select_depth(_train(spark, root))
     return table
 
@@ -387,10 +441,12 @@ def rating_model_tuned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Test RMSE of always predicting the mean training rating."""
     return models.baseline_rmse(_train(spark, root), _test(spark, root))
 
 
 def rating_feature_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each training feature position."""
     return models.rating_feature_means(_train(spark, root))
 
 

@@ -145,6 +145,7 @@ def price_fills(products: DataFrame) -> tuple[F.Column, F.Column]:
 
 
 def imputed_columns(products: DataFrame) -> dict[str, F.Column]:
+    """Column expressions of the imputed price and title features for catalogue rows."""
     mean_fill, median_fill = price_fills(products)
     price = nan_to_null("price")
     title = F.col("title")

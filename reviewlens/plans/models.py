@@ -59,6 +59,7 @@ def rmse(scored: DataFrame, label: str = "overall", prediction: str = "predictio
 
 
 def rmse_value(scored: DataFrame) -> float | None:
+    """The RMSE of a scored table as a number (one aggregate row reaches the driver)."""
     return scored.agg(rmse(scored).alias("e")).first()["e"]
 
 
