@@ -132,6 +132,11 @@ def price_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
     return audit.price_rating_correlation(raw_reviews(spark, root), raw_products(spark, root))
 
 
+def category_price_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per top-level category: review-listing pairs and the rating-price correlation."""
+    return audit.category_price_rating_correlation(raw_reviews(spark, root), raw_products(spark, root))
+
+
 def price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, std, min, exact median and max of known prices, to two decimals."""
     return audit.price_summary(raw_products(spark, root))

@@ -127,12 +127,19 @@ def null_percentages(df: DataFrame, missing: dict[str, Column], table_name: str)
 
 
 def pearson_from_moments(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column,
-                         sxy: Column) -> Column:
-    """Pearson correlation from summed moments; NULL below two points or with zero variance."""
+                         sxy: Column, constant: Column | None = None) -> Column:
+    """Pearson correlation from summed moments; NULL below two points or with zero variance.
+
+    ``constant`` should be true when either variable is exactly constant
+    (min equals max): the summed squares of a constant fractional value need
+    not cancel exactly, so zero variance is decided on the values themselves.
+    """
     cxy = sxy - sx * sy / n
     vxx = sxx - sx * sx / n
     vyy = syy - sy * sy / n
     ok = (n >= 2) & (vxx > 0) & (vyy > 0)
+    if constant is not None:
+        ok = ok & ~constant
     return F.when(ok, cxy / F.sqrt(vxx * vyy))
 
 

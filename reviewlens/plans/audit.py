@@ -31,6 +31,14 @@ def missing_value_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return report.withColumn("percent_missing", round_half_even("percent_missing", 2))
 
 
+def _pair_correlation(n: F.Column) -> F.Column:
+    """Pearson correlation over rows of (n, sx, sxx, x_min, x_max) per product joined with its price."""
+    constant = (F.min("x_min") == F.max("x_max")) | (F.min("price") == F.max("price"))
+    return pearson_from_moments(
+        n.cast("double"), F.sum("sx"), F.sum(F.col("n") * F.col("price")), F.sum("sxx"),
+        F.sum(F.col("n") * F.col("price") * F.col("price")), F.sum(F.col("sx") * F.col("price")), constant)
+
+
 def price_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Pearson correlation of rating and price over (review, listing) pairs with equal asin.
 
@@ -42,19 +50,36 @@ def price_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
     rated = (reviews.where(F.col("asin").isNotNull() & is_known("overall"))
              .groupBy("asin")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("sx"),
-                  F.sum(F.col("overall") * F.col("overall")).alias("sxx")))
+                  F.sum(F.col("overall") * F.col("overall")).alias("sxx"),
+                  F.min("overall").alias("x_min"), F.max("overall").alias("x_max")))
     priced = products.where(F.col("asin").isNotNull() & is_known("price")).select("asin", "price")
     pairs = rated.join(priced, "asin")
     n = F.sum("n")
-    sx, sxx = F.sum("sx"), F.sum("sxx")
-    sy = F.sum(F.col("n") * F.col("price"))
-    syy = F.sum(F.col("n") * F.col("price") * F.col("price"))
-    sxy = F.sum(F.col("sx") * F.col("price"))
     out = pairs.agg(F.coalesce(n, F.lit(0)).cast("bigint").alias("pairs"),
-                    pearson_from_moments(n.cast("double"), sx, sy, sxx, syy, sxy).alias("correlation"))
+                    _pair_correlation(n).alias("correlation"))
     return out.withColumn("correlation_2dp", round_half_even("correlation", 2))
 
 
+def category_price_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per top-level category: (review, listing) pairs and the Pearson correlation of rating and price.
+
+    Pairs are those of :func:`price_rating_correlation`, grouped by the
+    listing's top-level category (``''`` included). Reviews are reduced to
+    per-product moments first, so the join carries one row per listing.
+    """
+    rated = (reviews.where(F.col("asin").isNotNull() & is_known("overall"))
+             .groupBy("asin")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("sx"),
+                  F.sum(F.col("overall") * F.col("overall")).alias("sxx"),
+                  F.min("overall").alias("x_min"), F.max("overall").alias("x_max")))
+    priced = (categorised(products).where(F.col("asin").isNotNull() & is_known("price")
+                                          & F.col("category").isNotNull())
+              .select("asin", "price", "category"))
+    n = F.sum("n")
+    return (rated.join(priced, "asin").groupBy("category")
+            .agg(n.cast("bigint").alias("pairs"), _pair_correlation(n).alias("correlation")))
+
+
 def _known_prices(products: DataFrame) -> DataFrame:
     return products.where(is_known("price")).select("price")
 
@@ -158,7 +183,8 @@ def quality_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
     rollup = materialise(reviews.groupBy("asin").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(pred).alias(f"m_{n}") for n, pred in review_missing.items()],
-        F.count(rating).alias("n"), F.sum(rating).alias("sx"), F.sum(rating * rating).alias("sxx")))
+        F.count(rating).alias("n"), F.sum(rating).alias("sx"), F.sum(rating * rating).alias("sxx"),
+        F.min(rating).alias("x_min"), F.max(rating).alias("x_max")))
 
     product_missing = _missing_predicates(RAW_PRODUCTS)
     rel = decode_related("related")
@@ -178,10 +204,7 @@ def quality_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
     pairs = (rollup.where(F.col("asin").isNotNull() & (F.col("n") > 0))
              .join(listing.where(F.col("price").isNotNull()).select("asin", "price"), "asin"))
-    n = F.sum("n").cast("double")
-    corr = pairs.agg(pearson_from_moments(
-        n, F.sum("sx"), F.sum(F.col("n") * F.col("price")), F.sum("sxx"),
-        F.sum(F.col("n") * F.col("price") * F.col("price")), F.sum(F.col("sx") * F.col("price"))).alias("c"))
+    corr = pairs.agg(_pair_correlation(F.sum("n")).alias("c"))
     q2 = corr.select(F.lit("q2").alias("question"), F.lit("").alias("item"),
                      F.col("c").alias("value")).where(F.col("value").isNotNull())
 

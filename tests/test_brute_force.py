@@ -290,3 +290,28 @@ def test_ingest_counts_undecodable_values_in_the_write(spark, odd, tables):
     expected = {(r.column_name, r.present, r.undecodable) for r in jobs.nested_decode_errors(spark, odd).collect()
                 if r.table_name == "products"}
     assert got == expected
+
+
+def test_category_price_rating_correlation(spark, odd, tables):
+    reviews, products = tables
+    by_asin = defaultdict(list)
+    for r in reviews:
+        if r[1] is not None and _nan(r[5]) is not None:
+            by_asin[r[1]].append(r[5])
+    pairs = defaultdict(list)
+    for p in products:
+        cat, price = literals.top_category(p[3]), _nan(p[6])
+        if cat is not None and price is not None:
+            pairs[cat] += [(x, price) for x in by_asin.get(p[0], [])]
+    expected = []
+    for cat, xy in pairs.items():
+        if not xy:
+            continue
+        xs, ys = [a for a, _ in xy], [b for _, b in xy]
+        corr = None
+        if len(xy) >= 2 and len(set(xs)) > 1 and len(set(ys)) > 1:
+            corr = statistics.correlation(xs, ys)
+        expected.append((cat, len(xy), corr))
+    actual = spark_rows(jobs.category_price_rating_correlation(spark, odd))
+    ok, why = same_rows(actual, expected, rel=1e-7, abs_=1e-9)
+    assert ok, why

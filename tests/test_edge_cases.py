@@ -163,3 +163,11 @@ def test_holdout_split_is_keyed(spark):
     df = spark.createDataFrame([(i, [0.0], 1.0) for i in range(2000)], "row_id bigint, features array<double>, overall double")
     a = models.holdout_split(df).where("side = 'valid'").count()
     assert abs(a / 2000 - 0.25) < 3 * (0.1875 / 2000) ** 0.5
+
+
+def test_correlation_is_null_for_a_constant_fractional_price(spark):
+    # One listing priced 19.99 reviewed with varied ratings: the price has zero variance.
+    p = products(spark, [{"asin": "A", "price": 19.99, "categories": "[['Books']]"}])
+    r = reviews(spark, [{"reviewerID": "U", "asin": "A", "overall": x} for x in (1.0, 2.0, 5.0, 4.0, 3.0) * 7])
+    assert audit.price_rating_correlation(r, p).first().correlation is None
+    assert audit.category_price_rating_correlation(r, p).first().correlation is None
