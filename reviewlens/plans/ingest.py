@@ -73,7 +73,7 @@ def observed_ingest(raw: DataFrame, clean, nested: dict, name: str):
     from pyspark.sql import Observation
     flags = {f"_present_{c}": F.col(c).isNotNull() for c in nested}
     staged = clean(raw.withColumns(flags), extra=list(flags))
-    metrics = []
+    metrics = [F.count(F.lit(1)).alias("rows")]
     for c in nested:
         metrics.append(F.count_if(F.col(f"_present_{c}")).alias(f"present_{c}"))
         metrics.append(F.count_if(F.col(f"_present_{c}") & F.col(c).isNull()).alias(f"undecodable_{c}"))

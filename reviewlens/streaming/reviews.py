@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.cleaning import is_known
-from ..functions.nested import helpful_votes, is_undecodable, parse_votes, total_votes
+from ..functions.nested import helpful_votes, parse_votes, total_votes
 from ..functions.time import epoch_year, utc_day
-from ..plans.ingest import clean_reviews
+from ..plans.ingest import REVIEW_NESTED, clean_reviews, observed_ingest
 from ..schemas import RAW_REVIEWS, TYPED_REVIEWS
 
 BATCH_COLUMN = "batch"
@@ -63,16 +63,14 @@ def start_review_ingest(raw: DataFrame, table: str, stats: str, checkpoint: str,
                         available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Append cleaned, typed review rows to ``table`` and per-batch decode counts to ``stats``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch(clean_reviews(batch), table, batch_id)
-            counts = batch.agg(F.count(F.lit(1)).alias("rows"),
-                               F.count("helpful").alias("helpful_present"),
-                               F.count_if(is_undecodable("helpful", parse_votes("helpful")))
-                               .alias("helpful_undecodable"))
-            _write_batch(counts.coalesce(1), stats, batch_id)
-        finally:
-            batch.unpersist()
+        # One pass per batch: the decode counts are observed while the rows are written.
+        rows, observation = observed_ingest(batch, clean_reviews, REVIEW_NESTED, f"ingest_batch_{batch_id}")
+        _write_batch(rows, table, batch_id)
+        values = observation.get
+        stats_row = batch.sparkSession.createDataFrame(
+            [(int(values["rows"]), int(values["present_helpful"]), int(values["undecodable_helpful"]))],
+            "rows bigint, helpful_present bigint, helpful_undecodable bigint")
+        _write_batch(stats_row, stats, batch_id)
     return _start(raw, sink, checkpoint, "append", available_now, name)
 
 
