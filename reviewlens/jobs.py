@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import audit, catalog, embeddings, encoding, features, ingest, integrity, models, profiles
-from .session import checkpoint_root, dataset_tag, output_path
+from .session import output_path
 from .sources.sinks import write_report, write_table
 from .sources.tables import raw_products, raw_reviews, rating_examples
 from .streaming import reviews as review_streams
@@ -457,10 +457,19 @@ def rating_feature_means(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------------------
 
+# Version of the stream output layout; a new layout starts new streams instead of
+# resuming from progress recorded for an older one.
+STREAM_LAYOUT = "v1"
+
+
 def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of a named stream over the tables under ``root``."""
-    return (output_path(spark, root, "streams", name),
-            f"{checkpoint_root(spark)}/streams/{name}/{dataset_tag(root)}")
+    """(output folder, checkpoint folder) of a named stream over the tables under ``root``.
+
+    The checkpoint lives inside the output folder, so the recorded progress and
+    the rows it describes are kept, moved or removed together.
+    """
+    out = output_path(spark, root, "streams", STREAM_LAYOUT, name)
+    return out, f"{out}/_checkpoint"
 
 
 def _review_files(spark: SparkSession, root: str) -> DataFrame:
