@@ -171,3 +171,25 @@ def test_correlation_is_null_for_a_constant_fractional_price(spark):
     r = reviews(spark, [{"reviewerID": "U", "asin": "A", "overall": x} for x in (1.0, 2.0, 5.0, 4.0, 3.0) * 7])
     assert audit.price_rating_correlation(r, p).first().correlation is None
     assert audit.category_price_rating_correlation(r, p).first().correlation is None
+
+
+def test_catalogue_csv_round_trip_keeps_literals(spark, sf0001):
+    from reviewlens.sources.tables import raw_products, read_products_csv
+    from .compare import same_rows, spark_rows
+    raw = raw_products(spark, sf0001)
+    folder = os.path.join(tempfile.mkdtemp(prefix="reviewlens-csv-"), "products")
+    (raw.write.option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+    back = read_products_csv(spark, folder, multi_line=True)
+    expected = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                            for c, t in raw.dtypes])
+    ok, why = same_rows(spark_rows(back), spark_rows(expected))
+    assert ok, why
+    counts = {r.category: r.product_count for r in audit.category_counts(back).collect()}
+    assert counts == {r.category: r.product_count for r in audit.category_counts(raw).collect()}
+
+
+def test_command_line_lists_every_job():
+    from reviewlens.__main__ import available_jobs
+    names = available_jobs()
+    assert {"quality_audit", "reviewer_profile", "review_ingest_stream", "rating_model_tuned"} <= set(names)
