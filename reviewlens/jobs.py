@@ -417,9 +417,9 @@ def _test(spark: SparkSession, root: str) -> DataFrame:
     return rating_examples(spark, root, "rating_test")
 
 
-def rating_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+def rating_holdout_split(spark: SparkSession, root: str, seed: int = models.SPLIT_SEED) -> DataFrame:
     """Each training example's side, 'train' or 'valid', from a seeded hash of its id."""
-    return models.holdout_split(_train(spark, root)).select("row_id", "side")
+    return models.holdout_split(_train(spark, root), seed).select("row_id", "side")
 
 
 def rating_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -433,9 +433,9 @@ def rating_model(spark: SparkSession, root: str) -> DataFrame:
     return write_report(report, output_path(spark, root, "reports", "task_7"))
 
 
-def depth_selection(spark: SparkSession, root: str) -> DataFrame:
+def depth_selection(spark: SparkSession, root: str, seed: int = models.SPLIT_SEED) -> DataFrame:
     """Validation RMSE of trees of depth 5, 7, 9 and 12, and the chosen depth."""
-    table, _, _ = models.select_depth(_train(spark, root))
+    table, _, _ = models.select_depth(_train(spark, root), seed=seed)
     return table
 
 
