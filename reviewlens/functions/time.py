@@ -26,7 +26,7 @@ def epoch_year(c: Column | str) -> Column:
 def utc_day(c: Column | str) -> Column:
     """The UTC calendar day of epoch seconds, independent of the session time zone."""
     c = _col(c)
-    return F.when(~F.isnan(c), F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int")))
+    return F.when(~F.isnan(c), F.date_from_unix_date(F.floor(c / F.lit(86400)).try_cast("int")))
 
 
 def calendar_year(c: Column | str) -> Column:

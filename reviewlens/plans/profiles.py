@@ -123,8 +123,8 @@ def review_years(reviews: DataFrame) -> DataFrame:
     """Each review's time as a fixed-length year and as a UTC calendar year."""
     t = F.when(is_known("unixReviewTime"), F.col("unixReviewTime"))
     return reviews.select("reviewerID", "asin", t.alias("unixReviewTime"),
-                          epoch_year(t).cast("int").alias("review_year"),
-                          calendar_year(t).cast("int").alias("calendar_year"))
+                          epoch_year(t).try_cast("int").alias("review_year"),
+                          calendar_year(t).try_cast("int").alias("calendar_year"))
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:

@@ -114,3 +114,10 @@ def test_repeated_dict_keys_keep_last_value(spark):
                                "s string")
     rows = df.select(F.map_entries(nested.decode_sales_rank("s")).alias("e")).collect()
     assert [sorted((x.key, x.value) for x in r.e) for r in rows] == [[("Books", 742475)], [("a", 3), ("b", 2)], []]
+
+
+def test_out_of_range_times_give_null_not_failure(spark):
+    # Made-up absurd epoch values; a single one must not fail the whole job.
+    df = spark.createDataFrame([(1e30,), (-1e30,), (1388534400.0,)], "t double")
+    rows = df.select(time.calendar_year("t").alias("c")).collect()
+    assert [r.c for r in rows] == [None, None, 2014]
