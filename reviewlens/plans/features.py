@@ -207,23 +207,23 @@ def product_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def category_rating_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per category: distinct products, their reviews, mean known rating and mean known price.
 
-    Reviews are reduced per asin first; the category side is the distinct
-    (asin, category) pairs, so a product under two categories counts in both.
+    The catalogue is reduced once to (asin, category) pairs carrying the sum
+    and count of their rows' known prices; reviews are reduced per asin. One
+    join and one aggregation then give every column, and a product under two
+    categories counts in both.
     """
-    cats = categorised(products, empty_as_null=True).where(F.col("category").isNotNull())
-    pairs = cats.select("asin", "category").distinct()
+    price = F.when(is_known("price"), F.col("price"))
+    pairs = (categorised(products, empty_as_null=True).where(F.col("category").isNotNull())
+             .groupBy("asin", "category")
+             .agg(F.sum(price).alias("ps"), F.count(price).alias("pn")))
     per_asin = (reviews.where(F.col("asin").isNotNull()).groupBy("asin")
                 .agg(F.count(F.lit(1)).alias("n"), F.count(_rating()).alias("rn"),
                      F.sum(_rating()).alias("rs")))
-    review_side = (pairs.join(per_asin, "asin", "left").groupBy("category")
-                   .agg(F.count(F.lit(1)).alias("products"),
-                        F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"),
-                        F.try_divide(F.sum("rs"), F.sum("rn")).alias("mean_rating")))
-    price_side = (cats.groupBy("category")
-                  .agg(F.avg(F.when(is_known("price"), F.col("price"))).alias("mean_price")))
-    return review_side.join(price_side, "category").select(
-        "category", "products", F.col("reviews").cast("bigint").alias("reviews"),
-        F.col("mean_rating").cast("double").alias("mean_rating"), "mean_price")
+    return (pairs.join(per_asin, "asin", "left").groupBy("category")
+            .agg(F.count(F.lit(1)).alias("products"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
+                 F.try_divide(F.sum("rs"), F.sum("rn")).cast("double").alias("mean_rating"),
+                 F.try_divide(F.sum("ps"), F.sum("pn")).cast("double").alias("mean_price")))
 
 
 def category_price_summary(products: DataFrame) -> DataFrame:
