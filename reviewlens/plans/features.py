@@ -26,11 +26,16 @@ def rating_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
     Reviews are reduced to one row per product before the join, so a hot
     product costs one partial row per task rather than a skewed join key.
     """
-    ratings = (reviews.where(F.col("asin").isNotNull())
-               .groupBy("asin")
-               .agg(F.avg(_rating()).alias("meanRating"), F.count(_rating()).alias("_n")))
-    return (distinct_keys(products, "asin").join(ratings, "asin", "left")
-            .select("asin", "meanRating", F.nullif(F.col("_n"), F.lit(0)).cast("bigint").alias("countRating")))
+    return (distinct_keys(products, "asin").join(review_ratings(reviews), "asin", "left")
+            .select("asin", "meanRating", "countRating"))
+
+
+def review_ratings(reviews: DataFrame) -> DataFrame:
+    """Per reviewed asin: mean and count of its known ratings (both NULL when it has none)."""
+    return (reviews.where(F.col("asin").isNotNull())
+            .groupBy("asin")
+            .agg(F.avg(_rating()).alias("meanRating"),
+                 F.nullif(F.count(_rating()), F.lit(0)).cast("bigint").alias("countRating")))
 
 
 def rating_features_report(features: DataFrame) -> DataFrame:
@@ -135,13 +140,15 @@ def also_viewed_popularity(products: DataFrame) -> DataFrame:
 
 
 def price_fills(products: DataFrame) -> tuple[F.Column, F.Column]:
-    """Scalar subqueries for the mean and exact median of known prices.
+    """The mean and exact median of known prices, from one scalar subquery.
 
-    Each is a one-value aggregate that Spark evaluates once per query; no
-    cross join is needed to attach it to every row.
+    The subquery is a one-row aggregate that Spark evaluates once per query;
+    no cross join is needed to attach it to every row.
     """
-    known = products.where(is_known("price"))
-    return known.agg(F.avg("price")).scalar(), known.agg(F.median("price")).scalar()
+    fills = (products.where(is_known("price"))
+             .agg(F.struct(F.avg("price").alias("mean"), F.median("price").alias("median")))
+             .scalar())
+    return fills.getField("mean"), fills.getField("median")
 
 
 def imputed_columns(products: DataFrame) -> dict[str, F.Column]:
@@ -193,7 +200,7 @@ def product_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
         "asin", top_category(decode_categories("categories"), True).alias("category"),
         decode_sales_rank("salesRank").alias("_rank"), *[c.alias(n) for n, c in imputed.items()])
     rows = rows.withColumn("_best", F.when(F.size("_rank") > 0, best_rank_entry(F.col("_rank"))))
-    ratings = rating_features(products, reviews)
+    ratings = review_ratings(reviews)
     also = also_viewed_stats(products)
     out = rows.join(ratings, "asin", "left").join(also, "asin", "left")
     return out.select(
