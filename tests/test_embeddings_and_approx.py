@@ -154,3 +154,23 @@ def test_csv_export_round_trip(spark, sf0001):
                             for c, t in raw.dtypes])
     ok, why = same_rows(spark_rows(back), spark_rows(expected))
     assert ok, why
+
+
+def test_encoding_report_means_match_the_rows(spark, odd):
+    processed = embeddings.processed_products(raw_products(spark, odd))
+    enc = encoding.encode_categories(processed, k=15)
+    report = encoding.encoding_report(enc).first()
+    one_hot = np.array([r.categoryOneHot for r in enc.one_hot().collect()])
+    pca = np.array([r.categoryPCA for r in enc.pca().collect()])
+    assert report.count_total == len(one_hot)
+    assert np.allclose(report.meanVector_categoryOneHot, one_hot.mean(axis=0), atol=1e-12)
+    assert np.allclose(report.meanVector_categoryPCA, pca.mean(axis=0), atol=1e-9)
+    assert len(report.meanVector_categoryPCA) == 15
+
+
+def test_tuned_model_reports_the_depth_selection(spark, sf001):
+    tuned = jobs.rating_model_tuned(spark, sf001).first()
+    table = {r.depth: r for r in jobs.depth_selection(spark, sf001).collect()}
+    for d in (5, 7, 9, 12):
+        assert tuned[f"valid_rmse_depth_{d}"] == pytest.approx(table[d].valid_rmse, rel=1e-12)
+    assert tuned.test_rmse > 0
