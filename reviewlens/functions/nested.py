@@ -46,9 +46,11 @@ CATEGORIES_PATTERN = rf"^{_WS}{_seq(_STR_LIST, r'\[', r'\]')}{_WS}\z"
 SALES_RANK_PATTERN = rf"^{_WS}{_seq(rf'{_STR}{_WS}:{_WS}{_INT}', r'\{', r'\}')}{_WS}\z"
 RELATED_PATTERN = rf"^{_WS}{_seq(rf'{_STR}{_WS}:{_WS}{_STR_LIST}', r'\{', r'\}')}{_WS}\z"
 
-# Whole string literals (group 1, kept without a u prefix) or a trailing comma
-# before a closing bracket (group 2 keeps the bracket, drops the comma).
-_PREFIX_AND_TRAILING_COMMA = rf"[uU]?({_SQ}|{_DQ})|,(\s*+[\]}}])"
+# Whole string literals (group 1, kept without a u prefix), a trailing comma
+# before a closing bracket (group 2 keeps the bracket, drops the comma), a minus
+# sign followed by blanks (group 3 keeps the sign) or a plus sign (dropped).
+# String literals are consumed whole, so signs inside strings are never seen.
+_PREFIX_AND_TRAILING_COMMA = rf"[uU]?({_SQ}|{_DQ})|,(\s*+[\]}}])|(-)\s++(?=[0-9])|\+\s*+(?=[0-9])"
 # \xNN not preceded by an odd run of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
@@ -63,7 +65,7 @@ def _col(c: Column | str) -> Column:
 def literal_to_json(c: Column | str) -> Column:
     """Python literal text rewritten as JSON text that ``from_json`` accepts."""
     c = _col(c)
-    stripped = F.regexp_replace(c, _PREFIX_AND_TRAILING_COMMA, "$1$2")
+    stripped = F.regexp_replace(c, _PREFIX_AND_TRAILING_COMMA, "$1$2$3")
     return F.regexp_replace(stripped, _HEX_ESCAPE, r"$1\\u00$2")
 
 

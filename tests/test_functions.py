@@ -21,7 +21,8 @@ EDGE_CATEGORIES = [
     "[['a\\\\x41']]", "[['\\x41\\'']]", " [['a']] ", "junk", "", "[['Clothing, Sh",
 ]
 EDGE_SALES = ["{'Books': 12}", "{'a': 1, 'a': 2}", "{}", "{'a': 1.5}", "{'a': '3'}", "{'a': 99999999999}",
-              "{'a': -1}", "{'a': 1} x", "{'a': True}", "{u'T\\xe9': 3, 'B': 4,}", "{1: 2}"]
+              "{'a': -1}", "{'a': 1} x", "{'a': True}", "{u'T\\xe9': 3, 'B': 4,}", "{1: 2}",
+              "{'a': +5}", "{'a': - 5}", "{'+ 1': + 2, '- 3': -4}", "{'a': 007}", "{'a': 0}"]
 EDGE_RELATED = ["{'also_viewed': ['a', 'b'], 'x': []}", "{'a': 'b'}", "{'a': ['b', 1]}", "{'a': None}", "{}",
                 "{'also_viewed': []}", "{u'also_bought': [u'B0\\x41']}"]
 
