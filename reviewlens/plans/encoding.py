@@ -85,6 +85,8 @@ def encode_categories(processed: DataFrame, k: int | None = 15) -> CategoryEncod
 def one_hot_mean(encoding: CategoryEncoding) -> DataFrame:
     """Per one-hot position: its category and the mean of that element over all rows."""
     spark = encoding.encoded.sparkSession
+    if not encoding.labels:
+        return spark.createDataFrame([], "position int, category string, mean double")
     means = (encoding.encoded.agg(Summarizer.mean(F.col("categoryOneHot")).alias("m"))
              .select(F.posexplode(vector_to_array("m")).alias("position", "mean")))
     labels = spark.createDataFrame(list(enumerate(encoding.labels)), "position int, category string")

@@ -77,7 +77,13 @@ def start_review_ingest(raw: DataFrame, table: str, stats: str, checkpoint: str,
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The typed review rows written so far by :func:`start_review_ingest`."""
     schema = T.StructType(TYPED_REVIEWS.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(schema).parquet(table).select(*TYPED_REVIEWS.fieldNames())
+    try:
+        rows = spark.read.schema(schema).parquet(table)
+    except Exception as exc:
+        if not _missing_path(exc):
+            raise
+        rows = spark.createDataFrame([], schema)
+    return rows.select(*TYPED_REVIEWS.fieldNames())
 
 
 def start_running_aggregate(rows: DataFrame, keys: Sequence[str], aggs: Sequence[Column], changes: str,
@@ -99,8 +105,18 @@ def start_running_aggregate(rows: DataFrame, keys: Sequence[str], aggs: Sequence
     return _start(running, sink, checkpoint, "update", available_now, name)
 
 
+def _missing_path(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc)
+
+
 def _log(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+    """A change log read with its schema; empty when the stream has written nothing yet."""
+    try:
+        return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
+    except Exception as exc:
+        if schema and _missing_path(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def _latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -114,7 +130,7 @@ def _last_snapshot(spark: SparkSession, snapshots: str | None, schema: str | Non
     try:
         return _log(spark, snapshots, schema).agg(F.max(BATCH_COLUMN)).first()[0]
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if _missing_path(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
