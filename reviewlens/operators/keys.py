@@ -40,3 +40,21 @@ def mark_listed(keys: DataFrame, key: str, catalogue: DataFrame, catalogue_key:
     listed = distinct_keys(catalogue, catalogue_key).select(
         F.col(catalogue_key).alias(key), F.lit(True).alias(flag))
     return keys.join(listed, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+# Largest key set broadcast after a size check: a million product keys of about
+# 20 bytes is some 20 MB per executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A key set materialised once, marked for broadcast only if its size is checked to be small.
+
+    The set is checkpointed (see :func:`reviewlens.session.materialise`), so
+    counting it and joining with it do not compute it twice. Beyond
+    ``max_rows`` it is returned unmarked and Spark joins with a shuffle.
+    """
+    from ..session import materialise
+    keys = materialise(keys)
+    small = keys.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(keys) if small else keys

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import nan_to_null
 from ..functions.nested import all_related_ids, decode_categories, decode_related, top_category
-from ..operators.keys import distinct_keys, mark_listed, match_keys
+from ..operators.keys import BROADCAST_MAX_ROWS, broadcast_if_small, distinct_keys, mark_listed, match_keys
 from ..schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 
 
@@ -52,9 +52,22 @@ def reviewed_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return mark_listed(distinct_keys(reviews, "asin"), "asin", products)
 
 
-def reviews_of_listed_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Review rows whose asin is in the catalogue, each once."""
-    return match_keys(reviews, products, "asin", present=True)
+def reviews_of_listed_products(reviews: DataFrame, products: DataFrame,
+                               max_broadcast_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Review rows whose asin is in the catalogue, each once.
+
+    Review rows are wide (they carry the review text), and nearly every review
+    names a listed product. So instead of joining every review with the whole
+    catalogue key set, the few reviewed keys that are *not* listed are found
+    with key-only shuffles, and review rows are kept unless their key is among
+    them. That small set is broadcast after a size check, so the review rows
+    are filtered where they are read and never shuffled; beyond the check,
+    Spark falls back to a shuffle join.
+    """
+    reviewed = distinct_keys(reviews, "asin")
+    unlisted = broadcast_if_small(reviewed.join(distinct_keys(products, "asin"), "asin", "left_anti"),
+                                  max_broadcast_keys)
+    return reviews.where(F.col("asin").isNotNull()).join(unlisted, "asin", "left_anti").select(*reviews.columns)
 
 
 def unlisted_review_products(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -93,3 +93,19 @@ def test_audit_reads_each_raw_table_once(spark, sf0001):
     text = plan(df)
     # The answers come from the two checkpointed intermediates only.
     assert "user_reviews.parquet" not in text and "products.parquet" not in text
+
+
+def test_listed_reviews_never_shuffle_review_rows_when_dangling_keys_are_few(spark, sf001):
+    from reviewlens.plans import integrity
+    from reviewlens.sources.tables import raw_reviews
+    reviews = raw_reviews(spark, sf001)
+    df = integrity.reviews_of_listed_products(reviews, raw_products(spark, sf001))
+    text = plan(df)
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
+    # The wide review columns are read by the scan that feeds the broadcast join, with no exchange between.
+    wide_scan = [line for line in text.splitlines() if "reviewText" in line and "FileScan" in line]
+    assert wide_scan
+    forced = integrity.reviews_of_listed_products(reviews, raw_products(spark, sf001), max_broadcast_keys=1)
+    from .compare import same_rows, spark_rows
+    ok, why = same_rows(spark_rows(forced), spark_rows(df))
+    assert ok, why
