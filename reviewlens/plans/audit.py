@@ -107,10 +107,14 @@ def category_counts(products: DataFrame) -> DataFrame:
 
 
 def dangling_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviews whose asin is not in the catalogue: the count and a 0/1 flag."""
-    dangling = (reviews.where(F.col("asin").isNotNull()).select("asin")
-                .join(distinct_keys(products, "asin"), "asin", "left_anti"))
-    return dangling.agg(F.count(F.lit(1)).alias("dangling_count")).select(
+    """Reviews whose asin is not in the catalogue: the count and a 0/1 flag.
+
+    Reviews are counted per key before the anti join, so the shuffle carries
+    one partial count per key and task instead of one row per review.
+    """
+    per_key = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    dangling = per_key.join(distinct_keys(products, "asin"), "asin", "left_anti")
+    return dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("dangling_count")).select(
         (F.col("dangling_count") > 0).cast("int").alias("q5"), "dangling_count")
 
 

@@ -71,10 +71,16 @@ def reviews_of_listed_products(reviews: DataFrame, products: DataFrame,
 
 
 def unlisted_review_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviewed keys missing from the catalogue, with review and distinct reviewer counts."""
-    return (match_keys(reviews.select("asin", "reviewerID"), products, "asin", present=False)
-            .groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"),
-                                 F.count_distinct("reviewerID").alias("reviewers")))
+    """Reviewed keys missing from the catalogue, with review and distinct reviewer counts.
+
+    Reviews are first counted per (asin, reviewer), a map-side-combined
+    aggregation, so the anti join and the final grouping see one row per pair.
+    """
+    pairs = (reviews.where(F.col("asin").isNotNull()).groupBy("asin", "reviewerID")
+             .agg(F.count(F.lit(1)).alias("n")))
+    return (match_keys(pairs, products, "asin", present=False)
+            .groupBy("asin").agg(F.sum("n").cast("bigint").alias("reviews"),
+                                 F.count("reviewerID").alias("reviewers")))
 
 
 def related_id_edges(products: DataFrame) -> DataFrame:
