@@ -506,6 +506,12 @@ def product_rating_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_review_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Reviews, ratings and mean rating per UTC review day, late rows included."""
+    """Reviews, ratings and mean rating per UTC review day, late rows included.
+
+    Alongside, an arrival log records how many rows of each micro-batch
+    arrived after newer review days had been seen.
+    """
+    out, ckpt = _stream_paths(spark, root, "review_arrivals")
+    review_streams.start_arrival_log(_review_files(spark, root), f"{out}/log", ckpt).awaitTermination()
     return _running(spark, root, "daily_review_counts", review_streams.daily_count_rows, ["review_day"],
                     review_streams.DAILY_VALUES, review_streams.DAILY_SCHEMA)

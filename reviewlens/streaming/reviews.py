@@ -168,6 +168,36 @@ def snapshot_state(spark: SparkSession, changes: str, snapshots: str, keys: Sequ
     return last
 
 
+ARRIVAL_SCHEMA = "rows bigint, newest_day date, late_rows bigint, batch bigint"
+
+
+def start_arrival_log(raw: DataFrame, arrivals: str, checkpoint: str, available_now: bool = True,
+                      name: str | None = None) -> StreamingQuery:
+    """Log, per micro-batch, its rows, its newest UTC review day and how many of its rows are late.
+
+    A row is late when its review day is older than the newest day of any
+    earlier batch. Earlier batches are read from the log itself (only batches
+    with a smaller id), so a replayed batch computes the same figures and
+    overwrites its own entry. Late rows still count in their own day in the
+    running daily counts; this log makes their number visible.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = _log(spark, arrivals, ARRIVAL_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
+        newest_before = earlier.agg(F.max("newest_day")).first()[0]
+        day = utc_day("unixReviewTime")
+        late = (day < F.lit(newest_before)) if newest_before is not None else F.lit(False)
+        entry = batch.agg(F.count(F.lit(1)).alias("rows"), F.max(day).alias("newest_day"),
+                          F.count_if(late).alias("late_rows"))
+        _write_batch(entry.coalesce(1), arrivals, batch_id)
+    return _start(raw, sink, checkpoint, "append", available_now, name)
+
+
+def read_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
+    """The arrival log: one row per micro-batch."""
+    return _log(spark, arrivals, ARRIVAL_SCHEMA).select(BATCH_COLUMN, "rows", "newest_day", "late_rows")
+
+
 # Running aggregates -----------------------------------------------------------
 
 def _rating() -> Column:

@@ -132,3 +132,20 @@ def test_stream_jobs_equal_their_batch_counterparts(spark, sf0001):
     ok, why = same_rows(spark_rows(again), spark_rows(jobs.reviewer_profile(spark, sf0001).select(*again.columns)),
                         rel=1e-12, abs_=1e-12)
     assert ok, why
+
+
+def test_arrival_log_counts_late_rows(spark, scratch, review_frame):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "arrivals", "ckpt"))
+    os.makedirs(src)
+    _write_parts(review_frame, src, [0, 1, 2, 3])
+    rs.start_arrival_log(rs.review_stream(spark, src, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    log = sorted(rs.read_arrivals(spark, out).collect(), key=lambda r: r.batch)
+    # Brute force over the files in arrival order (the file source takes them by name here).
+    files = [pd.read_parquet(os.path.join(src, f"part-{i}.parquet")) for i in range(4)]
+    days = [pd.to_datetime(f.unixReviewTime, unit="s").dt.date for f in files]
+    newest = None
+    for r, d in zip(log, days):
+        expected_late = 0 if newest is None else int((d.dropna() < newest).sum())
+        assert (r.rows, r.late_rows) == (len(d), expected_late)
+        newest = max(x for x in [newest, d.dropna().max()] if x is not None)
+    assert sum(r.late_rows for r in log) > 0
