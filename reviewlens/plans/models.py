@@ -74,6 +74,11 @@ def rating_model(train: DataFrame, test: DataFrame, max_depth: int = 5) -> DataF
     return scored.agg(rmse(scored).alias("test_rmse"))
 
 
+def choose_depth(errors: dict[int, float | None]) -> int:
+    """The depth with the lowest validation error, ties to the smaller depth; missing errors lose."""
+    return min(errors, key=lambda d: (float("inf") if errors[d] is None else errors[d], d))
+
+
 def select_depth(train: DataFrame, depths=DEPTHS, seed: int = SPLIT_SEED):
     """Fit one tree per depth on the 'train' side and score the 'valid' side.
 
@@ -91,7 +96,7 @@ def select_depth(train: DataFrame, depths=DEPTHS, seed: int = SPLIT_SEED):
     finally:
         fit_side.unpersist()
         valid_side.unpersist()
-    best = min(depths, key=lambda d: (float("inf") if errors[d] is None else errors[d], d))
+    best = choose_depth(errors)
     spark = train.sparkSession
     table = spark.createDataFrame([(d, errors[d], d == best) for d in depths],
                                   "depth int, valid_rmse double, chosen boolean")

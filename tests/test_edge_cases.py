@@ -142,8 +142,8 @@ def test_pca_projection_matches_numpy_up_to_fixed_signs(spark):
 
 
 def test_depth_choice_ties_to_smaller_depth():
-    errors = {5: 0.9, 7: 0.7, 9: 0.7, 12: 0.8}
-    assert min(errors, key=lambda d: (errors[d], d)) == 7
+    assert models.choose_depth({5: 0.9, 7: 0.7, 9: 0.7, 12: 0.8}) == 7
+    assert models.choose_depth({5: None, 7: 0.9, 9: 0.8, 12: 0.8}) == 9
 
 
 def test_category_counts_order_largest_first(spark):
