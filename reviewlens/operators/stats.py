@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,18 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True,
     """
     if not exact:
         return _describe_one_pass(df, cols, accuracy, stats, label)
+    # Several passes read the input; keep it rather than recompute it (for a
+    # per-reviewer profile, that would mean re-reading all reviews each time).
+    # The result is built from collected figures, so the input can go after.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _describe_exact(df, cols, stats, label, max_values_per_task)
+    finally:
+        df.unpersist()
+
+
+def _describe_exact(df: DataFrame, cols: Sequence[str], stats: Sequence[str], label: str,
+                    max_values_per_task: int) -> DataFrame:
     spark = df.sparkSession
     moments = []
     for i, c in enumerate(cols):
