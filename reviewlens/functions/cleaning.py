@@ -43,11 +43,6 @@ def is_known(c: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def known_or_null(c: Column | str) -> Column:
-    """Alias of :func:`nan_to_null`, read as "the value if known"."""
-    return nan_to_null(c)
-
-
 def is_missing_value(c: Column | str, is_text: bool,
                      tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Missing test for a raw column: tokens for text, NULL or NaN for numbers."""
