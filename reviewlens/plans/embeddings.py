@@ -47,11 +47,26 @@ def title_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
 
 @dataclass
 class TitleEmbedding:
-    """A fitted word-vector model with the token table it was trained on."""
+    """A fitted word-vector model with the token table it was trained on.
+
+    ``vocabulary`` holds (word, occurrences) of the words that reached the
+    minimum count; it is the model's own vocabulary, which Word2Vec keeps on
+    the driver too. ``rows`` is the number of token rows trained on.
+    """
 
     tokens: DataFrame
     model: Word2VecModel | None
-    vocabulary_size: int
+    vocabulary: list[tuple[str, int]]
+    rows: int
+
+    @property
+    def vocabulary_size(self) -> int:
+        return len(self.vocabulary)
+
+    def frequent_words(self, n: int = 3) -> list[str]:
+        """The ``n`` most frequent non-empty vocabulary words, ties alphabetical."""
+        ranked = sorted((w for w in self.vocabulary if w[0] != ""), key=lambda w: (-w[1], w[0]))
+        return [w for w, _ in ranked[:n]]
 
     def word_vectors(self) -> DataFrame:
         """(word, vector as ARRAY<DOUBLE>) for every vocabulary word."""
@@ -107,12 +122,13 @@ def fit_title_embedding(tokens: DataFrame, vector_size: int = VECTOR_SIZE, min_c
     # the duration of the fit only.
     staged = tokens.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        size = title_vocabulary(staged, min_count).count()
-        if size == 0:
-            return TitleEmbedding(tokens, None, 0)
+        vocabulary = [(r.word, r.occurrences) for r in title_vocabulary(staged, min_count).collect()]
+        rows = staged.count()
+        if not vocabulary:
+            return TitleEmbedding(tokens, None, [], rows)
         w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, numPartitions=num_partitions,
                        inputCol="titleArray", outputCol="titleVector")
-        return TitleEmbedding(tokens, w2v.fit(staged), size)
+        return TitleEmbedding(tokens, w2v.fit(staged), vocabulary, rows)
     finally:
         staged.unpersist()
 
@@ -140,6 +156,7 @@ def title_embedding_report(embedding: TitleEmbedding, words: list[str], k: int =
         cols[f"word_{i}_synonyms"] = (
             F.array(*[F.struct(F.lit(syn).alias("word"), F.lit(float(sim)).alias("similarity"))
                       for _, syn, sim in pairs]) if pairs else F.lit(None).cast(SYNONYM_LIST))
-    return (embedding.tokens.agg(F.count(F.lit(1)).alias("count_total"))
-            .withColumn("size_vocabulary", F.lit(embedding.vocabulary_size).cast("bigint"))
-            .withColumns(cols))
+    spark = embedding.tokens.sparkSession
+    counts = spark.createDataFrame([(embedding.rows, embedding.vocabulary_size)],
+                                   "count_total bigint, size_vocabulary bigint")
+    return counts.withColumns(cols)

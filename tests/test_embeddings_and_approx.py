@@ -174,3 +174,10 @@ def test_tuned_model_reports_the_depth_selection(spark, sf001):
     for d in (5, 7, 9, 12):
         assert tuned[f"valid_rmse_depth_{d}"] == pytest.approx(table[d].valid_rmse, rel=1e-12)
     assert tuned.test_rmse > 0
+
+
+def test_stored_vocabulary_matches_a_fresh_count(embedding):
+    fresh = {r.word: r.occurrences for r in embeddings.title_vocabulary(embedding.tokens, 20).collect()}
+    assert dict(embedding.vocabulary) == fresh
+    assert embedding.frequent_words(3) == embeddings.frequent_words(embedding.tokens, 3, min_count=20)
+    assert embedding.rows == embedding.tokens.count()
