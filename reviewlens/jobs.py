@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import audit, catalog, embeddings, encoding, features, ingest, integrity, models, profiles
 from .session import output_path
 from .sources.sinks import write_report, write_table
-from .sources.tables import raw_products, raw_reviews, rating_examples
+from .sources.tables import raw_products, raw_reviews, rating_examples, table_glob
 from .streaming import reviews as review_streams
 
 # --- ingest -----------------------------------------------------------------
@@ -459,7 +459,7 @@ def rating_feature_means(spark: SparkSession, root: str) -> DataFrame:
 
 # Version of the stream output layout; a new layout starts new streams instead of
 # resuming from progress recorded for an older one.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
 
 def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
@@ -473,7 +473,7 @@ def _stream_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 
 
 def _review_files(spark: SparkSession, root: str) -> DataFrame:
-    return review_streams.review_stream(spark, root, file_filter="user_reviews.parquet")
+    return review_streams.review_stream(spark, table_glob(root, "user_reviews"))
 
 
 def review_ingest_stream(spark: SparkSession, root: str) -> DataFrame:

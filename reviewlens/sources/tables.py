@@ -21,6 +21,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob matching exactly the table's path, for the streaming file source.
+
+    The file source needs a folder or a pattern; a one-character class in
+    the last letter turns the path into a pattern that matches the table
+    whether it is a single parquet file or a folder of part files.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, in declared order, cast to the declared types.
 

@@ -149,3 +149,13 @@ def test_arrival_log_counts_late_rows(spark, scratch, review_frame):
         assert (r.rows, r.late_rows) == (len(d), expected_late)
         newest = max(x for x in [newest, d.dropna().max()] if x is not None)
     assert sum(r.late_rows for r in log) > 0
+
+
+def test_stream_jobs_read_a_folder_of_part_files(spark, sf0001):
+    import tempfile as tf
+    from reviewlens import jobs
+    root = tf.mkdtemp(prefix="reviewlens-parts-")
+    raw_reviews(spark, sf0001).repartition(3).write.parquet(os.path.join(root, "user_reviews.parquet"))
+    got = jobs.review_ingest_stream(spark, root)
+    ok, why = same_rows(spark_rows(got), spark_rows(jobs.ingest_reviews(spark, sf0001)))
+    assert ok, why
