@@ -193,3 +193,11 @@ def test_command_line_lists_every_job():
     from reviewlens.__main__ import available_jobs
     names = available_jobs()
     assert {"quality_audit", "reviewer_profile", "review_ingest_stream", "rating_model_tuned"} <= set(names)
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, sf0001):
+    from reviewlens.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="reviewlens-cli-"), "overview")
+    assert main(["catalog_overview", sf0001, "--show", "0", "--output", out]) == 0
+    assert spark.read.parquet(out).first().count_total == spark.read.parquet(
+        os.path.join(sf0001, "products.parquet")).count()
