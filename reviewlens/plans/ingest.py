@@ -107,3 +107,28 @@ def nested_decode_errors(raw_reviews: DataFrame, raw_products: DataFrame) -> Dat
     products = counts(raw_products, "products", {
         "salesRank": decode_sales_rank, "categories": decode_categories, "related": decode_related})
     return reviews.unionByName(products)
+
+
+# Reference SQL (DuckDB dialect) over the raw review table, stating the typed rows.
+
+def _typed_review_sql() -> str:
+    from ..schemas import MISSING_TOKENS
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    votes = r"'^\[([0-9]+), ([0-9]+)\]$'"
+    h = f"TRY_CAST(regexp_extract(helpful, {votes}, 1) AS BIGINT)"
+    t = f"TRY_CAST(regexp_extract(helpful, {votes}, 2) AS BIGINT)"
+
+    def text(c: str) -> str:
+        return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}"
+
+    def number(c: str) -> str:
+        return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+    return (f"SELECT {text('reviewerID')}, {text('asin')}, {text('reviewerName')},\n"
+            f"  CASE WHEN regexp_matches(helpful, {votes}) AND {h} IS NOT NULL AND {t} IS NOT NULL\n"
+            f"       THEN [{h}, {t}] END AS helpful,\n"
+            f"  {text('reviewText')}, {number('overall')}, {text('summary')}, {number('unixReviewTime')},\n"
+            f"  {text('reviewTime')}\nFROM user_reviews")
+
+
+TYPED_REVIEWS_SQL = _typed_review_sql()

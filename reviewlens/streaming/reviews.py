@@ -243,3 +243,21 @@ def daily_count_rows(raw: DataFrame) -> tuple[DataFrame, list[Column]]:
             .where(F.col("review_day").isNotNull()))
     return rows, [F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("ratings"),
                   F.avg("rating").alias("mean_rating")]
+
+
+# Reference SQL (DuckDB dialect) over the raw review table, stating each stream's final state.
+
+PRODUCT_RATING_STREAM_SQL = """
+SELECT asin, count(CASE WHEN NOT isnan(overall) THEN 1 END)::BIGINT AS countRating,
+       avg(CASE WHEN NOT isnan(overall) THEN overall END) AS meanRating
+FROM user_reviews WHERE asin IS NOT NULL GROUP BY asin
+"""
+
+DAILY_REVIEW_COUNTS_SQL = """
+SELECT (DATE '1970-01-01' + floor(unixReviewTime / 86400)::INTEGER) AS review_day,
+       count(*)::BIGINT AS reviews,
+       count(CASE WHEN NOT isnan(overall) THEN 1 END)::BIGINT AS ratings,
+       avg(CASE WHEN NOT isnan(overall) THEN overall END) AS mean_rating
+FROM user_reviews WHERE NOT isnan(unixReviewTime)
+GROUP BY 1
+"""
