@@ -43,8 +43,10 @@ def holdout_split(examples: DataFrame, seed: int = SPLIT_SEED, valid_share: floa
 def fit_tree(train: DataFrame, max_depth: int = 5, seed: int = SPLIT_SEED,
              min_leaf_rows: int = MIN_LEAF_ROWS) -> DecisionTreeRegressionModel:
     """A regression tree of ``overall`` on ``features`` (given as arrays)."""
+    # Caching node ids lets deep trees skip re-walking every example at each
+    # level; MLlib checkpoints that cache into the session's checkpoint folder.
     tree = DecisionTreeRegressor(featuresCol="features", labelCol="overall", maxDepth=max_depth, seed=seed,
-                                 minInstancesPerNode=min_leaf_rows)
+                                 minInstancesPerNode=min_leaf_rows, cacheNodeIds=True)
     return tree.fit(_vectors(train))
 
 
