@@ -131,11 +131,12 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
     """Reviews per star rating, with each rating's share of all rated reviews.
 
     Unknown ratings (NULL or NaN) are left out. The per-rating counts are one
-    map-side-combined aggregation; the share divides by their total.
+    map-side-combined aggregation; the share divides by the rated total, a
+    scalar subquery evaluated once.
     """
-    counts = (reviews.where(is_known("overall")).groupBy("overall")
-              .agg(F.count(F.lit(1)).alias("reviews")))
-    total = F.sum("reviews").over(Window.partitionBy())
+    rated = reviews.where(is_known("overall"))
+    counts = rated.groupBy("overall").agg(F.count(F.lit(1)).alias("reviews"))
+    total = rated.agg(F.count(F.lit(1))).scalar()
     return counts.select(F.col("overall").alias("rating"), "reviews",
                          (F.col("reviews") / total).alias("share"))
 
