@@ -10,13 +10,13 @@ Layout:
 * ``sources``   - typed table loading (parquet or CSV) and report/table sinks.
 * ``functions`` - column expressions: missing-token cleaning, Python-literal
   decoding, epoch years, rounding, tokenising.
-* ``operators`` - reusable DataFrame operators: summaries, key matching,
-  set operations, ML helpers.
+* ``operators`` - reusable DataFrame operators: summaries, exact quantiles
+  that scale with distinct values, key matching and size-checked broadcasts.
 * ``plans``     - the analyses themselves, as DataFrame -> DataFrame functions.
 * ``streaming`` - Structured Streaming versions of the review ingest and the
   running per-key aggregates.
 * ``jobs``      - one ``(spark, root)`` entry point per analysis, reading the
-  tables stored under ``root``.
+  tables stored under ``root``; ``python -m reviewlens <job> <root>`` runs one.
 """
 
 __all__ = ["jobs"]
