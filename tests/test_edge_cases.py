@@ -201,3 +201,22 @@ def test_command_line_runs_a_job_and_writes_its_result(spark, sf0001):
     assert main(["catalog_overview", sf0001, "--show", "0", "--output", out]) == 0
     assert spark.read.parquet(out).first().count_total == spark.read.parquet(
         os.path.join(sf0001, "products.parquet")).count()
+
+
+def test_key_operators(spark):
+    from reviewlens.operators.keys import distinct_keys, key_difference, match_keys
+    left = spark.createDataFrame([("A",), ("A",), ("B",), (None,), ("C",)], "k string")
+    right = spark.createDataFrame([("B",), ("B",), ("D",), (None,)], "other string")
+    assert sorted(r.k for r in key_difference(left, right, "k", "other").collect()) == ["A", "C"]
+    assert sorted(r.k for r in distinct_keys(left, "k").collect()) == ["A", "B", "C"]
+    kept = sorted(r.k for r in match_keys(left, right, "k", present=True, parent_on="other").collect())
+    dropped = sorted(r.k for r in match_keys(left, right, "k", present=False, parent_on="other").collect())
+    assert kept == ["B"] and dropped == ["A", "A", "C"]
+
+
+def test_raw_readers_take_a_column_subset(spark, sf0001):
+    from reviewlens.sources.tables import raw_products, raw_reviews
+    assert raw_reviews(spark, sf0001, ["asin", "overall"]).columns == ["asin", "overall"]
+    assert raw_products(spark, sf0001, ["price"]).schema.simpleString() == "struct<price:double>"
+    with pytest.raises(ValueError):
+        raw_products(spark, sf0001, ["no_such_column"])
