@@ -302,6 +302,11 @@ def category_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return features.category_rating_summary(raw_products(spark, root), raw_reviews(spark, root))
 
 
+def brand_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: listings, distinct products, mean known price, reviews and mean rating."""
+    return features.brand_summary(raw_products(spark, root), raw_reviews(spark, root))
+
+
 def category_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per top-level category: count, mean, std, min, exact median and max of known prices."""
     return features.category_price_summary(raw_products(spark, root))

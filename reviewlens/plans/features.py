@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import is_known, nan_to_null
+from ..functions.cleaning import is_known, nan_to_null, text_or_null
 from ..functions.nested import decode_categories, decode_related, decode_sales_rank, relation_ids, top_category
 from ..operators.keys import distinct_keys, mark_listed
 from ..operators.stats import moment_summary
@@ -233,6 +233,27 @@ def category_rating_summary(products: DataFrame, reviews: DataFrame) -> DataFram
                  F.try_divide(F.sum("ps"), F.sum("pn")).cast("double").alias("mean_price")))
 
 
+def brand_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per brand (missing tokens left out): listings, distinct products, mean known price,
+    and the reviews of its products with their mean known rating.
+
+    Brands compare exactly. A product listed under two brands counts in both;
+    reviews are reduced per product before they meet the catalogue.
+    """
+    brand = text_or_null("brand")
+    listings = (products.select("asin", brand.alias("brand"), F.when(is_known("price"), F.col("price")).alias("p"))
+                .where(F.col("brand").isNotNull()))
+    per_pair = listings.groupBy("brand", "asin").agg(F.count(F.lit(1)).alias("rows"), F.sum("p").alias("ps"),
+                                                      F.count("p").alias("pn"))
+    per_asin = (reviews.where(F.col("asin").isNotNull()).groupBy("asin")
+                .agg(F.count(F.lit(1)).alias("n"), F.count(_rating()).alias("rn"), F.sum(_rating()).alias("rs")))
+    return (per_pair.join(per_asin, "asin", "left").groupBy("brand")
+            .agg(F.sum("rows").cast("bigint").alias("listings"), F.count(F.lit(1)).alias("products"),
+                 F.try_divide(F.sum("ps"), F.sum("pn")).cast("double").alias("mean_price"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
+                 F.try_divide(F.sum("rs"), F.sum("rn")).cast("double").alias("mean_rating")))
+
+
 def category_price_summary(products: DataFrame) -> DataFrame:
     """Per top-level category (``''`` included): count, mean, std, min, exact median, max of known prices."""
     p = F.when(is_known("price"), F.col("price"))
@@ -283,3 +304,25 @@ SELECT count(*)::BIGINT AS count_total,
        count(*) FILTER (WHERE title IS NULL OR title = '')::BIGINT AS numUnknowns_unknownImputedTitle
 FROM f
 """
+
+def _brand_summary_sql() -> str:
+    from ..schemas import MISSING_TOKENS
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"""
+WITH listing AS (
+  SELECT asin, brand, CASE WHEN NOT isnan(price) THEN price END AS p
+  FROM products WHERE brand IS NOT NULL AND brand NOT IN ({tokens})),
+pairs AS (SELECT brand, asin, count(*) AS n_rows, sum(p) AS ps, count(p) AS pn FROM listing GROUP BY brand, asin),
+per_asin AS (
+  SELECT asin, count(*) AS n, count(CASE WHEN NOT isnan(overall) THEN 1 END) AS rn,
+         sum(CASE WHEN NOT isnan(overall) THEN overall END) AS rs
+  FROM user_reviews WHERE asin IS NOT NULL GROUP BY asin)
+SELECT brand, sum(n_rows)::BIGINT AS listings, count(*)::BIGINT AS products,
+       sum(ps) / nullif(sum(pn), 0) AS mean_price, coalesce(sum(n), 0)::BIGINT AS reviews,
+       sum(rs) / nullif(sum(rn), 0) AS mean_rating
+FROM pairs LEFT JOIN per_asin USING (asin)
+GROUP BY brand
+"""
+
+
+BRAND_SUMMARY_SQL = _brand_summary_sql()
