@@ -56,13 +56,12 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
         F.lit("\r\n\r\n"))
     records.select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/headers")
 
-    # The first page of each digest brings the payload. Equal ids with equal payloads would bring it
-    # twice, so the few rows that are left are reduced to one for each digest.
-    owners = firsts.select(F.col("first_id").alias("_id"), F.col("digest").alias("_digest"))
-    bodies = pages.select("page_id", payload.alias("payload")).join(
-        owners, F.col("page_id").eqNullSafe(F.col("_id")) & (F.sha2("payload", 256) == F.col("_digest")))
-    (bodies.select(F.col("_digest").alias("digest"), "payload").dropDuplicates(["digest"])
-     .write.parquet(f"{path}/payloads"))
+    # The first page of each digest brings the payload. Rows that repeat an id and its payload would
+    # bring it twice; the join has already put them into one partition.
+    keys = [F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("id"), "digest"]
+    bodies = pages.select("page_id", payload.alias("payload"), F.sha2(payload, 256).alias("digest")).select(*keys, "payload")
+    owners = firsts.select(F.coalesce(F.col("first_id").cast("string"), F.lit("")).alias("id"), "digest")
+    bodies.join(owners, ["id", "digest"]).dropDuplicates(["id", "digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
