@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.tables import load_table
-from . import exact_dedup, mixing, warc_store
+from . import exact_dedup, mixing, token_archive, url_filter, warc_store
 from .shared import lower_ascii
 
 
@@ -36,3 +36,17 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "archive")
     warc_store.write_archive(load_table(spark, root, "pages"), path)
     return warc_store.archive_index(spark, path)
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: host, path, the rule that fits and the verdict on its address."""
+    pages = load_table(spark, root, "pages", ["page_id", "url"])
+    return url_filter.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def token_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token archive of all documents and list where each document lies in it."""
+    path = work_path(spark, "tokens")
+    token_archive.write_tokens(load_table(spark, root, "documents", ["doc_id", "text"]), path)
+    return token_archive.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
