@@ -1,6 +1,6 @@
 """Words and their hashes from UTF-8 bytes, a whole batch of texts at a time.
 
-Texts arrive as Arrow columns. Their bytes are cut into blocks of about a
+Texts arrive as Arrow columns. Their bytes are cut into blocks of about half a
 megabyte, and NumPy finds and hashes all words of a block at once, so memory
 stays small and no Python code runs per word.
 """
@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 IS_SPACE = np.zeros(256, bool)
@@ -60,7 +60,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[start:end]`` for all spans, from one running polynomial sum."""
-    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(18, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

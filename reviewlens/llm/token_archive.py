@@ -32,6 +32,7 @@ def default_tokenizer() -> str:
 
 def _segments(tokenizer_json: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         from tokenizers import Tokenizer
 
         from .pretokens import BlockEncoder
