@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.tables import load_table
-from . import exact_dedup, mixing, token_archive, url_filter, warc_store
+from . import decontaminate, exact_dedup, jaccard_join, mixing, quality, token_archive, url_filter, warc_store
 from .shared import lower_ascii
 
+#: Documents with at least this quality score are accepted.
+ACCEPTED_QUALITY = 0.3
+
 
 def work_path(spark: SparkSession, label: str) -> str:
     """A new folder in shared storage for files that a job writes and reads back."""
@@ -50,3 +53,23 @@ def token_offsets(spark: SparkSession, root: str) -> DataFrame:
     token_archive.write_tokens(load_table(spark, root, "documents", ["doc_id", "text"]), path)
     return token_archive.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its quality score, whether it is in the fifth that is never learned from, and the prediction."""
+    docs = load_table(spark, root, "documents", ["doc_id", "text"])
+    score = quality.quality_score(docs, load_table(spark, root, "labels", ["doc_id", "quality"]))
+    scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int"))
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per document and benchmark item that it contains, with the number of edits."""
+    docs = load_table(spark, root, "documents", ["doc_id", "text"])
+    found = decontaminate.benchmark_matches(F.col("text"), load_table(spark, root, "benchmark"))
+    return docs.select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.item_id", "match.edits")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its number of three-word shingles and its group at a similarity of 0.9."""
+    return jaccard_join.similar_groups(load_table(spark, root, "documents", ["doc_id", "text"]), words=3, percent=90)
