@@ -29,6 +29,8 @@ from .sketches import summed_counts
 #: Shingle frequencies are counted in this many hashed cells. They order the shingles; any order gives the same result.
 CELLS = 1 << 20
 MOST_MATCHES = 4
+#: Ids of texts to compare in full are looked up in this many buckets.
+BUCKETS = 1 << 20
 #: What comparing two whole sets costs, in units of one candidate row.
 COMPARISON_COST = 8.0
 
@@ -114,7 +116,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
     pairs = stored(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = stored(docs.join(needed, "id", "left_semi").select("id", whole_set("text").alias("words")), "sets")
+    # Texts stay where they are read: a table of id buckets, of bounded size, picks them before any join.
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS))
+    wanted = F.broadcast(needed.select(bucket.alias("bucket")).distinct())
+    sets = stored(docs.withColumn("bucket", bucket).join(wanted, "bucket", "left_semi").select("id", whole_set("text").alias("words")), "sets")
+    sets = sets.join(needed, "id", "left_semi").dropDuplicates(["id"])
     return (pairs.join(sets.toDF("a", "words_a"), "a").join(sets.toDF("b", "words_b"), "b")
             .where(similar("words_a", "words_b")).select("a", "b"))
 
@@ -151,12 +157,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     signed = stored(docs.select("id", signature("text").alias("s")).select("id", "s.*"), "signatures")
     first = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
-    owners = signed.join(first.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
-    tokens = stored(owners.select("id", "n", "matches", F.posexplode("tokens").alias("pos", "token")), "prefixes")
+    owners = stored(signed.join(first.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"]), "owners")
+    tokens = owners.select("id", F.col("n").cast("int").alias("n"), "matches", F.posexplode("tokens").alias("pos", "token"))
+    # Most shingles occur in one document; only the others go on.
+    repeated = tokens.groupBy("token").agg(F.count("*").alias("rows")).where("rows > 1").select("token")
+    tokens = stored(tokens.join(repeated, "token", "left_semi"), "prefixes")
 
     # Every shingle links its documents to the one in which it comes earliest.
-    hubs = (tokens.groupBy("token").agg(F.min(F.struct("pos", "id", "n", "matches")).alias("hub"), F.count("*").alias("rows"))
-            .where("rows > 1").select("token", "hub.*"))
+    hubs = tokens.groupBy("token").agg(F.min(F.struct("pos", "id", "n", "matches")).alias("hub")).select("token", "hub.*")
     near = _same_token_pairs(tokens, hubs, percent, "true").select("a", "b").distinct()
     links = stored(_verified(near, docs, words, percent), "near-links")
     groups = connected_components(links)
