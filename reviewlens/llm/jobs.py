@@ -47,14 +47,19 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "score")
 
 
-def token_offsets(spark: SparkSession, root: str) -> DataFrame:
-    """Write the token archive of all documents and list where each document lies in it."""
+def archived_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write a token archive of ``docs`` and list where each document lies in it."""
     path = work_path(spark, "tokens")
-    token_archive.write_tokens(load_table(spark, root, "documents", ["doc_id", "text"]), path)
+    token_archive.write_tokens(docs, path)
     return token_archive.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def token_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its place in the token archive of all documents, its length and a checksum of its ids."""
+    return archived_tokens(spark, load_table(spark, root, "documents", ["doc_id", "text"]))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its quality score, whether it is in the fifth that is never learned from, and the prediction."""
     docs = load_table(spark, root, "documents", ["doc_id", "text"])
