@@ -349,7 +349,7 @@ def title_vocabulary(spark: SparkSession, root: str, min_count: int = embeddings
     return embeddings.title_vocabulary(title_tokens(spark, root), min_count)
 
 
-def _embedding(spark: SparkSession, root: str, num_partitions: int = 4) -> embeddings.TitleEmbedding:
+def _embedding(spark: SparkSession, root: str, num_partitions: int | None = None) -> embeddings.TitleEmbedding:
     return embeddings.fit_title_embedding(title_tokens(spark, root), num_partitions=num_partitions)
 
 

@@ -56,5 +56,4 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     """
     from ..session import materialise
     keys = materialise(keys)
-    small = keys.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(keys) if small else keys
+    return F.broadcast(keys) if keys.count() <= max_rows else keys

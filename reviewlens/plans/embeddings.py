@@ -116,8 +116,12 @@ class TitleEmbedding:
 
 
 def fit_title_embedding(tokens: DataFrame, vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT,
-                        seed: int = SEED, num_partitions: int = 4) -> TitleEmbedding:
-    """Fit Word2Vec on ``titleArray``; no model when no word reaches ``min_count``."""
+                        seed: int = SEED, num_partitions: int | None = None) -> TitleEmbedding:
+    """Fit Word2Vec on ``titleArray``; no model when no word reaches ``min_count``.
+
+    Training runs in ``num_partitions`` tasks, by default as many as the cluster has cores.
+    """
+    num_partitions = num_partitions or tokens.sparkSession.sparkContext.defaultParallelism
     # The vocabulary count and the fit both pass over the tokens; keep them for
     # the duration of the fit only.
     staged = tokens.persist(StorageLevel.MEMORY_AND_DISK)
@@ -145,14 +149,17 @@ SYNONYM_LIST = "array<struct<word:string,similarity:double>>"
 def title_embedding_report(embedding: TitleEmbedding, words: list[str], k: int = 10) -> DataFrame:
     """count_total, size_vocabulary, and the top-k (word, similarity) synonyms of each query word.
 
+    There are always three word fields; those without a word are NULL.
     Synonyms come from the model, which already sits on the driver; at most
     ``3 * k`` rows are gathered to build the report row.
     """
-    found = embedding.synonyms(words, k).collect()
+    if len(words) > 3:
+        raise ValueError("the report has room for three query words")
+    found = embedding.synonyms(words, k).collect() if words else []
     cols = {}
-    for i, w in enumerate(words[:3]):
+    for i, w in enumerate([*words, None, None, None][:3]):
         pairs = sorted((r.rank, r.synonym, r.similarity) for r in found if r.word == w)
-        cols[f"word_{i}"] = F.lit(w)
+        cols[f"word_{i}"] = F.lit(w).cast("string")
         cols[f"word_{i}_synonyms"] = (
             F.array(*[F.struct(F.lit(syn).alias("word"), F.lit(float(sim)).alias("similarity"))
                       for _, syn, sim in pairs]) if pairs else F.lit(None).cast(SYNONYM_LIST))

@@ -73,14 +73,14 @@ def reviews_of_listed_products(reviews: DataFrame, products: DataFrame,
 def unlisted_review_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Reviewed keys missing from the catalogue, with review and distinct reviewer counts.
 
-    Reviews are first counted per (asin, reviewer), a map-side-combined
-    aggregation, so the anti join and the final grouping see one row per pair.
+    Reviews are first counted per (asin, reviewer) and then per asin, with partial
+    sums in every task, so the anti join sees one row per asin, hot ones too.
     """
     pairs = (reviews.where(F.col("asin").isNotNull()).groupBy("asin", "reviewerID")
              .agg(F.count(F.lit(1)).alias("n")))
-    return (match_keys(pairs, products, "asin", present=False)
-            .groupBy("asin").agg(F.sum("n").cast("bigint").alias("reviews"),
-                                 F.count("reviewerID").alias("reviewers")))
+    counts = pairs.groupBy("asin").agg(F.sum("n").cast("bigint").alias("reviews"),
+                                       F.count("reviewerID").alias("reviewers"))
+    return match_keys(counts, products, "asin", present=False)
 
 
 def related_id_edges(products: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def review_product_join(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each review paired with every listing of its product: rating, price and top category."""
     listing = products.select("asin", nan_to_null("price").alias("price"),
                               top_category(decode_categories("categories")).alias("category"))
-    return (reviews.where(F.col("asin").isNotNull()).select("reviewerID", "asin", "overall")
+    return (reviews.where(F.col("asin").isNotNull()).select("reviewerID", "asin", nan_to_null("overall").alias("overall"))
             .join(listing, "asin")
             .select("reviewerID", "asin", "overall", "price", "category"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = _CHOSEN_ROOTS.get(sc.applicationId)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="reviewlens-ckpt-")
         _CHOSEN_ROOTS[sc.applicationId] = configured
         try:

@@ -36,8 +36,13 @@ BATCH_COLUMN = "batch"
 
 def review_stream(spark: SparkSession, folder: str, file_filter: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw reviews arriving as parquet files in ``folder`` (optionally only files matching a glob)."""
-    reader = spark.readStream.schema(RAW_REVIEWS)
+    """Raw reviews arriving as parquet files in ``folder`` (optionally only files matching a glob).
+
+    Files count however late they arrive: none is skipped for its age. Spark then
+    remembers every file name it has seen, so move processed files to an archive folder
+    now and then if there are millions of them.
+    """
+    reader = spark.readStream.schema(RAW_REVIEWS).option("maxFileAge", "36500d")
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:

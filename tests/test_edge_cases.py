@@ -220,3 +220,11 @@ def test_raw_readers_take_a_column_subset(spark, sf0001):
     assert raw_products(spark, sf0001, ["price"]).schema.simpleString() == "struct<price:double>"
     with pytest.raises(ValueError):
         raw_products(spark, sf0001, ["no_such_column"])
+
+
+def test_joined_reviews_have_no_nan(spark):
+    from reviewlens.plans.integrity import review_product_join
+    reviews = spark.createDataFrame([("r", "a", float("nan")), ("r", "a", 4.0)], "reviewerID string, asin string, overall double")
+    products = spark.createDataFrame([("a", float("nan"), "[['Books']]")], "asin string, price double, categories string")
+    found = sorted((r.overall for r in review_product_join(reviews, products).collect()), key=str)
+    assert found == [4.0, None] and review_product_join(reviews, products).where("price is not null").count() == 0

@@ -159,3 +159,27 @@ def test_stream_jobs_read_a_folder_of_part_files(spark, sf0001):
     got = jobs.review_ingest_stream(spark, root)
     ok, why = same_rows(spark_rows(got), spark_rows(jobs.ingest_reviews(spark, sf0001)))
     assert ok, why
+
+
+def test_a_file_much_older_than_the_newest_still_counts(spark, tmp_path):
+    import os
+    import time
+
+    from reviewlens.schemas import RAW_REVIEWS
+    from reviewlens.streaming.reviews import review_stream
+
+    inbox, table = tmp_path / "in", str(tmp_path / "out")
+
+    def deliver(name, rows, days_ago):
+        source = str(tmp_path / name)
+        spark.createDataFrame([(f"A{i}",) + (None,) * (len(RAW_REVIEWS) - 1) for i in range(rows)], RAW_REVIEWS).coalesce(1).write.parquet(source)
+        part = next(f for f in os.listdir(source) if f.endswith(".parquet"))
+        inbox.mkdir(exist_ok=True)
+        (inbox / f"{name}.parquet").write_bytes(open(f"{source}/{part}", "rb").read())
+        os.utime(inbox / f"{name}.parquet", (time.time() - days_ago * 86_400,) * 2)
+        (review_stream(spark, str(inbox)).writeStream.option("checkpointLocation", str(tmp_path / "state"))
+         .trigger(availableNow=True).start(table, format="parquet").awaitTermination())
+
+    deliver("first", 10, 0)
+    deliver("late", 5, 10)
+    assert spark.read.parquet(table).count() == 15
