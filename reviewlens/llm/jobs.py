@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.tables import load_table
-from . import decontaminate, exact_dedup, jaccard_join, mixing, quality, token_archive, url_filter, warc_store
+from . import decontaminate, exact_dedup, jaccard_join, mixing, quality, suffix_dedup, token_archive, url_filter, warc_store
 from .shared import lower_ascii
 
 #: Documents with at least this quality score are accepted.
@@ -78,3 +78,9 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of three-word shingles and its group at a similarity of 0.9."""
     return jaccard_join.similar_groups(load_table(spark, root, "documents", ["doc_id", "text"]), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: what repeated stretches of 50 bytes take from it, and a digest of what is left."""
+    found = suffix_dedup.remove_repeats(load_table(spark, root, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
