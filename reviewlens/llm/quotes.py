@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
 from .shared import stored
 
 _LEVEL = re.compile(r"((?:>[ \t]?)*)(.*)", re.DOTALL)
@@ -59,6 +58,21 @@ def _parsed(texts: pa.Array) -> pa.Array:
 PARSED = "struct<said: string, body: binary, own: binary, quotes: array<struct<body: binary, own: binary>>>"
 
 
+def first_messages(links: DataFrame) -> DataFrame:
+    """(message_id, top): where the chain of replies from each message ends.
+
+    Every round doubles how far a message sees, so long chains take few rounds.
+    """
+    tops = links.withColumnRenamed("reply_to", "top")
+    while True:
+        further = tops.select(F.col("message_id").alias("top"), F.col("top").alias("next"))
+        tops = stored(tops.join(further, "top", "left").select(
+            "message_id", F.coalesce("next", "top").alias("top"), F.col("next").isNotNull().alias("moved")), "tops")
+        if tops.where("moved").isEmpty():
+            return tops.drop("moved")
+        tops = tops.drop("moved")
+
+
 def link_quotes(messages: DataFrame, within: str) -> DataFrame:
     """(conversation_id, message_id, reply_to, text) for messages with ``message_id``, ``text`` and the column ``within``.
 
@@ -78,6 +92,6 @@ def link_quotes(messages: DataFrame, within: str) -> DataFrame:
     same = (quoted["hash"] == known["hash"]) & quoted["place"].eqNullSafe(known["place"])
     links = stored(quoted.join(known, same).where("original < message_id").groupBy("message_id")
                    .agg(F.min(F.struct("rank", "original"))["original"].alias("reply_to")), "replies")
-    threads = connected_components(links.toDF("a", "b")).withColumnRenamed("id", "message_id")
+    threads = first_messages(links)
     return (rows.join(links, "message_id", "left").join(threads, "message_id", "left")
-            .select(F.coalesce("component", "message_id").alias("conversation_id"), "message_id", "reply_to", F.col("said").alias("text")))
+            .select(F.coalesce("top", "message_id").alias("conversation_id"), "message_id", "reply_to", F.col("said").alias("text")))
