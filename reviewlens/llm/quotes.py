@@ -62,15 +62,19 @@ def first_messages(links: DataFrame) -> DataFrame:
     """(message_id, top): where the chain of replies from each message ends.
 
     Every round doubles how far a message sees, so long chains take few rounds.
+    Messages that have reached the end of their chain stay out of later rounds.
     """
-    tops = links.withColumnRenamed("reply_to", "top")
+    going = every = links.withColumnRenamed("reply_to", "top")
+    ended = going.where("false")
     while True:
-        further = tops.select(F.col("message_id").alias("top"), F.col("top").alias("next"))
-        tops = stored(tops.join(further, "top", "left").select(
+        further = every.select(F.col("message_id").alias("top"), F.col("top").alias("next"))
+        seen = stored(going.join(further, "top", "left").select(
             "message_id", F.coalesce("next", "top").alias("top"), F.col("next").isNotNull().alias("moved")), "tops")
-        if tops.where("moved").isEmpty():
-            return tops.drop("moved")
-        tops = tops.drop("moved")
+        ended = ended.union(seen.where("not moved").drop("moved"))
+        going = seen.where("moved").drop("moved")
+        if going.isEmpty():
+            return ended
+        every = ended.union(going)
 
 
 def link_quotes(messages: DataFrame, within: str) -> DataFrame:

@@ -1,4 +1,4 @@
-from reviewlens.llm.quotes import link_quotes, quote_level
+from reviewlens.llm.quotes import first_messages, link_quotes, quote_level
 
 # Made-up chat messages that quote each other.
 ROWS = [
@@ -25,3 +25,10 @@ def test_levels():
 
 def test_empty_table(spark):
     assert link_quotes(spark.createDataFrame([], "message_id long, channel string, text string"), "channel").collect() == []
+
+
+def test_chains_of_any_length_end_at_their_first_message(spark):
+    links = [(i, i - 1) for i in range(1, 70)] + [(i, 100) for i in range(101, 120)]
+    found = first_messages(spark.createDataFrame(links, "message_id long, reply_to long")).collect()
+    assert {r.message_id: r.top for r in found} == {**{i: 0 for i in range(1, 70)}, **{i: 100 for i in range(101, 120)}}
+    assert len(found) == len(links)
