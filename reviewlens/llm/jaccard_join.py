@@ -7,6 +7,10 @@ shingles that needs an overlap of ``o`` shares at least ``k`` of the first
 estimated number of candidates costs least; a pair is compared in full only if it
 shares as many prefix shingles as the smaller ``k`` of the two.
 
+A sketch of each set, the parity of its shingles in 512 cells, differs in at most as many
+bits as two sets have different shingles. It rules out most pairs just below the
+threshold before whole sets are moved, and never a similar one.
+
 Documents with equal shingle sets count as one. Every rare shingle first links
 its documents to one of them, and only pairs that are still in different groups
 are searched afterwards, so a large group of near copies never gives all its pairs.
@@ -31,6 +35,8 @@ CELLS = 1 << 20
 MOST_MATCHES = 4
 #: Ids of texts to compare in full are looked up in this many buckets.
 BUCKETS = 1 << 20
+#: Words of 64 bits in the parity sketch of a set.
+SKETCH_WORDS = 8
 #: What comparing two whole sets costs, in units of one candidate row.
 COMPARISON_COST = 8.0
 
@@ -58,6 +64,12 @@ def shingle_sets(texts: pa.Array, words: int):
                 yield np.zeros(0, np.uint64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 cells, whether an odd number of the shingles falls into it, as eight integers."""
+    cells = (shingles >> np.uint64(55)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=64 * SKETCH_WORDS) & 1 == 1).view(np.int64)
+
+
 def _least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
@@ -88,12 +100,21 @@ def _prefixes(texts: pa.Array, words: int, percent: int, cells: np.ndarray) -> p
     return pa.array(found, pa.struct([("matches", pa.int32()), ("tokens", pa.list_(pa.int64()))]))
 
 
+def _most_differences(percent: int) -> str:
+    """SQL for the number of shingles that only one of two similar sets ``l`` and ``r`` can have."""
+    return f"(l.n + r.n - 2 * ceil({percent} * (l.n + r.n) / {100 + percent}D - 1e-9))"
+
+
+def _sketches_allow(percent: int) -> str:
+    """SQL that is true for all similar sets ``l`` and ``r``, and for few others of up to some hundred shingles."""
+    differing = " + ".join(f"bit_count(l.sketch[{i}] ^ r.sketch[{i}])" for i in range(SKETCH_WORDS))
+    return f"{differing} <= {_most_differences(percent)}"
+
+
 def _same_token_pairs(left: DataFrame, right: DataFrame, percent: int, extra: str) -> DataFrame:
     """Rows (a, b, needed) for shared prefix shingles that a similar pair can have at these places."""
-    total = "(l.n + r.n)"
-    slack = f"({total} - 2 * ceil({percent} * {total} / {100 + percent}D - 1e-9))"
     possible = (f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n) "
-                f"AND l.pos + r.pos - 2 * (least(l.matches, r.matches) - 1) <= {slack}")
+                f"AND l.pos + r.pos - 2 * (least(l.matches, r.matches) - 1) <= {_most_differences(percent)}")
     return (left.alias("l").join(right.alias("r"), F.expr(f"l.token = r.token AND l.id <> r.id AND {possible} AND {extra}"))
             .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"),
                     F.least("l.matches", "r.matches").alias("needed")))
@@ -148,16 +169,18 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     cells = docs.sparkSession.sparkContext.broadcast(summed_counts(docs.select("text"), CELLS, cell_counts).astype(np.int32))
 
-    @F.arrow_udf("struct<n: bigint, same: binary, matches: int, tokens: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, same: binary, sketch: array<bigint>, matches: int, tokens: array<bigint>>")
     def signature(text: pa.Array) -> pa.Array:
-        sizes, digests = zip(*((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(text, words)))
+        sizes, digests, sketches = zip(*((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), parity_sketch(s))
+                                         for s in shingle_sets(text, words)))
         prefix = _prefixes(text, words, percent, cells.value)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *prefix.flatten()],
-                                          ["n", "same", "matches", "tokens"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64())),
+                                           *prefix.flatten()], ["n", "same", "sketch", "matches", "tokens"])
 
     signed = stored(docs.select("id", signature("text").alias("s")).select("id", "s.*"), "signatures")
     first = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
     owners = stored(signed.join(first.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"]), "owners")
+    sketches = owners.select("id", "n", "sketch")
     tokens = owners.select("id", F.col("n").cast("int").alias("n"), "matches", F.posexplode("tokens").alias("pos", "token"))
     # Most shingles occur in one document; only the others go on.
     repeated = tokens.groupBy("token").agg(F.count("*").alias("rows")).where("rows > 1").select("token")
@@ -165,7 +188,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     # Every shingle links its documents to the one in which it comes earliest.
     hubs = tokens.groupBy("token").agg(F.min(F.struct("pos", "id", "n", "matches")).alias("hub")).select("token", "hub.*")
-    near = _same_token_pairs(tokens, hubs, percent, "true").select("a", "b").distinct()
+    near = (_same_token_pairs(tokens, hubs, percent, "true").select("a", "b").distinct()
+            .join(sketches.alias("l"), F.expr("a = l.id")).join(sketches.alias("r"), F.expr(f"b = r.id AND {_sketches_allow(percent)}"))
+            .select("a", "b"))
     links = stored(_verified(near, docs, words, percent), "near-links")
     groups = connected_components(links)
 
@@ -174,9 +199,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     largest = (rows.groupBy("token", "component").agg(F.count("*").alias("rows")).groupBy("token")
                .agg(F.max(F.struct("rows", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
-    rows = stored(rows.join(largest, "token"), "open-prefixes")
+    rows = stored(rows.join(largest, "token").join(sketches.select("id", "sketch"), "id"), "open-prefixes")
     between = _same_token_pairs(rows.where("component <> largest"), rows, percent,
-                                "l.component <> r.component AND (r.component = r.largest OR l.id < r.id)")
+                                "l.component <> r.component AND (r.component = r.largest OR l.id < r.id) AND " + _sketches_allow(percent))
     pairs = between.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
     more = _verified(pairs.select("a", "b").join(links, ["a", "b"], "left_anti"), docs, words, percent)
     groups = connected_components(links.union(more))

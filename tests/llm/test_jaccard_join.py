@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.jaccard_join import similar_groups
+from reviewlens.llm.jaccard_join import parity_sketch, similar_groups
 
 
 def shingles(text, words):
@@ -60,6 +61,15 @@ def test_groups_match_brute_force(spark, seed, words, percent):
     assert sorted(map(tuple, found)) == brute_force(rows, words, percent)
 
 
+def test_sketches_differ_by_no_more_than_their_sets():
+    choose = np.random.default_rng(4)
+    for size, changed in [(1, 1), (60, 3), (400, 40), (5000, 700)]:
+        left = choose.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        right = np.concatenate([left[changed:], choose.integers(0, 1 << 63, changed, dtype=np.uint64)])
+        differing = int(np.bitwise_count((parity_sketch(left) ^ parity_sketch(right)).view(np.uint64)).sum())
+        assert 0 < differing <= 2 * changed
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
