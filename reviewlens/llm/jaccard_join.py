@@ -7,8 +7,8 @@ shingles that needs an overlap of ``o`` shares at least ``k`` of the first
 estimated number of candidates costs least; a pair is compared in full only if it
 shares as many prefix shingles as the smaller ``k`` of the two.
 
-A sketch of each set, the parity of its shingles in 512 cells, differs in at most as many
-bits as two sets have different shingles. It rules out most pairs just below the
+A sketch of each set, the parity of its shingles in 512 cells or more, differs in at most
+as many bits as two sets have different shingles. It rules out most pairs just below the
 threshold before whole sets are moved, and never a similar one.
 
 Documents with equal shingle sets count as one. Every rare shingle first links
@@ -35,7 +35,7 @@ CELLS = 1 << 20
 MOST_MATCHES = 4
 #: Ids of texts to compare in full are looked up in this many buckets.
 BUCKETS = 1 << 20
-#: Words of 64 bits in the parity sketch of a set.
+#: Words of 64 bits in the shortest parity sketch of a set.
 SKETCH_WORDS = 8
 #: What comparing two whole sets costs, in units of one candidate row.
 COMPARISON_COST = 8.0
@@ -65,9 +65,15 @@ def shingle_sets(texts: pa.Array, words: int):
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 512 cells, whether an odd number of the shingles falls into it, as eight integers."""
-    cells = (shingles >> np.uint64(55)).astype(np.int64)
-    return np.packbits(np.bincount(cells, minlength=64 * SKETCH_WORDS) & 1 == 1).view(np.int64)
+    """For each of a power of two cells, one for every two shingles or more, whether an odd number of shingles falls into it."""
+    size = max(64 * SKETCH_WORDS, 1 << (len(shingles) // 2).bit_length())
+    cells = ((shingles >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=size) & 1 == 1).view(np.int64)
+
+
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same shingles have in fewer cells."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
 
 
 def _least_overlap(size: int, percent: int) -> int:
@@ -120,8 +126,17 @@ def _same_token_pairs(left: DataFrame, right: DataFrame, percent: int, extra: st
                     F.least("l.matches", "r.matches").alias("needed")))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
+    @F.arrow_udf("boolean")
+    def possible(most: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for limit, x, y in zip(most.to_pylist(), left, right):
+            x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+            least = min(len(x), len(y))
+            found.append(int(np.bitwise_count((folded(x, least) ^ folded(y, least)).view(np.uint64)).sum()) <= limit)
+        return pa.array(found, pa.bool_())
+
     @F.arrow_udf("binary")
     def whole_set(text: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for s in shingle_sets(text, words)], pa.binary())
@@ -135,7 +150,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(found, pa.bool_())
 
-    pairs = stored(pairs, "candidates")
+    sketched = pairs.join(sketches.alias("l"), F.expr("a = l.id")).join(sketches.alias("r"), F.expr("b = r.id"))
+    pairs = stored(sketched.where(possible(F.expr(f"int({_most_differences(percent)})"), "l.whole_sketch", "r.whole_sketch"))
+                   .select("a", "b"), "candidates")
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     # Texts stay where they are read: a table of id buckets, of bounded size, picks them before any join.
     bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS))
@@ -169,18 +186,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     cells = docs.sparkSession.sparkContext.broadcast(summed_counts(docs.select("text"), CELLS, cell_counts).astype(np.int32))
 
-    @F.arrow_udf("struct<n: bigint, same: binary, sketch: array<bigint>, matches: int, tokens: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, same: binary, sketch: array<bigint>, whole_sketch: binary, matches: int, tokens: array<bigint>>")
     def signature(text: pa.Array) -> pa.Array:
         sizes, digests, sketches = zip(*((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), parity_sketch(s))
                                          for s in shingle_sets(text, words)))
         prefix = _prefixes(text, words, percent, cells.value)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.list_(pa.int64())),
-                                           *prefix.flatten()], ["n", "same", "sketch", "matches", "tokens"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                                           pa.array([folded(x, SKETCH_WORDS) for x in sketches], pa.list_(pa.int64())),
+                                           pa.array([x.tobytes() for x in sketches], pa.binary()), *prefix.flatten()],
+                                          ["n", "same", "sketch", "whole_sketch", "matches", "tokens"])
 
     signed = stored(docs.select("id", signature("text").alias("s")).select("id", "s.*"), "signatures")
     first = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
     owners = stored(signed.join(first.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"]), "owners")
-    sketches = owners.select("id", "n", "sketch")
+    sketches = owners.select("id", "n", "whole_sketch")
     tokens = owners.select("id", F.col("n").cast("int").alias("n"), "matches", F.posexplode("tokens").alias("pos", "token"))
     # Most shingles occur in one document; only the others go on.
     repeated = tokens.groupBy("token").agg(F.count("*").alias("rows")).where("rows > 1").select("token")
@@ -188,10 +207,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     # Every shingle links its documents to the one in which it comes earliest.
     hubs = tokens.groupBy("token").agg(F.min(F.struct("pos", "id", "n", "matches")).alias("hub")).select("token", "hub.*")
-    near = (_same_token_pairs(tokens, hubs, percent, "true").select("a", "b").distinct()
-            .join(sketches.alias("l"), F.expr("a = l.id")).join(sketches.alias("r"), F.expr(f"b = r.id AND {_sketches_allow(percent)}"))
-            .select("a", "b"))
-    links = stored(_verified(near, docs, words, percent), "near-links")
+    near = _same_token_pairs(tokens, hubs, percent, "true").select("a", "b").distinct()
+    links = stored(_verified(near, sketches, docs, words, percent), "near-links")
     groups = connected_components(links)
 
     # What may still link two groups: the rows outside a shingle's largest group, against all others.
@@ -199,11 +216,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     largest = (rows.groupBy("token", "component").agg(F.count("*").alias("rows")).groupBy("token")
                .agg(F.max(F.struct("rows", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
-    rows = stored(rows.join(largest, "token").join(sketches.select("id", "sketch"), "id"), "open-prefixes")
+    rows = stored(rows.join(largest, "token").join(owners.select("id", "sketch"), "id"), "open-prefixes")
     between = _same_token_pairs(rows.where("component <> largest"), rows, percent,
                                 "l.component <> r.component AND (r.component = r.largest OR l.id < r.id) AND " + _sketches_allow(percent))
     pairs = between.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
-    more = _verified(pairs.select("a", "b").join(links, ["a", "b"], "left_anti"), docs, words, percent)
+    more = _verified(pairs.select("a", "b").join(links, ["a", "b"], "left_anti"), sketches, docs, words, percent)
     groups = connected_components(links.union(more))
 
     owner_groups = first.join(groups, F.col("first") == F.col("id"), "left").select("same", F.coalesce("component", "first").alias("component"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.jaccard_join import parity_sketch, similar_groups
+from reviewlens.llm.jaccard_join import folded, parity_sketch, similar_groups
 
 
 def shingles(text, words):
@@ -66,8 +66,15 @@ def test_sketches_differ_by_no_more_than_their_sets():
     for size, changed in [(1, 1), (60, 3), (400, 40), (5000, 700)]:
         left = choose.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
         right = np.concatenate([left[changed:], choose.integers(0, 1 << 63, changed, dtype=np.uint64)])
-        differing = int(np.bitwise_count((parity_sketch(left) ^ parity_sketch(right)).view(np.uint64)).sum())
-        assert 0 < differing <= 2 * changed
+        for words in (8, len(parity_sketch(left))):
+            differing = folded(parity_sketch(left), words) ^ folded(parity_sketch(right), words)
+            assert 0 < int(np.bitwise_count(differing.view(np.uint64)).sum()) <= 2 * changed
+
+
+def test_folding_gives_the_sketch_in_fewer_cells():
+    shingles = np.random.default_rng(5).integers(0, 1 << 63, 3000, dtype=np.uint64)
+    short = np.bitwise_xor.reduce([folded(parity_sketch(part), 8) for part in np.split(shingles, 10)])
+    assert (folded(parity_sketch(shingles), 8) == short).all()
 
 
 def test_empty_table(spark):
