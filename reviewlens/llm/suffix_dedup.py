@@ -3,8 +3,9 @@
 A passage repeats when some stretch of ``length`` bytes also starts in a document with a
 smaller id. Comparing all suffixes of a corpus directly would move every byte many
 times, so each stretch is filed under an anchor: the 16 bytes in it with the smallest
-hash, which are the same wherever the stretch occurs. Only suffixes at anchors that
-several documents share are sorted, each anchor apart from the others.
+hash, which are the same wherever the stretch occurs. Anchors first travel with a hash of the bytes around
+them. Where all surroundings agree, the earliest document has them all; only where they differ
+are the bytes fetched, once per surrounding, and sorted, each anchor apart from the others.
 
 Sorting is deep-shallow: a multikey sort on the first bytes, then blind tries for the
 groups that still have a long common prefix.
@@ -18,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .byte_words import blocks, span_hashes
+from .byte_words import blocks, mixed, span_hashes
 from .shared import stored
 
 GRAM = 16
 SHALLOW = 24
-#: Shared anchors are looked up in a bitmap of this many bits. When it fills up, more rows than necessary are sorted.
+#: Shared anchors are looked up in a bitmap of this many bits. When it fills up, more rows than necessary go on.
 BITS = 1 << 26
 _SLICE = 1 << 20
 _PLACE = np.uint64((1 << 28) - 1)
@@ -99,21 +100,42 @@ def earliest_owners(group: np.ndarray, stretches: np.ndarray, owners: np.ndarray
     return result
 
 
-def _shared_bitmap(anchors: DataFrame) -> np.ndarray:
-    """A bitmap of the anchors that several rows have."""
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bits of all ``key`` values are set."""
     def fill(table: pa.Table) -> pa.Table:
         bits = np.zeros(_SLICE, np.uint8)
         bits[table["bit"].to_numpy() % _SLICE] = 1
         return pa.table({"slice": table["slice"][:1].combine_chunks(), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1")
-    bits = shared.select(F.pmod("anchor", F.lit(BITS)).alias("bit")).distinct().withColumn("slice", F.floor(F.col("bit") / _SLICE))
+    bits = keys.select(F.pmod("key", F.lit(BITS)).alias("bit")).distinct().withColumn("slice", F.floor(F.col("bit") / _SLICE))
     result = np.zeros(BITS // 8, np.uint8)
     for r in bits.groupBy("slice").applyInArrow(fill, "slice long, bits binary").collect():
         result[r.slice * _SLICE // 8:(r.slice + 1) * _SLICE // 8] = np.frombuffer(r.bits, np.uint8)
     return result
 
 
+def _is_set(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys.view(np.int64) % BITS
+    return (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _surroundings(data: np.ndarray, offsets: np.ndarray, length: int, bitmap: np.ndarray):
+    """The runs of :func:`anchored_runs` at anchors in ``bitmap``, with a hash of all their bytes and the anchor's place."""
+    text, first, last, place, anchor = anchored_runs(data, offsets, length)
+    keep = np.flatnonzero(_is_set(bitmap, anchor))
+    text, first, last, place, anchor = (x[keep] for x in (text, first, last, place, anchor))
+    return text, first, last, place, anchor, mixed(span_hashes(data, first, last + length) + (place - first).astype(np.uint64))
+
+
+def _per_text(text: np.ndarray, count: int, rows: pa.StructArray) -> pa.Array:
+    """Lists of the rows of each text, for rows in order of their texts."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(count + 1)), pa.int32()), rows)
+
+
+def _joined(lists: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(kind))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
 
@@ -135,28 +157,44 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             found += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         return pa.array(found, pa.list_(pa.int64()))
 
-    known = docs.where("doc_id is not null")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_shared_bitmap(known.select(F.explode(anchor_set("text")).alias("anchor"))))
+    known, spark = docs.where("doc_id is not null"), docs.sparkSession
+    anchors = known.select(F.explode(anchor_set("text")).alias("key")).groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    shared = spark.sparkContext.broadcast(_bitmap(anchors))
+    run = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("start", pa.int32()), ("stretches", pa.int32())])
 
-    @F.arrow_udf("array<struct<anchor: bigint, place: int, start: int, part: binary>>")
-    def shared_parts(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("anchor", pa.int64()), ("place", pa.int32()), ("start", pa.int32()), ("part", pa.binary())])
+    @F.arrow_udf("array<struct<anchor: bigint, same: bigint, start: int, stretches: int>>")
+    def shared_runs(texts: pa.Array) -> pa.Array:
         found = []
         for _, data, offsets in blocks(texts):
-            text, first, last, place, hashes = anchored_runs(data, offsets, length)
-            bit = (hashes.view(np.int64) % BITS).astype(np.int64)
-            keep = np.flatnonzero(bitmap.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
-            raw, rows = data.tobytes(), [[] for _ in offsets[1:]]
-            for t, a, b, p, h in zip(text[keep].tolist(), first[keep].tolist(), last[keep].tolist(), place[keep].tolist(),
-                                     hashes[keep].view(np.int64).tolist()):
-                rows[t].append({"anchor": h, "place": p - a, "start": a - int(offsets[t]), "part": raw[a:b + length]})
-            found += rows
-        return pa.array(found, pa.list_(kind))
-
-    parts = stored(known.select("doc_id", F.explode(shared_parts("text")).alias("p")).select("doc_id", "p.*")
-                   .withColumn("same", F.xxhash64("part", "place")), "shared-parts")
-    # Equal parts count once from here on, so a passage in very many documents is one row.
-    distinct = parts.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.min("place").alias("place"), F.min("part").alias("part"))
+            text, first, last, _, anchor, same = _surroundings(data, offsets, length, shared.value)
+            columns = anchor.view(np.int64), same.view(np.int64), (first - offsets[text]).astype(np.int32), (last - first + 1).astype(np.int32)
+            found.append(_per_text(text, len(offsets) - 1, pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(run))))
+        return _joined(found, run)
+
+    runs = stored(known.select("doc_id", F.explode(shared_runs("text")).alias("r")).select("doc_id", "r.*"), "shared-runs")
+    # Equal surroundings count once from here on, so a passage in very many documents is one row.
+    distinct = stored(runs.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "surroundings")
+    differing = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor")
+    differing = distinct.join(differing, "anchor", "left_semi")
+    wanted = spark.sparkContext.broadcast(_bitmap(differing.select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key"))))
+    part = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("place", pa.int32()), ("part", pa.binary())])
+
+    @F.arrow_udf("array<struct<anchor: bigint, same: bigint, place: int, part: binary>>")
+    def wanted_parts(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        """The bytes of surroundings in the earliest document that has them, and of a few others by chance."""
+        ids, found = ids.to_numpy(), []
+        for row, data, offsets in blocks(texts):
+            text, first, last, place, anchor, same = _surroundings(data, offsets, length, shared.value)
+            keep = np.flatnonzero(_is_set(wanted.value, same.view(np.int64) ^ ids[row + text]))
+            raw = data.tobytes()
+            parts = [raw[a:b + length] for a, b in zip(first[keep].tolist(), last[keep].tolist())]
+            columns = anchor[keep].view(np.int64), same[keep].view(np.int64), (place - first)[keep].astype(np.int32)
+            found.append(_per_text(text[keep], len(offsets) - 1, pa.StructArray.from_arrays(
+                [*(pa.array(c) for c in columns), pa.array(parts, pa.binary())], fields=list(part))))
+        return _joined(found, part)
+
+    parts = (known.select("doc_id", F.explode(wanted_parts("text", F.xxhash64("doc_id"))).alias("p")).select("doc_id", "p.*")
+             .groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.min("place").alias("place"), F.min("part").alias("part")))
 
     def sort_parts(batches):
         """Sorts whole anchors, some thousand parts at a time; they arrive in order of their anchors."""
@@ -186,24 +224,32 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchors[i:i + 10_000]), table["same"][i:i + 10_000].combine_chunks(),
                                               pa.array(found[i:i + 10_000], pa.list_(pa.int64()))], ["anchor", "same", "owners"])
 
-    owners = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_parts, "anchor long, same long, owners array<long>")
-    repeated = (parts.select("doc_id", "anchor", "same", "start").join(owners, ["anchor", "same"])
-                .select("doc_id", F.explode(F.transform("owners", lambda o, i: F.when(o < F.col("doc_id"), F.col("start") + i))).alias("start"))
-                .where("start is not null").groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    sorted_parts = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_parts, "anchor long, same long, owners array<long>")
+    # Parts that came by chance belong to anchors with one surrounding, whose owner is known already.
+    owners = (distinct.join(differing.select("anchor", "same", F.lit(True).alias("differs")), ["anchor", "same"], "left")
+              .where("differs or last > owner").join(sorted_parts, ["anchor", "same"], "left")
+              .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")))
+    later = F.coalesce(F.transform("owners", lambda o: o < F.col("doc_id")), F.array_repeat(F.col("owner") < F.col("doc_id"), F.col("stretches")))
+    repeated = (runs.join(owners, ["anchor", "same"]).select("doc_id", "start", later.alias("later")).where(F.array_contains("later", True))
+                .groupBy("doc_id").agg(F.collect_set(F.struct("start", "later")).alias("runs")))
 
     @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts, starts):
+        for text, found in zip(texts, runs):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
             depth = np.zeros(len(data) + 1, np.int64)
             if found.is_valid:
-                at = found.values.to_numpy()
-                np.add.at(depth, at[at + length <= len(data)], 1)
-                np.add.at(depth, at[at + length <= len(data)] + length, -1)
+                starts, later = found.values.flatten()
+                sizes = later.value_lengths().to_numpy()
+                at = np.repeat(starts.to_numpy() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                at = at[later.flatten().to_numpy(zero_copy_only=False)]
+                at = at[at + length <= len(data)]
+                np.add.at(depth, at, 1)
+                np.add.at(depth, at + length, -1)
             gone = np.cumsum(depth)[:-1] > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append({"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": spans, "kept": data[~gone].tobytes()})
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    return docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "starts").alias("c")).select("doc_id", "c.*")
+    return docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "runs").alias("c")).select("doc_id", "c.*")
