@@ -27,6 +27,8 @@ SHALLOW = 24
 #: Shared anchors are looked up in a bitmap of this many bits. When it fills up, more rows than necessary go on.
 BITS = 1 << 26
 _SLICE = 1 << 20
+#: Part of an anchor's hash that is enough to find the shared ones.
+_SHORT = np.uint64((1 << 40) - 1)
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -154,7 +156,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for _, data, offsets in blocks(texts):
             text, _, _, _, hashes = anchored_runs(data, offsets, length)
             bounds = np.searchsorted(text, np.arange(len(offsets)))
-            found += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            found += [np.unique(hashes[a:b] & _SHORT).view(np.int64) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         return pa.array(found, pa.list_(pa.int64()))
 
     known, spark = docs.where("doc_id is not null"), docs.sparkSession
@@ -174,9 +176,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     runs = stored(known.select("doc_id", F.explode(shared_runs("text")).alias("r")).select("doc_id", "r.*"), "shared-runs")
     # Equal surroundings count once from here on, so a passage in very many documents is one row.
     distinct = stored(runs.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "surroundings")
-    differing = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor")
-    differing = distinct.join(differing, "anchor", "left_semi")
-    wanted = spark.sparkContext.broadcast(_bitmap(differing.select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key"))))
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor", F.lit(True).alias("differs"))
+    distinct = stored(distinct.join(several, "anchor", "left").where("differs or last > owner").drop("last"), "repeated-surroundings")
+    wanted = spark.sparkContext.broadcast(_bitmap(distinct.where("differs").select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key"))))
     part = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("place", pa.int32()), ("part", pa.binary())])
 
     @F.arrow_udf("array<struct<anchor: bigint, same: bigint, place: int, part: binary>>")
@@ -193,8 +195,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 [*(pa.array(c) for c in columns), pa.array(parts, pa.binary())], fields=list(part))))
         return _joined(found, part)
 
-    parts = (known.select("doc_id", F.explode(wanted_parts("text", F.xxhash64("doc_id"))).alias("p")).select("doc_id", "p.*")
-             .groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.min("place").alias("place"), F.min("part").alias("part")))
+    parts = known.select(F.col("doc_id").alias("owner"), F.explode(wanted_parts("text", F.xxhash64("doc_id"))).alias("p")).select("owner", "p.*")
 
     def sort_parts(batches):
         """Sorts whole anchors, some thousand parts at a time; they arrive in order of their anchors."""
@@ -224,10 +225,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchors[i:i + 10_000]), table["same"][i:i + 10_000].combine_chunks(),
                                               pa.array(found[i:i + 10_000], pa.list_(pa.int64()))], ["anchor", "same", "owners"])
 
-    sorted_parts = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_parts, "anchor long, same long, owners array<long>")
+    sorted_parts = (parts.repartition("anchor").sortWithinPartitions("anchor")
+                    .mapInArrow(sort_parts, "anchor long, same long, owners array<long>").dropDuplicates(["anchor", "same"]))
     # Parts that came by chance belong to anchors with one surrounding, whose owner is known already.
-    owners = (distinct.join(differing.select("anchor", "same", F.lit(True).alias("differs")), ["anchor", "same"], "left")
-              .where("differs or last > owner").join(sorted_parts, ["anchor", "same"], "left")
+    owners = (distinct.join(sorted_parts, ["anchor", "same"], "left")
               .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")))
     later = F.coalesce(F.transform("owners", lambda o: o < F.col("doc_id")), F.array_repeat(F.col("owner") < F.col("doc_id"), F.col("stretches")))
     repeated = (runs.join(owners, ["anchor", "same"]).select("doc_id", "start", later.alias("later")).where(F.array_contains("later", True))
