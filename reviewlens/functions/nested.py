@@ -12,7 +12,9 @@ JVM in three steps:
    undecodable and becomes NULL.
 2. **Normalise** to JSON-compatible text: drop ``u`` prefixes and trailing
    commas (matching whole string literals, so text inside strings is never
-   touched) and rewrite ``\\xNN`` escapes as ``\\u00NN``.
+   touched) and rewrite ``\\xNN`` escapes as ``\\u00NN``. Texts with escapes that JSON
+   lacks (``\\U0001f600``, octal, ``\\v``, ``\\d``) are rewritten escape by escape.
+   Only ``\\N{name}`` stays undecodable.
 3. **Parse** with ``from_json``, which accepts single-quoted strings.
 
 All patterns use possessive quantifiers and unrolled string loops so the
@@ -29,8 +31,8 @@ from .numeric import let
 
 # A Python string literal in single or double quotes (no newline inside),
 # with backslash escapes, optionally prefixed by u.
-_SQ = r"'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'"
-_DQ = r'"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"'
+_SQ = r"'[^'\\\n]*+(?:\\[\s\S][^'\\\n]*+)*+'"
+_DQ = r'"[^"\\\n]*+(?:\\[\s\S][^"\\\n]*+)*+"'
 _STR = rf"[uU]?(?:{_SQ}|{_DQ})"
 _WS = r"\s*+"
 _INT = r"[+-]?\s*+(?:0++|[1-9][0-9]*+)"
@@ -53,6 +55,10 @@ RELATED_PATTERN = rf"^{_WS}{_seq(rf'{_STR}{_WS}:{_WS}{_STR_LIST}', r'\{', r'\}')
 _PREFIX_AND_TRAILING_COMMA = rf"[uU]?({_SQ}|{_DQ})|,(\s*+[\]}}])|(-)\s++(?=[0-9])|\+\s*+(?=[0-9])"
 # \xNN not preceded by an odd run of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+# Escapes that JSON lacks or reads differently; some matches are harmless backslash pairs.
+_OTHER_ESCAPE = r"""\\[^\\'"nrtbfux]"""
+# Escapes, or runs of text without one.
+_PIECE = r"(\\U[0-9a-fA-F]{8}|\\x[0-9a-fA-F]{2}|\\[0-7]{1,3}|\\[\s\S]|[^\\]++)"
 
 # Helpful votes: exactly "[h, t]" with non-negative integers.
 VOTES_PATTERN = r"^\[([0-9]+), ([0-9]+)\]\z"
@@ -62,16 +68,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _json_piece(piece: Column) -> Column:
+    """One escape, or a run of text without escapes, as JSON has it."""
+    unicode = lambda digits: F.concat(F.lit("\\u"), F.lpad(digits, 4, "0"))
+    return (F.when(~piece.startswith("\\") | piece.rlike(r"""^\\[\\'"nrtbfuN]"""), piece)
+            .when(piece.rlike(r"^\\U0000"), unicode(F.substring(piece, 7, 4)))
+            .when(piece.rlike(r"^\\U00(?:0|10)"), F.decode(F.unhex(F.substring(piece, 3, 8)), "UTF-32"))
+            .when(piece.rlike(r"^\\x.."), unicode(F.substring(piece, 3, 2)))
+            .when(piece.rlike(r"^\\[0-7]"), unicode(F.conv(F.substring(piece, 2, 3), 8, 16)))
+            .when(piece == "\\a", F.lit("\\u0007")).when(piece == "\\v", F.lit("\\u000b")).when(piece == "\\\n", F.lit(""))
+            .when(piece.rlike(r"^\\[xU]"), piece)  # Incomplete, so the text is no literal and JSON refuses it too.
+            .otherwise(F.concat(F.lit("\\"), piece)))
+
+
 def literal_to_json(c: Column | str) -> Column:
     """Python literal text rewritten as JSON text that ``from_json`` accepts."""
     c = _col(c)
     stripped = F.regexp_replace(c, _PREFIX_AND_TRAILING_COMMA, "$1$2$3")
-    return F.regexp_replace(stripped, _HEX_ESCAPE, r"$1\\u00$2")
+    pieces = F.regexp_extract_all(stripped, F.lit(_PIECE))
+    return (F.when(c.rlike(_OTHER_ESCAPE), F.array_join(F.transform(pieces, _json_piece), ""))
+            .otherwise(F.regexp_replace(stripped, _HEX_ESCAPE, r"$1\\u00$2")))
 
 
 def _decode(c: Column | str, pattern: str, data_type) -> Column:
     c = _col(c)
-    parsed = F.from_json(literal_to_json(c), data_type)
+    parsed = F.from_json(literal_to_json(c), data_type, {"allowUnquotedControlChars": "true"})
     return F.when(c.rlike(pattern), parsed)
 
 

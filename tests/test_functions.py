@@ -122,3 +122,11 @@ def test_out_of_range_times_give_null_not_failure(spark):
     df = spark.createDataFrame([(1e30,), (-1e30,), (1388534400.0,)], "t double")
     rows = df.select(time.calendar_year("t").alias("c")).collect()
     assert [r.c for r in rows] == [None, None, 2014]
+
+
+def test_all_string_escapes_decode_like_python(spark):
+    inner = [r"\U0001f600", r"\U00000027", r"\U0010ffff", r"\U00110000", r"\U123", r"\a\b\f\v", r"\0", r"\101\7z", r"\d", r"\/", r"a\\d", r"\\\d",
+             r"\x41", r"\x4", r"\u00e9", r"\u12", r"\'", r'\"', "a\tb", "a\\\nb", "a\nb", r"\ ", r"\8", r"\d\x41\n\\", r"\777"]
+    texts = [f"[[u'{x}', 'plain']]" for x in inner]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select("s", nested.decode_categories("s").alias("d")).collect()
+    assert {r.s: r.d for r in rows} == {t: literals.categories(t) for t in texts}

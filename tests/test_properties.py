@@ -16,8 +16,8 @@ from . import literals
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
 
-# Text from the Basic Multilingual Plane, quotes, backslashes and control characters included.
-TEXT = st.text(alphabet=st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs",)), max_size=12)
+# Text from all of Unicode, quotes, backslashes and control characters included.
+TEXT = st.text(alphabet=st.characters(exclude_categories=("Cs",)), max_size=12)
 
 
 def _literal(value, u_prefix: bool) -> str:
