@@ -361,7 +361,7 @@ def title_word_vectors(spark: SparkSession, root: str) -> DataFrame:
 def title_synonyms(spark: SparkSession, root: str, words: list[str] | None = None) -> DataFrame:
     """Ten synonyms of each query word; by default the three most frequent title words."""
     emb = _embedding(spark, root)
-    return emb.synonyms(words or emb.frequent_words())
+    return emb.synonyms(words or emb.frequent)
 
 
 def title_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +377,7 @@ def title_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def title_embedding_report(spark: SparkSession, root: str, words: list[str] | None = None) -> DataFrame:
     """Corpus and vocabulary size; the report with synonyms is saved as JSON under task_5."""
     emb = _embedding(spark, root)
-    report = embeddings.title_embedding_report(emb, words or emb.frequent_words())
+    report = embeddings.title_embedding_report(emb, words or emb.frequent)
     written = write_report(report, output_path(spark, root, "reports", "task_5"))
     return written.select("count_total", "size_vocabulary")
 

@@ -49,25 +49,16 @@ def title_vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
 class TitleEmbedding:
     """A fitted word-vector model with the token table it was trained on.
 
-    ``vocabulary`` holds (word, occurrences) of the words that reached the
-    minimum count; it is the model's own vocabulary, which Word2Vec keeps on
-    the driver too. ``rows`` is the number of token rows trained on.
+    ``vocabulary_size`` is the number of words that reached the minimum count,
+    ``frequent`` the three most frequent non-empty ones, and ``rows`` the number of token rows trained on.
     """
 
     tokens: DataFrame
     model: Word2VecModel | None
-    vocabulary: list[tuple[str, int]]
+    vocabulary_size: int
+    frequent: list[str]
     rows: int
 
-    @property
-    def vocabulary_size(self) -> int:
-        return len(self.vocabulary)
-
-    def frequent_words(self, n: int = 3) -> list[str]:
-        """The ``n`` most frequent non-empty vocabulary words, ties alphabetical."""
-        ranked = sorted((w for w in self.vocabulary if w[0] != ""), key=lambda w: (-w[1], w[0]))
-        return [w for w, _ in ranked[:n]]
-
     def word_vectors(self) -> DataFrame:
         """(word, vector as ARRAY<DOUBLE>) for every vocabulary word."""
         spark = self.tokens.sparkSession
@@ -126,13 +117,13 @@ def fit_title_embedding(tokens: DataFrame, vector_size: int = VECTOR_SIZE, min_c
     # the duration of the fit only.
     staged = tokens.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vocabulary = [(r.word, r.occurrences) for r in title_vocabulary(staged, min_count).collect()]
+        size = title_vocabulary(staged, min_count).count()
         rows = staged.count()
-        if not vocabulary:
-            return TitleEmbedding(tokens, None, [], rows)
+        if not size:
+            return TitleEmbedding(tokens, None, 0, [], rows)
         w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, numPartitions=num_partitions,
                        inputCol="titleArray", outputCol="titleVector")
-        return TitleEmbedding(tokens, w2v.fit(staged), vocabulary, rows)
+        return TitleEmbedding(tokens, w2v.fit(staged), size, frequent_words(staged, 3, min_count), rows)
     finally:
         staged.unpersist()
 

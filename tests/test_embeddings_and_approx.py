@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens import jobs
 from reviewlens.plans import embeddings, encoding, profiles
+from reviewlens.sources import sinks
 from reviewlens.sources.tables import raw_products, raw_reviews, read_reviews_csv
 
 from .compare import same_rows, spark_rows
@@ -176,8 +177,17 @@ def test_tuned_model_reports_the_depth_selection(spark, sf001):
     assert tuned.test_rmse > 0
 
 
+def test_a_rerun_leaves_earlier_results_readable(spark, sf0001, tmp_path):
+    for write in (sinks.write_report, sinks.write_table):
+        first = write(spark.range(3), str(tmp_path / write.__name__))
+        second = write(spark.range(5), str(tmp_path / write.__name__))
+        assert (first.count(), second.count()) == (3, 5)
+    first = jobs.rating_features_report(spark, sf0001)
+    assert jobs.rating_features_report(spark, sf0001).collect() == first.collect()
+
+
 def test_stored_vocabulary_matches_a_fresh_count(embedding):
     fresh = {r.word: r.occurrences for r in embeddings.title_vocabulary(embedding.tokens, 20).collect()}
-    assert dict(embedding.vocabulary) == fresh
-    assert embedding.frequent_words(3) == embeddings.frequent_words(embedding.tokens, 3, min_count=20)
+    assert embedding.vocabulary_size == len(fresh)
+    assert embedding.frequent == embeddings.frequent_words(embedding.tokens, 3, min_count=20)
     assert embedding.rows == embedding.tokens.count()
