@@ -10,35 +10,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audit, catalog, embeddings, encoding, features, ingest, integrity, models, profiles
+from .plans import audit, catalog, embeddings, encoding, features, ingest, integrity, links, models, profiles
 from .session import output_path
 from .sources.sinks import write_report, write_table
-from .sources.tables import raw_products, raw_reviews, rating_examples, table_glob
+from .sources.tables import (load_table, raw_products, raw_reviews, rating_examples, read_products_csv,
+                             read_reviews_csv, table_glob)
 from .streaming import reviews as review_streams
 
 # --- ingest -----------------------------------------------------------------
 
 
-def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Typed review table, written as parquet; undecodable helpful values are counted in the same pass."""
-    rows, observation = ingest.observed_ingest(raw_reviews(spark, root), ingest.clean_reviews,
-                                               ingest.REVIEW_NESTED, "review_decoding")
-    written = write_table(rows, output_path(spark, root, "tables", "reviews"))
+def _save_reviews(spark: SparkSession, raw: DataFrame, source: str) -> DataFrame:
+    rows, observation = ingest.observed_ingest(raw, ingest.clean_reviews, ingest.REVIEW_NESTED, "review_decoding")
+    written = write_table(rows, output_path(spark, source, "tables", "reviews"))
     write_report(ingest.decoding_metrics_table(spark, "user_reviews", ingest.REVIEW_NESTED, observation.get),
-                 output_path(spark, root, "reports", "ingest_reviews"))
+                 output_path(spark, source, "reports", "ingest_reviews"))
     return written
 
 
-def ingest_products(spark: SparkSession, root: str) -> DataFrame:
-    """Typed catalogue table, written as parquet; undecodable nested values are counted in the same pass."""
-    rows, observation = ingest.observed_ingest(raw_products(spark, root), ingest.clean_products,
-                                               ingest.PRODUCT_NESTED, "product_decoding")
-    written = write_table(rows, output_path(spark, root, "tables", "products"))
+def _save_products(spark: SparkSession, raw: DataFrame, source: str) -> DataFrame:
+    rows, observation = ingest.observed_ingest(raw, ingest.clean_products, ingest.PRODUCT_NESTED, "product_decoding")
+    written = write_table(rows, output_path(spark, source, "tables", "products"))
     write_report(ingest.decoding_metrics_table(spark, "products", ingest.PRODUCT_NESTED, observation.get),
-                 output_path(spark, root, "reports", "ingest_products"))
+                 output_path(spark, source, "reports", "ingest_products"))
     return written
 
 
+def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Typed review table, written as parquet; undecodable helpful values are counted in the same pass."""
+    return _save_reviews(spark, raw_reviews(spark, root), root)
+
+
+def ingest_products(spark: SparkSession, root: str) -> DataFrame:
+    """Typed catalogue table, written as parquet; undecodable nested values are counted in the same pass."""
+    return _save_products(spark, raw_products(spark, root), root)
+
+
+def load_review_export(spark: SparkSession, export: str) -> DataFrame:
+    """The typed review table from a CSV export, a file or a folder of files whose fields may hold line breaks."""
+    return _save_reviews(spark, read_reviews_csv(spark, export, multi_line=True), export)
+
+
+def load_product_export(spark: SparkSession, export: str) -> DataFrame:
+    """The typed catalogue table from a CSV export, a file or a folder of files whose fields may hold line breaks."""
+    return _save_products(spark, read_products_csv(spark, export, multi_line=True), export)
+
+
 def nested_decode_errors(spark: SparkSession, root: str) -> DataFrame:
     """Per nested text column: values present and values that do not decode, to size ingest losses."""
     return ingest.nested_decode_errors(raw_reviews(spark, root), raw_products(spark, root))
@@ -47,6 +64,26 @@ def nested_decode_errors(spark: SparkSession, root: str) -> DataFrame:
 # --- reviewer and product profiles ------------------------------------------
 
 
+def reviewer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each year's new reviewers still write in each later year."""
+    return profiles.reviewer_retention(raw_reviews(spark, root))
+
+
+def late_review_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per review day, the share of reviews delivered after newer days had been seen."""
+    return profiles.late_review_share(load_table(spark, root, "review_arrivals"))
+
+
+def review_word_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Which words of the review texts go with high and which with low ratings."""
+    return profiles.review_word_ratings(raw_reviews(spark, root))
+
+
+def product_link_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How prominently the related-product links of the whole catalogue lead to each product."""
+    return links.product_link_rank(raw_products(spark, root))
+
+
 def reviewer_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewer: reviews, mean rating, first review year and summed helpful and total votes."""
     return profiles.reviewer_profile(raw_reviews(spark, root))

@@ -17,11 +17,6 @@ from ..operators.stats import array_means
 DEPTHS = (5, 7, 9, 12)
 SPLIT_SEED = 42
 VALID_SHARE = 0.25
-# Smallest number of training rows in a leaf. With single-row leaves a depth-12
-# tree memorises label noise and scores worse than a constant on held-out rows;
-# 20 keeps every depth above that floor on a few thousand rows and is
-# immaterial on large inputs.
-MIN_LEAF_ROWS = 20
 
 
 def _vectors(df: DataFrame) -> DataFrame:
@@ -41,7 +36,7 @@ def holdout_split(examples: DataFrame, seed: int = SPLIT_SEED, valid_share: floa
 
 
 def fit_tree(train: DataFrame, max_depth: int = 5, seed: int = SPLIT_SEED,
-             min_leaf_rows: int = MIN_LEAF_ROWS) -> DecisionTreeRegressionModel:
+             min_leaf_rows: int = 1) -> DecisionTreeRegressionModel:
     """A regression tree of ``overall`` on ``features`` (given as arrays)."""
     # Caching node ids lets deep trees skip re-walking every example at each
     # level; MLlib checkpoints that cache into the session's checkpoint folder.

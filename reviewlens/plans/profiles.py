@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import is_known
 from ..functions.nested import helpful_votes, parse_votes, total_votes
-from ..functions.time import calendar_year, epoch_year
+from ..functions.time import calendar_year, epoch_year, utc_day
 from ..operators.stats import describe, round_stats
 
 PROFILE_COLUMNS = ("number_products_rated", "avg_ratings", "reviewing_since",
@@ -112,6 +112,50 @@ def distinct_reviewers_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFram
                        F.approx_count_distinct("asin", rsd).alias("products"))
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Per first review year and later year: reviewers of that first year who still write, and their share.
+
+    A reviewer has few distinct years, so one grouping by reviewer finds both the
+    first year and all active ones.
+    """
+    active = (reviews.select("reviewerID", epoch_year("unixReviewTime").cast("bigint").alias("year"))
+              .where(F.col("reviewerID").isNotNull() & F.col("year").isNotNull())
+              .groupBy("reviewerID").agg(F.min("year").alias("first_year"), F.collect_set("year").alias("years")))
+    counts = (active.select("first_year", F.explode("years").alias("review_year"))
+              .groupBy("first_year", "review_year").agg(F.count(F.lit(1)).alias("reviewers")))
+    cohort = F.max("reviewers").over(Window.partitionBy("first_year"))
+    return (counts.withColumn("cohort_size", cohort)
+            .withColumn("share", F.col("reviewers") / F.col("cohort_size")))
+
+
+def late_review_share(arrivals: DataFrame) -> DataFrame:
+    """Per UTC review day: the reviews that arrived after a review of a newer day had arrived.
+
+    Rows are first counted per day and arrival time. A review is late when it arrived
+    after the earliest arrival of any newer day, so the running minimum over days,
+    one row each, decides.
+    """
+    counts = (arrivals.select(utc_day("unixReviewTime").alias("review_day"), "unixArrivalTime")
+              .where(F.col("review_day").isNotNull())
+              .groupBy("review_day", "unixArrivalTime").agg(F.count(F.lit(1)).alias("n")))
+    newer = Window.orderBy(F.desc("review_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (counts.groupBy("review_day").agg(F.min("unixArrivalTime").alias("first_arrival"))
+            .select("review_day", F.min("first_arrival").over(newer).alias("newer_arrival")))
+    late = F.when(F.col("unixArrivalTime") > F.col("newer_arrival"), F.col("n")).otherwise(0)
+    return (counts.join(days, "review_day").groupBy("review_day")
+            .agg(F.sum("n").alias("reviews"), F.sum(late).alias("late_reviews"))
+            .withColumn("late_share", F.col("late_reviews") / F.col("reviews")))
+
+
+def review_word_ratings(reviews: DataFrame) -> DataFrame:
+    """Per lower-cased word of the review texts: reviews that hold it, rated ones, and their mean rating."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("reviewText"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    return (reviews.select(F.explode(words).alias("word"), _rating().alias("rating"))
+            .groupBy("word")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated_reviews"),
+                 F.avg("rating").alias("mean_rating")))
+
+
 def review_votes(reviews: DataFrame) -> DataFrame:
     """Each review's helpful text split into helpful and total votes."""
     votes = parse_votes("helpful")
@@ -257,3 +301,32 @@ SELECT reviewerID, asin, count(*)::BIGINT AS reviews,
 FROM user_reviews WHERE reviewerID IS NOT NULL AND asin IS NOT NULL
 GROUP BY reviewerID, asin HAVING count(*) > 1
 """
+
+REVIEWER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT reviewerID, (floor(unixReviewTime / 31558149.7632) + 1970)::BIGINT AS review_year
+                FROM user_reviews WHERE NOT isnan(unixReviewTime) AND reviewerID IS NOT NULL),
+     firsts AS (SELECT reviewerID, min(review_year) AS first_year FROM active GROUP BY reviewerID),
+     sizes AS (SELECT first_year, count(*)::BIGINT AS cohort_size FROM firsts GROUP BY first_year)
+SELECT first_year, review_year, count(*)::BIGINT AS reviewers, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS share
+FROM active JOIN firsts USING (reviewerID) JOIN sizes USING (first_year)
+GROUP BY first_year, review_year
+"""
+
+LATE_REVIEW_SHARE_SQL = """
+WITH arrivals AS (SELECT DATE '1970-01-01' + floor(unixReviewTime / 86400)::INTEGER AS review_day, unixArrivalTime AS arrived
+                  FROM review_arrivals WHERE NOT isnan(unixReviewTime)),
+     judged AS (SELECT review_day, arrived > min(arrived) OVER (ORDER BY review_day DESC RANGE BETWEEN UNBOUNDED PRECEDING
+                       AND INTERVAL 1 DAY PRECEDING) AS late FROM arrivals)
+SELECT review_day::DATE AS review_day, count(*)::BIGINT AS reviews, count(*) FILTER (WHERE late)::BIGINT AS late_reviews,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM judged GROUP BY review_day
+"""
+
+REVIEW_WORD_RATINGS_SQL = r"""
+WITH words AS (SELECT overall, unnest(list_distinct(regexp_extract_all(lower(reviewText), '[\p{L}\p{M}\p{N}]+'))) AS word
+               FROM user_reviews)
+SELECT word, count(*)::BIGINT AS reviews, count(*) FILTER (WHERE NOT isnan(overall))::BIGINT AS rated_reviews,
+       avg(overall) FILTER (WHERE NOT isnan(overall)) AS mean_rating
+FROM words GROUP BY word
+"""

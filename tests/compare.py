@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("user_reviews", "products", "rating_train", "rating_test")
+TABLES = ("user_reviews", "products", "rating_train", "rating_test", "review_arrivals")
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:
