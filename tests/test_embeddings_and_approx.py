@@ -122,6 +122,12 @@ def test_product_features_compose_the_feature_queries(spark, odd):
 def test_quality_audit_collects_the_six_answers(spark, sf001):
     answers = {(r.question, r.item): r.value for r in jobs.quality_audit(spark, sf001).collect()}
     assert len([k for k in answers if k[0] == "q1"]) == 18
+    missing = {f"{r.table_name}.{r.column_name}": r[2] for r in jobs.missing_value_report(spark, sf001).collect()}
+    assert {k[1]: v for k, v in answers.items() if k[0] == "q1"} == missing
+    assert answers.get(("q2", "")) == jobs.price_rating_correlation(spark, sf001).first().correlation_2dp
+    price = jobs.price_summary(spark, sf001).first()
+    assert {k[1]: v for k, v in answers.items() if k[0] == "q3"} == {
+        "mean": price["mean"], "std": price["std"], "50%": price["median"], "min": price["min"], "max": price["max"]}
     assert answers[("q5", "")] == jobs.dangling_reviews(spark, sf001).first().q5
     assert answers[("q6", "")] == jobs.dangling_related(spark, sf001).first().q6
     cats = {r.category: r.product_count for r in jobs.category_counts(spark, sf001).collect()}
