@@ -2,7 +2,8 @@
 
 Quoted lines start with one ``>`` per level. A quoted passage, with one level taken
 off, is the message it comes from, so the hash of its normalised text finds that
-message by a join. Replies then form trees, and each message keeps only its own words.
+message by a join. Where only part of a message is quoted, its paragraphs, lines and sentences
+are looked up the same way. Replies then form trees, and each message keeps only its own words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from .shared import stored
 
 _LEVEL = re.compile(r"((?:>[ \t]?)*)(.*)", re.DOTALL)
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。!?])")
 
 
 def quote_level(line: str) -> tuple[int, str]:
@@ -31,11 +33,32 @@ def passage_hash(lines: list[str]) -> bytes | None:
     return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if words else None
 
 
+def part_hashes(lines: list[tuple[int, str]]) -> dict[int, int]:
+    """A hash of each paragraph, line and sentence with its level, and its number of words.
+
+    A paragraph ends at a blank line or where the level changes.
+    """
+    found, paragraph, before = {}, [], 0
+    for level, line in [*lines, (0, "")]:
+        if paragraph and (level != before or not line.strip()):
+            whole = "\n".join(paragraph)
+            for part in {whole, *paragraph, *_SENTENCE_END.split(whole)}:
+                if words := part.lower().split():
+                    digest = hashlib.blake2b(f"{before} {' '.join(words)}".encode(), digest_size=8).digest()
+                    found[int.from_bytes(digest, "big", signed=True)] = len(words)
+            paragraph = []
+        if line.strip():
+            paragraph.append(line)
+        before = level
+    return found
+
+
 def parse_message(text: str | None) -> dict:
     """The message's own words, the hashes it can be found by, and the hashes of what it quotes.
 
     ``body`` covers the nested quotes too and ``own`` leaves them out. Each quoted passage
-    has the same two, so replies that cut deeper quotes away are still linked.
+    has the same two, so replies that cut deeper quotes away are still linked. ``parts`` are
+    the message's :func:`part_hashes`, and ``quoted_parts`` those of its quotes with one level taken off.
     """
     lines = [quote_level(x) for x in (text or "").splitlines()]
     own = [x for level, x in lines if not level]
@@ -46,16 +69,20 @@ def parse_message(text: str | None) -> dict:
         elif passage:
             quotes.append({"body": passage_hash([x for _, x in passage]), "own": passage_hash([x for n, x in passage if n == 1])})
             passage = []
-    return {"said": "\n".join(own).strip(), "body": passage_hash([x for _, x in lines]), "own": passage_hash(own), "quotes": quotes}
+    quoted = part_hashes([(level - 1, x) if level else (0, "") for level, x in lines]) if quotes else {}
+    return {"said": "\n".join(own).strip(), "body": passage_hash([x for _, x in lines]), "own": passage_hash(own), "quotes": quotes,
+            "parts": list(part_hashes(lines)), "quoted_parts": [{"part": h, "words": n} for h, n in quoted.items()]}
 
 
 def _parsed(texts: pa.Array) -> pa.Array:
     keys = [("body", pa.binary()), ("own", pa.binary())]
     return pa.array([parse_message(t.as_py()) for t in texts],
-                    pa.struct([("said", pa.string()), *keys, ("quotes", pa.list_(pa.struct(keys)))]))
+                    pa.struct([("said", pa.string()), *keys, ("quotes", pa.list_(pa.struct(keys))), ("parts", pa.list_(pa.int64())),
+                               ("quoted_parts", pa.list_(pa.struct([("part", pa.int64()), ("words", pa.int32())])))]))
 
 
-PARSED = "struct<said: string, body: binary, own: binary, quotes: array<struct<body: binary, own: binary>>>"
+PARSED = ("struct<said: string, body: binary, own: binary, quotes: array<struct<body: binary, own: binary>>, "
+          "parts: array<bigint>, quoted_parts: array<struct<part: bigint, words: int>>>")
 
 
 def first_messages(links: DataFrame) -> DataFrame:
@@ -77,12 +104,25 @@ def first_messages(links: DataFrame) -> DataFrame:
         every = ended.union(going)
 
 
+def part_links(rows: DataFrame) -> DataFrame:
+    """(message_id, reply_to) for parsed messages that quote a part of an earlier one in the same place.
+
+    Parts that only one message has count first, then those with more words.
+    """
+    known = stored(rows.select("message_id", "place", F.explode("parts").alias("part")).groupBy("place", "part")
+                   .agg(F.min("message_id").alias("original"), (F.min("message_id") < F.max("message_id")).alias("common")), "message-parts")
+    quoted = rows.select("message_id", "place", F.explode("quoted_parts").alias("q")).select("message_id", "place", "q.*")
+    same = (quoted["part"] == known["part"]) & quoted["place"].eqNullSafe(known["place"])
+    return (quoted.join(known, same).where("original < message_id").groupBy("message_id")
+            .agg(F.min(F.struct("common", -F.col("words"), "original"))["original"].alias("reply_to")))
+
+
 def link_quotes(messages: DataFrame, within: str) -> DataFrame:
     """(conversation_id, message_id, reply_to, text) for messages with ``message_id``, ``text`` and the column ``within``.
 
     A message replies to the earliest earlier message in the same ``within``
     (a mailbox or channel) whose text it quotes; whole quotes count before those with deeper
-    levels cut away. Ids grow with time, so ordering a conversation by message_id
+    levels cut away, and both before quotes of a part (see :func:`part_links`). Ids grow with time, so ordering a conversation by message_id
     puts every reply after its original. ``conversation_id`` is its first message. ``text`` has no
     quotes. Messages that quote nothing known start conversations of their own. NULL
     text is empty. Repeated rows are returned each time.
@@ -94,8 +134,11 @@ def link_quotes(messages: DataFrame, within: str) -> DataFrame:
     quoted = (rows.select("message_id", "place", F.explode("quotes").alias("q"))
               .select("message_id", "place", F.posexplode(F.array("q.body", "q.own")).alias("rank", "hash")))
     same = (quoted["hash"] == known["hash"]) & quoted["place"].eqNullSafe(known["place"])
-    links = stored(quoted.join(known, same).where("original < message_id").groupBy("message_id")
-                   .agg(F.min(F.struct("rank", "original"))["original"].alias("reply_to")), "replies")
+    whole = stored(quoted.join(known, same).where("original < message_id").groupBy("message_id")
+                   .agg(F.min(F.struct("rank", "original"))["original"].alias("reply_to")), "whole-replies")
+    rest = rows.join(whole.select("message_id", F.lit(True).alias("linked")), "message_id", "left")
+    rest = rest.withColumn("quoted_parts", F.when(F.col("linked").isNull(), F.col("quoted_parts")))
+    links = stored(whole.union(part_links(rest)), "replies")
     threads = first_messages(links)
     return (rows.join(links, "message_id", "left").join(threads, "message_id", "left")
             .select(F.coalesce("top", "message_id").alias("conversation_id"), "message_id", "reply_to", F.col("said").alias("text")))

@@ -19,6 +19,22 @@ def test_threads_and_own_words(spark):
     assert said[3] == "Fine." and said[8] == "" and said[13] == "" and not any(">" in t for t in said.values())
 
 
+# Made-up mails of two conversations in one mailbox; the replies quote only parts.
+PART_ROWS = [
+    (1, "Hello.\n\nThe roof leaks again. Who can\nrepair it?\n\nThe cellar is dry."), (2, "Hello.\n\nThe bus was late today.\nThe train too."),
+    (3, "> The cellar is dry.\nGood."), (4, "> The roof leaks again. Who can\n> repair it?\nI can.\n> The cellar is dry.\nFor now."),
+    (5, "> Hello.\n\n> The bus was late today.\n> The train too.\nAs always."), (6, "> The train too.\nNot mine."),
+    (7, "> Who can repair\n> it?\nAsk Kim."), (8, "> > The train too.\nReally?"), (9, "> The moon is dry.\nWho said so?")]
+
+
+def test_quotes_of_a_part_are_linked(spark):
+    df = spark.createDataFrame([(i, "box", t) for i, t in PART_ROWS], "message_id long, channel string, text string")
+    found = {r.message_id: r for r in link_quotes(df, "channel").collect()}
+    assert {i: r.reply_to for i, r in found.items() if r.reply_to} == {3: 1, 4: 1, 5: 2, 6: 2, 7: 1, 8: 5}
+    assert {i: r.conversation_id for i, r in found.items()} == {1: 1, 2: 2, 3: 1, 4: 1, 5: 2, 6: 2, 7: 1, 8: 2, 9: 9}
+    assert found[4].text == "I can.\nFor now."
+
+
 def test_levels():
     assert quote_level("> > >x > y") == (3, "x > y") and quote_level("a > b") == (0, "a > b") and quote_level("") == (0, "")
 
