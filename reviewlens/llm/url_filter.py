@@ -5,9 +5,9 @@ variable-order Markov models, one on accepted and one on rejected addresses,
 and the difference of the two log-likelihoods per character judges the rest.
 The cut between accept and reject is calibrated on the addresses that rules judge.
 
-Characters fall into 32 classes and contexts are up to three characters long,
-so the models are one table of 32**4 numbers, whatever the size of the corpus.
-Everything is a DataFrame expression.
+Characters count as they are and contexts are up to six characters long. The models
+are a DataFrame with one row per stretch of seven characters, which grows with the
+addresses and is joined to them. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 from .shared import UPPER, stored
 
-#: Class 0 is the edge of the text, then letters, any digit as 0, three marks, and _ for everything else.
-CLASSES = "^abcdefghijklmnopqrstuvwxyz0/.-_"
-SIZE = len(CLASSES)
-ORDER = 3
-HALF = SIZE ** 2
+#: Stands for the edge of the text.
+EDGE = "\0"
+ORDER = 6
 
 #: The part between the first :// and the path, and the path up to a query or fragment.
 HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -48,52 +46,45 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
 
 
 def _grams(text: Column) -> Column:
-    """For each character and the closing edge: its class and those of the three before it, as one number."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]", "0"), "[^a-z0/.-]", "_")
-    classes = F.transform(F.split(plain, ""), lambda c: F.position(c, F.lit(CLASSES)) - 1)
-    edge = F.lit(0)
-    padded = F.concat(F.array(*[edge] * ORDER), F.when(plain != "", classes).otherwise(F.array().cast("array<int>")), F.array(edge))
-    # The outer transform binds the class array once, so that it isn't built again for every character.
-    return F.transform(F.array(padded), lambda row: F.transform(F.sequence(F.lit(ORDER + 1), F.size(row)), lambda i: sum(
-        F.element_at(row, i - back) * SIZE ** back for back in range(ORDER + 1))))[0]
+    """Each character and the closing edge, with the ``ORDER`` characters before it."""
+    padded = F.split(F.concat(F.lit(EDGE * ORDER), text, F.lit(EDGE)), "")
+    # The outer transform binds the characters once, so that the text isn't split again for every gram.
+    return F.transform(F.array(padded), lambda row: F.transform(F.sequence(F.lit(1), F.char_length(text) + 1), lambda i: F.array_join(
+        F.slice(row, i, ORDER + 1), "")))[0]
 
 
-def _ratio_table(labelled: DataFrame) -> DataFrame:
-    """One row, one array of arrays: log(P accepted / P rejected) of every gram.
+def _ratios(counts: DataFrame) -> DataFrame:
+    """(gram, ratio): log(P accepted / P rejected) in billionths for every gram of ``counts`` (gram, a, r).
 
     Each order is smoothed towards the one below it by the number of distinct
     successors of the context (Witten and Bell).
     """
-    counts = stored(labelled.select("accepted", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.sum(F.col("accepted").cast("long")).alias("a"), F.sum((~F.col("accepted")).cast("long")).alias("r")), "url-grams")
     below = None
     for order in range(ORDER + 1):
-        size = SIZE ** (order + 1)
-        seen = counts.groupBy((F.col("gram") % size).alias("seen")).agg(F.sum("a").alias("a"), F.sum("r").alias("r"))
-        cells = labelled.sparkSession.range(size).withColumnRenamed("id", "cell")
-        cells = cells.join(seen, F.col("cell") == F.col("seen"), "left").fillna(0, ["a", "r"]).drop("seen")
+        cells = counts.groupBy(F.substring("gram", ORDER - order + 1, order + 1).alias("gram")).agg(F.sum("a").alias("a"), F.sum("r").alias("r"))
+        context = Window.partitionBy(F.substring("gram", 1, order))
         if below is None:
-            cells = cells.withColumns({"low_a": F.lit(1 / SIZE), "low_r": F.lit(1 / SIZE)})
+            cells = cells.withColumn("low_a", 1 / F.count("*").over(context)).withColumn("low_r", F.col("low_a"))
         else:
-            cells = cells.withColumn("low", F.col("cell") % (size // SIZE)).join(below, "low")
-        context = Window.partitionBy(F.floor(F.col("cell") / SIZE))
+            cells = cells.withColumn("low", F.substring("gram", 2, order)).join(below, "low")
         for x in ("a", "r"):
             total, kinds = F.sum(x).over(context), F.sum((F.col(x) > 0).cast("int")).over(context)
             smoothed = (F.col(x) + kinds * F.col(f"low_{x}")) / (total + kinds)
             cells = cells.withColumn(f"p_{x}", F.when(total > 0, smoothed).otherwise(F.col(f"low_{x}")))
-        below = cells.select(F.col("cell").alias("low"), F.col("p_a").alias("low_a"), F.col("p_r").alias("low_r"))
-    value = F.log(F.col("low_a") / F.col("low_r")).cast("float")
-    pack = lambda key, item: F.transform(F.array_sort(F.collect_list(F.struct(key, item))), lambda x: x[item])
-    rows = (below.select(F.floor(F.col("low") / HALF).alias("row"), (F.col("low") % HALF).alias("column"), value.alias("value"))
-            .groupBy("row").agg(pack("column", "value").alias("values")))
-    return rows.agg(pack("row", "values").alias("table"))
+        below = cells.select(F.col("gram").alias("low"), F.col("p_a").alias("low_a"), F.col("p_r").alias("low_r"))
+    # Whole numbers have the same sum in any order.
+    return below.select(F.col("low").alias("gram"), F.round(F.log(F.col("low_a") / F.col("low_r")) * 1e9).cast("long").alias("ratio"))
 
 
-def _scored(rows: DataFrame, table: DataFrame) -> DataFrame:
-    rows = rows.withColumn("table", table.scalar())
-    ratio = lambda gram: F.element_at(F.element_at("table", (F.floor(gram / HALF) + 1).cast("int")), (gram % HALF + 1).cast("int"))
-    total = F.aggregate("grams", F.lit(0.0), lambda sum_, gram: sum_ + ratio(gram).cast("double"))
-    return rows.withColumn("score", total / F.size("grams")).drop("table", "grams")
+def _address_scores(addresses: DataFrame) -> DataFrame:
+    """``addresses`` (address, accepted, rows) with the ``score`` of each; ``accepted`` is NULL where no rule fits."""
+    addresses = stored(addresses.withColumn("id", F.monotonically_increasing_id()), "url-addresses")
+    grams = addresses.select("id", "accepted", "rows", F.explode(_grams(F.col("address"))).alias("gram"))
+    count = lambda which: F.sum(F.when(which, F.col("rows")).otherwise(0))
+    counts = stored(grams.groupBy("gram").agg(count(F.col("accepted")).alias("a"), count(~F.col("accepted")).alias("r")), "url-grams")
+    scores = (grams.select("id", "gram").join(stored(_ratios(counts), "url-model"), "gram")
+              .groupBy("id").agg((F.sum("ratio") / F.count("*") / 1e9).alias("score")))
+    return stored(addresses.join(scores, "id").drop("id"), "url-scores")
 
 
 def _calibrated_cut(scores: DataFrame) -> DataFrame:
@@ -104,7 +95,7 @@ def _calibrated_cut(scores: DataFrame) -> DataFrame:
     unless both kinds of address exist.
     """
     steps = scores.groupBy(F.floor(F.col("score") * 100).alias("step")).agg(
-        F.sum(F.col("accepted").cast("long")).alias("a"), F.sum((~F.col("accepted")).cast("long")).alias("r"))
+        F.sum(F.col("accepted").cast("long") * F.col("rows")).alias("a"), F.sum((~F.col("accepted")).cast("long") * F.col("rows")).alias("r"))
     below, every = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     lost = F.coalesce(F.sum("a").over(below), F.lit(0)) / F.nullif(F.sum("a").over(every), F.lit(0))
     passed = 1 - F.coalesce(F.sum("r").over(below), F.lit(0)) / F.nullif(F.sum("r").over(every), F.lit(0))
@@ -131,10 +122,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] | None = None, url_col
     for rule, verdict in rules.items():
         verdicts = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(verdicts)
     rows = rows.withColumn("verdict", verdicts)
-    grams = _grams(F.concat("host", "path"))
-    labelled = rows.where(F.col("verdict").isNotNull()).select((F.col("verdict") == "allow").alias("accepted"), grams.alias("grams"))
-    table = stored(_ratio_table(labelled), "url-model")
-    cut = stored(_calibrated_cut(_scored(labelled, table)), "url-cut")
-    scored = _scored(rows.withColumn("grams", grams), table)
+    rows = rows.drop("score").withColumn("_address", F.concat("host", "path"))
+    scores = _address_scores(rows.groupBy(F.col("_address").alias("address"), (F.col("verdict") == "allow").alias("accepted"))
+                             .agg(F.count("*").alias("rows")))
+    cut = stored(_calibrated_cut(scores.where("accepted is not null")), "url-cut")
+    scored = rows.join(scores.select(F.col("address").alias("_address"), "score"), "_address").drop("_address")
     passes = F.coalesce(F.col("score") >= cut.scalar(), F.lit(True))
     return scored.withColumn("verdict", F.coalesce("verdict", F.when(passes, "allow").otherwise("block")))
