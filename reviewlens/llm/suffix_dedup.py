@@ -8,7 +8,8 @@ them. Where all surroundings agree, the earliest document has them all; only whe
 are the bytes fetched, once per surrounding, and sorted, each anchor apart from the others.
 
 Sorting is deep-shallow: a multikey sort on the first bytes, then blind tries for the
-groups that still have a long common prefix.
+groups that still have a long common prefix. An anchor with very many surroundings would
+be too much for one task, so its stretches are grouped by their bytes in many tasks instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ GRAM = 16
 SHALLOW = 24
 #: Shared anchors are looked up in a bitmap of this many bits. When it fills up, more rows than necessary go on.
 BITS = 1 << 26
+#: Anchors with more different surroundings than this are not sorted in one task.
+CROWDED = 20_000
 _SLICE = 1 << 20
 #: Part of an anchor's hash that is enough to find the shared ones.
 _SHORT = np.uint64((1 << 40) - 1)
@@ -138,6 +141,16 @@ def _joined(lists: list[pa.Array], kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(kind))
 
 
+def crowded_owners(parts: DataFrame, length: int) -> DataFrame:
+    """(anchor, same, owners): the smallest owner of every stretch of ``parts``, whose rows may all have one anchor."""
+    starts = F.sequence(F.lit(1), (F.octet_length("part") - length + 1).cast("int"))
+    stretches = parts.select("anchor", "same", "owner", F.posexplode(F.transform(starts, lambda i: F.substring("part", i, length))).alias("number", "stretch"))
+    # Stored, so that the join can split a stretch that very many surroundings have.
+    least = stored(stretches.groupBy("anchor", "stretch").agg(F.min("owner").alias("least")), "crowded-stretches")
+    found = stretches.drop("owner").join(least, ["anchor", "stretch"]).groupBy("anchor", "same").agg(F.collect_set(F.struct("number", "least")).alias("found"))
+    return found.select("anchor", "same", F.array_sort("found")["least"].alias("owners"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
 
@@ -176,7 +189,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     runs = stored(known.select("doc_id", F.explode(shared_runs("text")).alias("r")).select("doc_id", "r.*"), "shared-runs")
     # Equal surroundings count once from here on, so a passage in very many documents is one row.
     distinct = stored(runs.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "surroundings")
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor", F.lit(True).alias("differs"))
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select(
+        "anchor", F.lit(True).alias("differs"), (F.col("rows") > CROWDED).alias("crowded"))
     distinct = stored(distinct.join(several, "anchor", "left").where("differs or last > owner").drop("last"), "repeated-surroundings")
     wanted = spark.sparkContext.broadcast(_bitmap(distinct.where("differs").select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key"))))
     part = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("place", pa.int32()), ("part", pa.binary())])
@@ -225,8 +239,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchors[i:i + 10_000]), table["same"][i:i + 10_000].combine_chunks(),
                                               pa.array(found[i:i + 10_000], pa.list_(pa.int64()))], ["anchor", "same", "owners"])
 
+    crowded = distinct.where("crowded").select("anchor", "crowded").distinct()
+    spread = None
+    if not crowded.isEmpty():
+        parts = stored(parts.join(F.broadcast(crowded), "anchor", "left"), "parts")
+        spread = crowded_owners(parts.where("crowded"), length)
+        parts = parts.where("crowded is null").drop("crowded")
     sorted_parts = (parts.repartition("anchor").sortWithinPartitions("anchor")
                     .mapInArrow(sort_parts, "anchor long, same long, owners array<long>").dropDuplicates(["anchor", "same"]))
+    if spread is not None:
+        sorted_parts = sorted_parts.union(spread)
     # Parts that came by chance belong to anchors with one surrounding, whose owner is known already.
     owners = (distinct.join(sorted_parts, ["anchor", "same"], "left")
               .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")))
