@@ -22,7 +22,7 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
 
-def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets of the rows in them) for blocks of whole texts; NULL is empty."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     row = 0
@@ -35,7 +35,7 @@ def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
         start = 0
         while start < len(chunk):
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield row + start, data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start]
             start = end
         row += len(chunk)

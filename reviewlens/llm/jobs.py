@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.tables import load_table
-from . import decontaminate, exact_dedup, jaccard_join, mixing, quality, suffix_dedup, token_archive, url_filter, warc_store
+from . import (collocations, decontaminate, exact_dedup, filter_audit, jaccard_join, mixing, packing, quality, suffix_dedup,
+               token_archive, url_filter, warc_store)
 from .shared import lower_ascii
 
 #: Documents with at least this quality score are accepted.
@@ -84,3 +85,25 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document: what repeated stretches of 50 bytes take from it, and a digest of what is left."""
     found = suffix_dedup.remove_repeats(load_table(spark, root, "documents", ["doc_id", "text"]))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the 2000 phrases that stand out most against the counts of their parts."""
+    return collocations.top_collocations(load_table(spark, root, "documents", ["lang", "text"]))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 tokens and list where each piece of a document lies."""
+    path = work_path(spark, "sequences")
+    packing.pack_documents(load_table(spark, root, "documents", ["doc_id", "text"])).write.option("compression", "zstd").parquet(path)
+    sequences = spark.read.schema(packing.SEQUENCE_SCHEMA).parquet(path)
+    checked = F.transform("pieces", lambda p: F.struct(
+        *[p[c].alias(c) for c in ("doc_id", "start", "length", "doc_tokens", "offset")],
+        F.crc32(F.substring("ids", (p["offset"] * 4 + 1).cast("int"), (p["length"] * 4).cast("int"))).alias("ids_crc32")))
+    return sequences.select("sequence_id", F.explode(checked).alias("p")).select(
+        "p.doc_id", "p.start", "p.length", "p.ids_crc32", "p.doc_tokens", "sequence_id", "p.offset")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, order of five filters and step: what the filter removes, repeats and costs."""
+    return filter_audit.audit_filters(load_table(spark, root, "documents", ["doc_id", "text", "lang"]), load_table(spark, root, "labels"))

@@ -8,6 +8,9 @@ other texts go to the tokenizer as a whole, so the ids are always its own.
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
+
 import numpy as np
 
 from .byte_words import IS_SPACE, span_hashes
@@ -25,8 +28,11 @@ _OTHER[[*range(9, 14), *range(32, 127), *range(128, 192), 0xC3]] = False
 _OTHER[39] = True
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the words that the tokenizer encodes start; together they cover all bytes."""
+def word_starts(data: np.ndarray, offsets: np.ndarray, special: tuple[bytes, ...] = ()) -> np.ndarray:
+    """Where the words that the tokenizer encodes start; together they cover all bytes.
+
+    Texts with one of the ``special`` strings, which are tokens of their own, stay whole.
+    """
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     kind = _KIND[data]
@@ -37,6 +43,12 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         previous == 0, np.roll(data, 1) != 32, previous != kind))
     other = _OTHER[data]
     other[:-1] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))  # the signs for times and divided by
+    raw = data.tobytes() if special else b""
+    for token in special:
+        place = raw.find(token)
+        while place >= 0:
+            other[place] = True
+            place = raw.find(token, place + 1)
     if other.any():
         lengths = np.diff(offsets)
         filled = np.flatnonzero(lengths)
@@ -48,13 +60,14 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class BlockEncoder:
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.special = tuple(x.content.encode() for x in tokenizer.get_added_tokens_decoder().values())
         self.keys = np.zeros(_SLOTS, np.uint64)
         self.ids = np.zeros((_SLOTS, _WIDTH), np.uint32)
         self.sizes = np.zeros(_SLOTS, np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, each closed by ``end_id``, and the end of each text in them."""
-        starts = word_starts(data, offsets) if len(data) else np.zeros(0, np.int64)
+        starts = word_starts(data, offsets, self.special) if len(data) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         hashes = span_hashes(data, starts, ends)
         slots = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
@@ -93,3 +106,12 @@ class BlockEncoder:
             has = new_sizes[short] > i
             self.ids[place[has], i] = new_ids[new_at[short[has]] + i]
         return out, text_ends
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> BlockEncoder:
+    """The encoder of this process, kept from task to task with the words that it has seen."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
+    from tokenizers import Tokenizer
+
+    return BlockEncoder(Tokenizer.from_str(tokenizer_json))

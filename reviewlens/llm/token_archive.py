@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from .byte_words import blocks
 from .elias_fano import EliasFano
+from .pretokens import encoder_of
 
 SEGMENT_IDS = 1 << 20
 SEGMENT_SCHEMA = ("partition int, first long, n_ids long, doc_ids array<long>, width int, ids binary, "
@@ -32,15 +33,8 @@ def default_tokenizer() -> str:
 
 def _segments(tokenizer_json: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-        from tokenizers import Tokenizer
-
-        from .pretokens import BlockEncoder
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        encoder, partition, first = BlockEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, partition, first = encoder_of(tokenizer_json), TaskContext.get().partitionId(), 0
+        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         doc_ids, ids, ends, size = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
