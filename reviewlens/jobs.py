@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audit, catalog, embeddings, encoding, features, ingest, integrity, links, models, profiles
+from .plans import (activity, alerts, audit, bursts, catalog, category_tree, embeddings, encoding, features, history,
+                    ingest, integrity, links, models, profiles, recommendations, similar, together)
 from .session import output_path
 from .sources.sinks import write_report, write_table
 from .sources.tables import (load_table, raw_products, raw_reviews, rating_examples, read_products_csv,
@@ -84,6 +85,38 @@ def product_link_rank(spark: SparkSession, root: str) -> DataFrame:
     return links.product_link_rank(raw_products(spark, root))
 
 
+def active_reviewers(spark: SparkSession, root: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Reviews, reviewers and products in ranges of days, by default the 30 days up to each day with a review.
+
+    One summary per day is stored first; every range is answered from these alone.
+    """
+    days = write_table(activity.daily_activity(raw_reviews(spark, root)), output_path(spark, root, "tables", "daily_activity"))
+    return activity.activity_in_ranges(days, activity.last_days(days) if ranges is None else ranges)
+
+
+# --- reviewers and products together ----------------------------------------
+
+
+def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per reviewer: the ``k`` products they have not reviewed and would probably rate highest."""
+    return recommendations.product_recommendations(raw_reviews(spark, root), k)
+
+
+def products_reviewed_together(spark: SparkSession, root: str, min_reviewers: int = 5) -> DataFrame:
+    """Pairs of products that the same people review, and how much more often than by chance."""
+    return together.products_reviewed_together(raw_reviews(spark, root), min_reviewers)
+
+
+def core_reviews(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The reviews of the dense core, in which every reviewer and every product has ``k`` partners."""
+    return together.core_reviews(raw_reviews(spark, root), k)
+
+
+def category_tree_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Products, reviews and mean rating at every level of the category tree."""
+    return category_tree.category_tree_summary(raw_products(spark, root), raw_reviews(spark, root))
+
+
 def reviewer_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewer: reviews, mean rating, first review year and summed helpful and total votes."""
     return profiles.reviewer_profile(raw_reviews(spark, root))
@@ -419,6 +452,12 @@ def title_embedding_report(spark: SparkSession, root: str, words: list[str] | No
     return written.select("count_total", "size_vocabulary")
 
 
+def similar_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per titled product: the ``k`` products whose titles mean most nearly the same."""
+    vectors = similar.product_vectors(_embedding(spark, root), processed_products(spark, root))
+    return similar.similar_products(vectors, k)
+
+
 # --- category encoding -----------------------------------------------------------------
 
 
@@ -487,6 +526,18 @@ def rating_model_tuned(spark: SparkSession, root: str) -> DataFrame:
     return write_report(report, output_path(spark, root, "reports", "task_8"))
 
 
+def rating_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per dated rating: what earlier ratings say of its product and its reviewer."""
+    return history.rating_history_features(raw_reviews(spark, root))
+
+
+def rating_model_from_reviews(spark: SparkSession, root: str, cutoff: float = history.CUTOFF) -> DataFrame:
+    """Predict the ratings from ``cutoff`` on from older ones; the test error is saved as a JSON report."""
+    scored, error = history.rating_model_from_reviews(raw_reviews(spark, root), raw_products(spark, root), cutoff)
+    write_report(spark.createDataFrame([(error,)], "test_rmse double"), output_path(spark, root, "reports", "rating_model_from_reviews"))
+    return scored
+
+
 def baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of always predicting the mean training rating."""
     return models.baseline_rmse(_train(spark, root), _test(spark, root))
@@ -557,3 +608,17 @@ def daily_review_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     review_streams.start_arrival_log(_review_files(spark, root), f"{out}/log", ckpt).awaitTermination()
     return _running(spark, root, "daily_review_counts", review_streams.daily_count_rows, ["review_day"],
                     review_streams.DAILY_VALUES, review_streams.DAILY_SCHEMA)
+
+
+def review_bursts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's runs of reviews in quick succession, from all reviews streamed in so far."""
+    out, ckpt = _stream_paths(spark, root, "review_bursts")
+    review_streams.start_event_log(_review_files(spark, root), f"{out}/events", ckpt).awaitTermination()
+    return bursts.review_bursts(review_streams.read_events(spark, f"{out}/events"))
+
+
+def product_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose ratings dropped or whose reviews stopped, by month, as the reviews streamed in so far show."""
+    out, ckpt = _stream_paths(spark, root, "product_alerts")
+    review_streams.start_product_alerts(_review_files(spark, root), f"{out}/months", f"{out}/alerts", ckpt).awaitTermination()
+    return review_streams.current_alerts(spark, f"{out}/alerts")

@@ -14,6 +14,10 @@ twice across a stop and restart.
   state store (``outputMode('update')``) and writes each batch's updated
   keys to a change log; :func:`latest_state` reads the current value of every
   key. No watermark is set, so rows arriving however late still count.
+* :func:`start_event_log` sums each batch's reviews per product, time and reviewer;
+  the sums of all batches together are what a search for review bursts needs.
+* :func:`start_product_alerts` keeps the months of every product in the state store and
+  logs which warnings each batch raises or takes back.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.cleaning import is_known
 from ..functions.nested import helpful_votes, parse_votes, total_votes
 from ..functions.time import epoch_year, utc_day
+from ..plans.alerts import ALERT_VALUES, MONTH_KEYS, MONTH_VALUES, monthly_reviews, product_alerts
+from ..plans.bursts import review_events
 from ..plans.ingest import REVIEW_NESTED, clean_reviews, observed_ingest
 from ..schemas import RAW_REVIEWS, TYPED_REVIEWS
 
@@ -203,6 +209,53 @@ def read_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
     return _log(spark, arrivals, ARRIVAL_SCHEMA).select(BATCH_COLUMN, "rows", "newest_day", "late_rows")
 
 
+# Bursts and alerts --------------------------------------------------------------
+
+EVENT_SCHEMA = "asin string, unixReviewTime double, reviewerID string, reviews bigint, ratings bigint, total double, batch bigint"
+MONTH_SCHEMA = "asin string, month date, reviews bigint, ratings bigint, total double, batch bigint"
+ALERT_SCHEMA = "asin string, month date, alert string, mean_rating double, earlier_mean double, batch bigint"
+
+
+def start_event_log(raw: DataFrame, events: str, checkpoint: str, available_now: bool = True,
+                    name: str | None = None) -> StreamingQuery:
+    """Log each batch's reviews, summed per product, time and reviewer. Nothing else is kept between batches."""
+    return _start(raw, lambda batch, batch_id: _write_batch(review_events(batch), events, batch_id), checkpoint, "append",
+                  available_now, name)
+
+
+def read_events(spark: SparkSession, events: str) -> DataFrame:
+    """The logged events of all batches; late ones simply add to their time."""
+    return _log(spark, events, EVENT_SCHEMA).drop(BATCH_COLUMN)
+
+
+def start_product_alerts(raw: DataFrame, months: str, alerts: str, checkpoint: str, available_now: bool = True,
+                         name: str | None = None) -> StreamingQuery:
+    """Keep every product's months up to date and log the warnings that each batch changes.
+
+    A warning is logged once, by the batch that raises it. One that late reviews disprove is logged
+    again, without an ``alert``. A batch compares with the log of earlier batches only, so when it is
+    replayed after a stop it writes the same entries in place of its own.
+    """
+    rows, aggs = monthly_reviews(raw)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _write_batch(batch, months, batch_id)
+        now = product_alerts(_latest(_log(spark, months, MONTH_SCHEMA), MONTH_KEYS, MONTH_VALUES))
+        before = _latest(_log(spark, alerts, ALERT_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id), MONTH_KEYS, ALERT_VALUES)
+        new, old = (F.struct(*[F.col(f"{side}.{v}") for v in ALERT_VALUES]) for side in ("new", "old"))
+        same_key = (F.col("new.asin") == F.col("old.asin")) & (F.col("new.month") == F.col("old.month"))
+        changed = (now.alias("new").join(before.alias("old"), same_key, "full").where(~new.eqNullSafe(old))
+                   .select(*[F.coalesce(f"new.{k}", f"old.{k}").alias(k) for k in MONTH_KEYS], *[F.col(f"new.{v}") for v in ALERT_VALUES]))
+        _write_batch(changed, alerts, batch_id)
+    return _start(rows.groupBy(*MONTH_KEYS).agg(*aggs), sink, checkpoint, "update", available_now, name)
+
+
+def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The warnings that hold now: asin, month, alert, mean_rating and earlier_mean."""
+    return _latest(_log(spark, alerts, ALERT_SCHEMA), MONTH_KEYS, ALERT_VALUES).where("alert IS NOT NULL")
+
+
 # Running aggregates -----------------------------------------------------------
 
 def _rating() -> Column:

@@ -9,11 +9,11 @@ import tempfile
 import pandas as pd
 import pytest
 
-from reviewlens.plans import ingest, profiles
+from reviewlens.plans import alerts, bursts, ingest, profiles
 from reviewlens.sources.tables import raw_reviews
 from reviewlens.streaming import reviews as rs
 
-from .compare import same_rows, spark_rows
+from .compare import duck_rows, same_rows, spark_rows
 
 
 def _write_parts(reviews: pd.DataFrame, folder: str, parts: list[int]) -> None:
@@ -183,3 +183,44 @@ def test_a_file_much_older_than_the_newest_still_counts(spark, tmp_path):
     deliver("first", 10, 0)
     deliver("late", 5, 10)
     assert spark.read.parquet(table).count() == 15
+
+
+@pytest.fixture(scope="module")
+def larger_frame(sf001):
+    return pd.read_parquet(os.path.join(sf001, "user_reviews.parquet"))
+
+
+@pytest.mark.parametrize("parts", [([0, 1, 2, 3],), ([3], [0, 1], [2])])
+def test_bursts_do_not_depend_on_arrival(spark, scratch, larger_frame, sf001, parts):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    for some in parts:
+        _write_parts(larger_frame, src, some)
+        rs.start_event_log(rs.review_stream(spark, src, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    _undo_last_commit(ckpt)
+    rs.start_event_log(rs.review_stream(spark, src, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    got = spark_rows(bursts.review_bursts(rs.read_events(spark, out)))
+    expected = duck_rows(sf001, bursts.REVIEW_BURSTS_SQL, ["asin", "burst_start", "burst_end", "reviews", "reviewers", "mean_rating"])
+    ok, why = same_rows(got, expected)
+    assert got and ok, why
+
+
+def test_each_alert_is_raised_once_across_restarts(spark, scratch, larger_frame, sf001):
+    src, months, out, ckpt = (os.path.join(scratch, d) for d in ("src", "months", "alerts", "ckpt"))
+    os.makedirs(src)
+    run = lambda: rs.start_product_alerts(rs.review_stream(spark, src, max_files_per_trigger=1), months, out, ckpt).awaitTermination()
+    _write_parts(larger_frame, src, [0, 1])
+    run()
+    _undo_last_commit(ckpt)
+    _write_parts(larger_frame, src, [2, 3])
+    run()
+    columns = ["asin", "month", "alert", "mean_rating", "earlier_mean"]
+    ok, why = same_rows(spark_rows(rs.current_alerts(spark, out).select(columns)), duck_rows(sf001, alerts.PRODUCT_ALERTS_SQL, columns))
+    assert ok, why
+    log = spark.read.parquet(out).orderBy("batch").collect()
+    state = {}
+    for r in log:  # every entry changes something: no alert is raised or taken back twice
+        new = (r.alert, r.mean_rating, r.earlier_mean)
+        assert state.get((r.asin, r.month), (None, None, None)) != new
+        state[r.asin, r.month] = new
+    assert any(r.alert is None for r in log)  # late reviews disproved some
