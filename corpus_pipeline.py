@@ -1,7 +1,9 @@
 """From raw documents to a token archive, in five stages.
 
 Every stage gets what the one before it kept, written as Parquet. All but the last
-return documents with their original columns.
+return documents with their original columns, whatever these are called. NULL texts count as
+empty. Rows that repeat a document are judged alike, except that mixing counts each of them.
+Rows without an id are never near copies. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,26 +24,28 @@ from reviewlens.sources.tables import load_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    score = quality_score(docs, load_table(spark, root, "labels", ["doc_id", "quality"]))
-    return docs.withColumn("_score", score).where(F.col("_score") >= ACCEPTED_QUALITY).drop("_score")
+    return docs.where(quality_score(docs, load_table(spark, root, "labels", ["doc_id", "quality"])) >= ACCEPTED_QUALITY)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
     groups = similar_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select([f"`{c}`" for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    matches = benchmark_matches(F.col("text"), load_table(spark, root, "benchmark"))
-    return docs.withColumn("_leaks", F.size(matches)).where("_leaks = 0").drop("_leaks")
+    return docs.where(F.size(benchmark_matches(F.col("text"), load_table(spark, root, "benchmark"))) == 0)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights."""
-    mixed = mix_sources(docs).where("taken > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))).select(docs.columns)
+    used = ["doc_id", "text", "source"]
+    # Other columns wait in a struct, as their names could be those of the mix's own columns.
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    mixed = mix_sources(docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("_others"))).where("taken > 0")
+    times = F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))
+    return mixed.select(*used, "_others", times).select([F.col(c) if c in used else F.col("_others")[c].alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
