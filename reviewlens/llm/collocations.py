@@ -27,7 +27,7 @@ from .shared import stored
 
 LONGEST = 4
 SCALE = 2_000_000
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Bits of the filter for each phrase in it, and in all. With more phrases than fit, more rows than necessary are counted.
 BITS_PER_PHRASE, MOST_BITS = 16, 1 << 28
 _SLICE = 1 << 15  # bits in one value of Spark's bitmap aggregate
