@@ -44,7 +44,8 @@ def job_parameters(job, settings: list[str]) -> dict:
         if name not in known:
             raise ValueError(f"{job.__name__} has no parameter {name!r}; it takes {sorted(known)}")
         kind = known[name]
-        out[name] = value.split(",") if kind.startswith("list") else int(value) if kind.startswith("int") else value
+        out[name] = (value.split(",") if kind.startswith("list") else int(value) if kind.startswith("int")
+                     else float(value) if kind.startswith("float") else value.lower() == "true" if kind == "bool" else value)
     return out
 
 

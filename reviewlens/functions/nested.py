@@ -23,7 +23,7 @@ regex engine does not recurse per character on long lists.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import CATEGORIES_TYPE, RELATED_TYPE, SALES_RANK_TYPE
@@ -90,6 +90,15 @@ def literal_to_json(c: Column | str) -> Column:
             .otherwise(F.regexp_replace(stripped, _HEX_ESCAPE, r"$1\\u00$2")))
 
 
+def evaluated(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each computed once per row.
+
+    Spark copies the expression of an ordinary column into every filter on it, and would decode a text
+    again for each. It doesn't move filters below a generator, so the columns come out of one.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def _decode(c: Column | str, pattern: str, data_type) -> Column:
     c = _col(c)
     parsed = F.from_json(literal_to_json(c), data_type, {"allowUnquotedControlChars": "true"})

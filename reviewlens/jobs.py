@@ -8,12 +8,15 @@ report or a table also write it, under the session's output folder (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (activity, alerts, audit, bursts, catalog, category_tree, embeddings, encoding, features, history,
                     ingest, integrity, links, models, profiles, recommendations, similar, together)
 from .session import output_path
-from .sources.sinks import write_report, write_table
+from .sources.keyed import store_by_key
+from .sources.sinks import run_folder, write_report, write_table
 from .sources.tables import (load_table, raw_products, raw_reviews, rating_examples, read_products_csv,
                              read_reviews_csv, table_glob)
 from .streaming import reviews as review_streams
@@ -47,14 +50,18 @@ def ingest_products(spark: SparkSession, root: str) -> DataFrame:
     return _save_products(spark, raw_products(spark, root), root)
 
 
-def load_review_export(spark: SparkSession, export: str) -> DataFrame:
-    """The typed review table from a CSV export, a file or a folder of files whose fields may hold line breaks."""
-    return _save_reviews(spark, read_reviews_csv(spark, export, multi_line=True), export)
+def load_review_export(spark: SparkSession, export: str, multi_line: bool = True) -> DataFrame:
+    """The typed review table from a CSV export, a file or a folder of files.
+
+    With ``multi_line``, fields may hold line breaks, but each file is read by one task, so large exports should
+    come in many files. Without it, Spark splits large files among tasks.
+    """
+    return _save_reviews(spark, read_reviews_csv(spark, export, multi_line), export)
 
 
-def load_product_export(spark: SparkSession, export: str) -> DataFrame:
-    """The typed catalogue table from a CSV export, a file or a folder of files whose fields may hold line breaks."""
-    return _save_products(spark, read_products_csv(spark, export, multi_line=True), export)
+def load_product_export(spark: SparkSession, export: str, multi_line: bool = True) -> DataFrame:
+    """The typed catalogue table from a CSV export; ``multi_line`` as for :func:`load_review_export`."""
+    return _save_products(spark, read_products_csv(spark, export, multi_line), export)
 
 
 def nested_decode_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -294,6 +301,14 @@ def review_product_join(spark: SparkSession, root: str) -> DataFrame:
     return integrity.review_product_join(raw_reviews(spark, root), raw_products(spark, root))
 
 
+def review_product_join_stored(spark: SparkSession, root: str, buckets: int = 200) -> DataFrame:
+    """The same join from tables stored in ``buckets`` by product key, which later joins can use without a shuffle."""
+    reviews, products = (
+        store_by_key(df, f"{name}_by_product_{uuid.uuid4().hex}", run_folder(output_path(spark, root, "tables", f"{name}_by_product")), "asin", buckets)
+        for name, df in (("reviews", raw_reviews(spark, root)), ("products", raw_products(spark, root))))
+    return integrity.review_product_join(reviews, products)
+
+
 # --- product features -----------------------------------------------------------
 
 

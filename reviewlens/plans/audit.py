@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import is_known, is_missing_value
-from ..functions.nested import all_related_ids, decode_categories, decode_related, top_category
+from ..functions.nested import all_related_ids, decode_categories, decode_related, evaluated, top_category
 from ..functions.numeric import round_half_even
 from ..operators.keys import distinct_keys
 from ..operators.stats import null_percentages, pearson_from_moments
 from ..schemas import MISSING_TOKENS, RAW_PRODUCTS, RAW_REVIEWS
-from ..session import materialise
+from ..session import staged
 
 
 def _missing_predicates(schema) -> dict:
@@ -96,7 +96,7 @@ def price_summary(products: DataFrame, exact: bool = True, accuracy: int = 10000
 
 def categorised(products: DataFrame, empty_as_null: bool = False) -> DataFrame:
     """Products with their decoded top-level category as ``category``."""
-    return products.withColumn("category", top_category(decode_categories("categories"), empty_as_null))
+    return evaluated(products, category=top_category(decode_categories("categories"), empty_as_null))
 
 
 def category_counts(products: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def related_resolution(products: DataFrame) -> DataFrame:
     catalogue keys with a left join and counted back per row in one
     aggregation. A ``{}`` dict gives a row of zeros.
     """
-    rows = (products.select("asin", decode_related("related").alias("rel"))
+    rows = (evaluated(products.select("asin", "related"), rel=decode_related("related"))
             .where(F.col("rel").isNotNull())
             .select(F.monotonically_increasing_id().alias("_row"), "asin", "rel")
             .select("_row", "asin", F.size("rel").cast("int").alias("relations"),
@@ -173,32 +173,29 @@ def quality_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
     catalogue keys), so no question joins individual reviews.
 
     Catalogue rows are projected once - decoded category and related ids,
-    known price, missing-value flags and a row identity taken at the scan -
-    and hash-partitioned by asin, so the key-based questions (q2, q5, q6) need
-    no further shuffle of the catalogue.
-
-    Both intermediates are checkpointed to the shared checkpoint folder: each
-    raw table is read exactly once (Catalyst would otherwise prune every
-    question's copy differently and scan again), and a lost executor costs a
-    re-read of the checkpoint, not of the raw tables.
+    known price, missing-value flags and a row identity taken at the scan.
+
+    Both intermediates are written as parquet to the shared checkpoint folder. So each
+    raw table is read exactly once, each question reads only the columns it needs (the
+    long lists of related ids, only q6), and a lost executor costs a re-read of these files.
     """
     review_missing = _missing_predicates(RAW_REVIEWS)
     rating = F.when(is_known("overall"), F.col("overall"))
-    rollup = materialise(reviews.groupBy("asin").agg(
+    rollup = staged(reviews.groupBy("asin").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(pred).alias(f"m_{n}") for n, pred in review_missing.items()],
         F.count(rating).alias("n"), F.sum(rating).alias("sx"), F.sum(rating * rating).alias("sxx"),
-        F.min(rating).alias("x_min"), F.max(rating).alias("x_max")))
+        F.min(rating).alias("x_min"), F.max(rating).alias("x_max")), "audit-reviews")
 
     product_missing = _missing_predicates(RAW_PRODUCTS)
-    rel = decode_related("related")
-    listing = materialise(products.select(
+    rel = F.col("_rel")
+    products = evaluated(products, _rel=decode_related("related"))
+    listing = staged(products.select(
         F.monotonically_increasing_id().alias("_row"), "asin",
         F.when(is_known("price"), F.col("price")).alias("price"),
         top_category(decode_categories("categories")).alias("category"),
         F.size(rel).alias("relations"), all_related_ids(rel).alias("ids"),
-        *[F.when(pred, 1).otherwise(0).alias(f"m_{n}") for n, pred in product_missing.items()])
-        .repartition("asin"))
+        *[F.when(pred, 1).otherwise(0).alias(f"m_{n}") for n, pred in product_missing.items()]), "audit-listings")
     listed = listing.where(F.col("asin").isNotNull()).select("asin").distinct()
 
     q1 = (_missing_counts(rollup, "user_reviews", list(review_missing), "m_", "rows")

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.nested import decode_categories, top_category
+from ..functions.nested import decode_categories, evaluated, top_category
 from ..functions.text import tokenize
 
 VECTOR_SIZE = 16
@@ -26,11 +26,9 @@ SEED = 102
 def processed_products(products: DataFrame) -> DataFrame:
     """Rows with a known non-empty top-level category; title 'unknown' when NULL or ''."""
     title = F.col("title")
-    return (products.select(
-        "asin",
-        F.when(title.isNull() | (title == ""), F.lit("unknown")).otherwise(title).alias("title"),
-        top_category(decode_categories("categories"), empty_as_null=True).alias("category"))
-        .where(F.col("category").isNotNull()))
+    return (evaluated(products, category=top_category(decode_categories("categories"), empty_as_null=True))
+            .where(F.col("category").isNotNull())
+            .select("asin", F.when(title.isNull() | (title == ""), F.lit("unknown")).otherwise(title).alias("title"), "category"))
 
 
 def title_tokens(processed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import is_known, nan_to_null, text_or_null
-from ..functions.nested import decode_categories, decode_related, decode_sales_rank, relation_ids, top_category
+from ..functions.nested import decode_categories, decode_related, decode_sales_rank, evaluated, relation_ids, top_category
 from ..operators.keys import distinct_keys, mark_listed
 from ..operators.stats import moment_summary
 from .audit import categorised
@@ -75,7 +75,7 @@ def best_rank_entry(sales_rank: F.Column) -> F.Column:
 
 def best_sales_rank(products: DataFrame) -> DataFrame:
     """Per catalogue row with a non-empty sales-rank dict: its lowest-ranked entry."""
-    best = (products.select("asin", decode_sales_rank("salesRank").alias("rank"))
+    best = (evaluated(products, rank=decode_sales_rank("salesRank"))
             .where(F.size("rank") > 0)
             .select("asin", best_rank_entry(F.col("rank")).alias("b")))
     return best.select("asin", F.col("b.category").alias("bestSalesCategory"),
@@ -84,7 +84,7 @@ def best_sales_rank(products: DataFrame) -> DataFrame:
 
 def also_viewed_edges(products: DataFrame) -> DataFrame:
     """(asin, related_asin) for each element of each row's also-viewed list, repeats kept."""
-    return (products.select("asin", relation_ids(decode_related("related"), "also_viewed").alias("ids"))
+    return (evaluated(products, ids=relation_ids(decode_related("related"), "also_viewed"))
             .select("asin", F.explode("ids").alias("related_asin")))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import nan_to_null
-from ..functions.nested import all_related_ids, decode_categories, decode_related, top_category
+from ..functions.nested import all_related_ids, decode_categories, decode_related, evaluated, top_category
 from ..operators.keys import BROADCAST_MAX_ROWS, broadcast_if_small, distinct_keys, mark_listed, match_keys
 from ..schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 
@@ -85,7 +85,7 @@ def unlisted_review_products(reviews: DataFrame, products: DataFrame) -> DataFra
 
 def related_id_edges(products: DataFrame) -> DataFrame:
     """(asin, related_asin) for every id in every relation list, repeats kept."""
-    return (products.select("asin", all_related_ids(decode_related("related")).alias("ids"))
+    return (evaluated(products, ids=all_related_ids(decode_related("related")))
             .select("asin", F.explode("ids").alias("related_asin")))
 
 

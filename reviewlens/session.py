@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -96,6 +97,16 @@ def output_path(spark: SparkSession, root: str, *parts: str) -> str:
     return "/".join([output_root(spark), dataset_tag(root), *parts])
 
 
+def staged(df, label: str):
+    """Write ``df`` as parquet to a new folder in the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, which holds whole rows, later readers take only the columns they need.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/staged/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialise(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

@@ -109,3 +109,20 @@ def test_listed_reviews_never_shuffle_review_rows_when_dangling_keys_are_few(spa
     from .compare import same_rows, spark_rows
     ok, why = same_rows(spark_rows(forced), spark_rows(df))
     assert ok, why
+
+
+@pytest.mark.parametrize("name", ["category_counts", "category_price_summary", "category_rating_summary", "processed_products",
+                                  "dangling_related", "related_resolution", "best_sales_rank", "also_viewed_features",
+                                  "also_viewed_popularity", "related_prices", "referenced_product_ids", "category_tree_summary"])
+def test_nested_text_is_decoded_once(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_only_the_related_question_reads_related_ids(spark, sf0001):
+    """The audit's copy of the catalogue is pruned for each question."""
+    from reviewlens.plans import audit
+    from reviewlens.sources.tables import raw_reviews
+    text = plan(audit.quality_audit(raw_reviews(spark, sf0001), raw_products(spark, sf0001)))
+    scans = {line.split("ReadSchema:")[1] for line in text.splitlines() if "ReadSchema:" in line}
+    assert len(scans) > 3 and sum("ids:" in s for s in scans) == 1
