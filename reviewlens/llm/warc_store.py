@@ -9,6 +9,8 @@ wherever it can reach storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,11 @@ def _record_uri(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured: datetime | None = None) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) under ``path``.
 
+    ``captured`` is the time that all records state, by default now.
+
     Among records with equal payloads of at least ``min_revisit_bytes`` bytes,
     the one with the smallest page_id is a ``response`` and the others are
     ``revisit`` records that refer to it. Smaller payloads are always
@@ -45,9 +49,10 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     records = rows.join(firsts, "digest")
     revisit = (F.col("bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     uri = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: "), _record_uri(F.col("page_id")), F.lit("\r\nWARC-Target-URI: "), uri,
+        F.lit("\r\nWARC-Record-ID: "), _record_uri(F.col("page_id")), F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), uri,
         F.when(revisit, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "),
             _record_uri(F.col("first_id")))).otherwise(""),
@@ -83,6 +88,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/headers").join(read_payloads(spark, path), "digest")
 
 
+def whole_records(spark: SparkSession, path: str) -> DataFrame:
+    """(page_id, record): the bytes of each record, which one after the other make a WARC file.
+
+    A revisit has no block of its own, as its header says; its payload is that of the record it refers to.
+    """
+    block = F.when(header_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
+    return read_records(spark, path).select(
+        "page_id", F.concat(F.encode("header", "UTF-8"), block, F.lit(b"\r\n\r\n")).alias("record"))
+
+
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: page_id, payload_bytes, payload_digest, record_type and refers_to.
 
