@@ -89,16 +89,42 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(x["doc_ids"], pa.int64()), pa.array(offsets[:-1] + x["start"]), column], ["doc_id", "start", "ids"])
 
 
+def _looked_up(wanted: set[int]):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x in batch.to_pylist():
+                bounds = EliasFano(len(x["doc_ids"]), x["low_bits"], x["low"], x["high"], x["samples"])
+                places = [i for i, doc_id in enumerate(x["doc_ids"]) if doc_id in wanted]
+                ends = [(bounds.select(i - 1) if i else 0, bounds.select(i)) for i in places]
+                ids = [np.frombuffer(x["ids"], f"<u{x['width']}", b - a, a * x["width"]).astype("<u4").tobytes() for a, b in ends]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x["doc_ids"][i] for i in places], pa.int64()), pa.array([x["start"] + a for a, _ in ends], pa.int64()),
+                     pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+    return read
+
+
+def find_tokens(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The rows of :func:`read_tokens` for a few documents; only their own boundaries and ids are decoded."""
+    wanted = F.arrays_overlap("doc_ids", F.lit(doc_ids).cast("array<bigint>"))
+    return _placed_segments(spark, path).where(wanted).mapInArrow(_looked_up(set(doc_ids)), DOCUMENT_SCHEMA)
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Every document of an archive: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``.
 
-    ``ids`` are little-endian unsigned 32-bit integers with the end mark. The
-    start adds up what comes before the partition, the segment and the
-    document. The only table that is sent around has one row for each partition written.
+    ``ids`` are little-endian unsigned 32-bit integers with the end mark.
+    """
+    return _placed_segments(spark, path).mapInArrow(_documents, DOCUMENT_SCHEMA)
+
+
+def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Every segment with ``start``, the number of ids before its partition and before itself in there.
+
+    The only table that is sent around has one row for each partition written.
     """
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
     partitions = segments.groupBy("partition").agg(F.sum("n_ids").alias("total")).select(
         "partition", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     placed = segments.join(F.broadcast(partitions), "partition").withColumn("start", F.col("before") + F.col("first"))
-    return placed.drop("before", "first", "n_ids", "partition").mapInArrow(_documents, DOCUMENT_SCHEMA)
+    return placed.drop("before", "first", "n_ids", "partition")
