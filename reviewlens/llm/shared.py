@@ -15,15 +15,26 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+#: Lets Spark remove the shuffle files of a query as soon as it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, label: str, release: bool = False) -> DataFrame:
     """Write an intermediate result as Parquet in the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs its running tasks only, and
     later readers take just the columns they need. Every call has its own folder.
+    With ``release``, the shuffle files behind the result go at once instead of when Spark next collects garbage.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/corpus-work/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/corpus-work/{label}-{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, str(release or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lower_ascii(text: Column) -> Column:

@@ -14,7 +14,6 @@ be too much for one task, so its stretches are grouped by their bytes in many ta
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +24,11 @@ from .shared import stored
 
 GRAM = 16
 SHALLOW = 24
-#: Shared anchors are looked up in a bitmap of this many bits. When it fills up, more rows than necessary go on.
-BITS = 1 << 26
+#: Shared anchors are looked up in a bitmap, which has a bit for this many bytes of text and a least and a greatest
+#: size in bits. The greatest takes 128 MB; if it fills up, more rows than necessary go on, and results stay the same.
+BYTES_PER_BIT, LEAST_BITS, MOST_BITS = 64, 1 << 26, 1 << 30
+#: Longer texts are searched for anchors in pieces of this many bytes. It must stay below the range of ``_PLACE``.
+PIECE = 1 << 22
 #: Anchors with more different surroundings than this are not sorted in one task.
 CROWDED = 20_000
 _SLICE = 1 << 20
@@ -36,7 +38,19 @@ _PLACE = np.uint64((1 << 28) - 1)
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int):
-    """(text, first start, last start, anchor place, anchor hash) for runs of stretches with one anchor."""
+    """(text, first start, last start, anchor place, anchor hash) for runs of stretches with one anchor.
+
+    A run that crosses the edge of a piece counts as two.
+    """
+    found = []
+    for start in range(0, max(1, len(data) - length + 1), PIECE):
+        piece = data[start:start + PIECE + length - 1]
+        text, *places, anchor = _runs_of_piece(piece, np.clip(offsets - start, 0, len(piece)), length)
+        found.append((text, *(p + start for p in places), anchor))
+    return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found)))
+
+
+def _runs_of_piece(data: np.ndarray, offsets: np.ndarray, length: int):
     count = len(data) - length + 1
     if count < 1:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
@@ -105,22 +119,27 @@ def earliest_owners(group: np.ndarray, stretches: np.ndarray, owners: np.ndarray
     return result
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the bits of all ``key`` values are set."""
+def bitmap_size(text_bytes: int) -> int:
+    """The number of bits, a power of two, for the anchors of so much text."""
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (text_bytes // BYTES_PER_BIT).bit_length()))
+
+
+def _bitmap(keys: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of ``size`` bits in which the bits of all ``key`` values are set."""
     def fill(table: pa.Table) -> pa.Table:
         bits = np.zeros(_SLICE, np.uint8)
         bits[table["bit"].to_numpy() % _SLICE] = 1
         return pa.table({"slice": table["slice"][:1].combine_chunks(), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    bits = keys.select(F.pmod("key", F.lit(BITS)).alias("bit")).distinct().withColumn("slice", F.floor(F.col("bit") / _SLICE))
-    result = np.zeros(BITS // 8, np.uint8)
-    for r in bits.groupBy("slice").applyInArrow(fill, "slice long, bits binary").collect():
+    bits = keys.select(F.pmod("key", F.lit(size)).alias("bit")).distinct().withColumn("slice", F.floor(F.col("bit") / _SLICE))
+    result = np.zeros(size // 8, np.uint8)
+    for r in stored(bits.groupBy("slice").applyInArrow(fill, "slice long, bits binary"), "bitmap", release=True).collect():
         result[r.slice * _SLICE // 8:(r.slice + 1) * _SLICE // 8] = np.frombuffer(r.bits, np.uint8)
     return result
 
 
 def _is_set(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys.view(np.int64) % BITS
+    bit = keys.view(np.int64) % (8 * len(bitmap))
     return (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -174,7 +193,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     known, spark = docs.where("doc_id is not null"), docs.sparkSession
     anchors = known.select(F.explode(anchor_set("text")).alias("key")).groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-    shared = spark.sparkContext.broadcast(_bitmap(anchors))
+    size = bitmap_size(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    shared = spark.sparkContext.broadcast(_bitmap(anchors, size))
     run = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("start", pa.int32()), ("stretches", pa.int32())])
 
     @F.arrow_udf("array<struct<anchor: bigint, same: bigint, start: int, stretches: int>>")
@@ -188,11 +208,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     runs = stored(known.select("doc_id", F.explode(shared_runs("text")).alias("r")).select("doc_id", "r.*"), "shared-runs")
     # Equal surroundings count once from here on, so a passage in very many documents is one row.
-    distinct = stored(runs.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "surroundings")
+    distinct = stored(runs.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "surroundings", release=True)
     several = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select(
         "anchor", F.lit(True).alias("differs"), (F.col("rows") > CROWDED).alias("crowded"))
-    distinct = stored(distinct.join(several, "anchor", "left").where("differs or last > owner").drop("last"), "repeated-surroundings")
-    wanted = spark.sparkContext.broadcast(_bitmap(distinct.where("differs").select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key"))))
+    distinct = stored(distinct.join(several, "anchor", "left").where("differs or last > owner").drop("last"), "repeated-surroundings", release=True)
+    wanted = spark.sparkContext.broadcast(_bitmap(distinct.where("differs").select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key")), size))
     part = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("place", pa.int32()), ("part", pa.binary())])
 
     @F.arrow_udf("array<struct<anchor: bigint, same: bigint, place: int, part: binary>>")
@@ -239,10 +259,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchors[i:i + 10_000]), table["same"][i:i + 10_000].combine_chunks(),
                                               pa.array(found[i:i + 10_000], pa.list_(pa.int64()))], ["anchor", "same", "owners"])
 
-    crowded = distinct.where("crowded").select("anchor", "crowded").distinct()
+    crowded = stored(distinct.where("crowded").select("anchor", "crowded").distinct(), "crowded-anchors", release=True)
     spread = None
     if not crowded.isEmpty():
-        parts = stored(parts.join(F.broadcast(crowded), "anchor", "left"), "parts")
+        parts = stored(parts.join(crowded, "anchor", "left"), "parts")
         spread = crowded_owners(parts.where("crowded"), length)
         parts = parts.where("crowded is null").drop("crowded")
     sorted_parts = (parts.repartition("anchor").sortWithinPartitions("anchor")
@@ -250,29 +270,34 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if spread is not None:
         sorted_parts = sorted_parts.union(spread)
     # Parts that came by chance belong to anchors with one surrounding, whose owner is known already.
-    owners = (distinct.join(sorted_parts, ["anchor", "same"], "left")
-              .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")))
-    later = F.coalesce(F.transform("owners", lambda o: o < F.col("doc_id")), F.array_repeat(F.col("owner") < F.col("doc_id"), F.col("stretches")))
-    repeated = (runs.join(owners, ["anchor", "same"]).select("doc_id", "start", later.alias("later")).where(F.array_contains("later", True))
-                .groupBy("doc_id").agg(F.collect_set(F.struct("start", "later")).alias("runs")))
+    owners = stored(distinct.join(sorted_parts, ["anchor", "same"], "left")
+                    .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")), "owners", release=True)
+    # The stretches of a run all overlap, so those that repeat cover one span, from the first of them to the last.
+    later = F.transform("owners", lambda o: o < F.col("doc_id"))
+    one_owner = F.col("owners").isNull()
+    first = F.when(one_owner, F.lit(1)).otherwise(F.array_position(later, True))
+    last = F.when(one_owner, F.col("stretches")).otherwise(F.size("owners") + 1 - F.array_position(F.reverse(later), True))
+    # The least owner of a surrounding's stretches may be smaller than the earliest document with all of it.
+    repeats = F.when(one_owner, F.col("owner") < F.col("doc_id")).otherwise(F.array_contains(later, True))
+    spans = stored(runs.join(owners, ["anchor", "same"]).where(repeats).select(
+        "doc_id", (F.col("start") + first - 1).cast("int").alias("start"), (F.col("start") + last - 1 + length).cast("int").alias("end")),
+        "repeated-spans", release=True)
+    repeated = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts, runs):
+        for text, found in zip(texts, spans):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
             depth = np.zeros(len(data) + 1, np.int64)
             if found.is_valid:
-                starts, later = found.values.flatten()
-                sizes = later.value_lengths().to_numpy()
-                at = np.repeat(starts.to_numpy() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                at = at[later.flatten().to_numpy(zero_copy_only=False)]
-                at = at[at + length <= len(data)]
-                np.add.at(depth, at, 1)
-                np.add.at(depth, at + length, -1)
+                starts, ends = (x.to_numpy() for x in found.values.flatten())
+                inside = ends <= len(data)
+                np.add.at(depth, starts[inside], 1)
+                np.add.at(depth, ends[inside], -1)
             gone = np.cumsum(depth)[:-1] > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append({"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": spans, "kept": data[~gone].tobytes()})
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    return docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "runs").alias("c")).select("doc_id", "c.*")
+    return docs.join(repeated, "doc_id", "left").select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*")
