@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .byte_words import blocks, mixed, span_hashes
-from .shared import stored
+from .shared import Workspace, stored
 
 GRAM = 16
 SHALLOW = 24
@@ -70,8 +71,8 @@ def _runs_of_piece(data: np.ndarray, offsets: np.ndarray, length: int):
     return np.searchsorted(offsets, first, "right") - 1, first, last, anchor[first], hashes[anchor[first]]
 
 
-def blind_trie_classes(texts: list[bytes], depth: int) -> list[int]:
-    """For texts that agree before ``depth``: the index of the first equal text of each.
+def blind_trie_classes(texts: list[bytes]) -> list[int]:
+    """For texts of one length: the index of the first equal text of each.
 
     Inner nodes hold only the place at which their texts differ. A text walks down by
     those places alone, is compared once with the leaf it reaches, and then branches off
@@ -86,7 +87,7 @@ def blind_trie_classes(texts: list[bytes], depth: int) -> list[int]:
         if other == text:
             found.append(node)
             continue
-        place = next(k for k in range(depth, len(text)) if text[k] != other[k])
+        place = next(k for k in range(len(text)) if text[k] != other[k])
         parent, node = None, root
         while isinstance(node, list) and node[0] < place:
             parent, node = node, node[1][text[node[0]]]
@@ -102,20 +103,43 @@ def blind_trie_classes(texts: list[bytes], depth: int) -> list[int]:
     return found
 
 
+def tied(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose keys another row has too, in sorted order, and where each group of equals starts among them."""
+    order = np.lexsort(keys[::-1])
+    change = np.ones(len(order) + 1, bool)
+    change[1:-1] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])
+    several = ~(change[:-1] & change[1:])
+    return order[several], np.flatnonzero(change[:-1][several])
+
+
 def earliest_owners(group: np.ndarray, stretches: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each row of ``stretches`` (bytes), the smallest owner of an equal row of the same group."""
-    keys = np.ascontiguousarray(stretches[:, :SHALLOW]).view(">u8")
-    order = np.lexsort((*keys.T[::-1], group))
-    same = (group[order][1:] == group[order][:-1]) & (keys[order][1:] == keys[order][:-1]).all(axis=1)
-    starts = np.flatnonzero(np.append(True, ~same))
+    """For each row of ``stretches`` (bytes), the smallest owner of an equal row of the same group.
+
+    Sorts by eight bytes at a time and goes on with those that are still tied. Past the
+    shallow depth, only ties whose stretches are not all equal need a blind trie.
+    """
     result = owners.copy()
-    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
-        if b - a > 1:
-            rows = order[a:b]
-            first = np.array(blind_trie_classes([stretches[r].tobytes() for r in rows], SHALLOW))
-            least = np.full(b - a, np.iinfo(np.int64).max)
-            np.minimum.at(least, first, owners[rows])
-            result[rows] = least[first]
+    rows, starts = tied(group)
+    for depth in range(0, SHALLOW, 8):
+        keys = np.ascontiguousarray(stretches[rows, depth:depth + 8]).view(">u8").ravel().astype(np.uint64)
+        order, next_starts = tied(np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows)))), keys)
+        rows, starts = rows[order], next_starts
+    if not len(rows):
+        return result
+    sizes = np.diff(np.append(starts, len(rows)))
+    deep = stretches[rows, SHALLOW:]
+    alike = np.logical_and.reduceat((deep == np.repeat(deep[starts], sizes, axis=0)).all(axis=1), starts)
+    least = np.repeat(np.minimum.reduceat(owners[rows], starts), sizes)
+    settled = np.repeat(alike, sizes)
+    result[rows[settled]] = least[settled]
+    mixed_ties = ~alike & (sizes > 2)  # two that differ are settled too
+    for a, size in zip(starts[mixed_ties].tolist(), sizes[mixed_ties].tolist()):
+        some, raw, width = rows[a:a + size], deep[a:a + size].tobytes(), deep.shape[1]
+        first = blind_trie_classes([raw[i:i + width] for i in range(0, len(raw), width)])
+        least = {}
+        for leaf, owner in zip(first, owners[some].tolist()):
+            least[leaf] = min(owner, least.get(leaf, owner))
+        result[some] = [least[leaf] for leaf in first]
     return result
 
 
@@ -124,7 +148,7 @@ def bitmap_size(text_bytes: int) -> int:
     return min(MOST_BITS, max(LEAST_BITS, 1 << (text_bytes // BYTES_PER_BIT).bit_length()))
 
 
-def _bitmap(keys: DataFrame, size: int) -> np.ndarray:
+def _bitmap(keys: DataFrame, size: int, work: Workspace, label: str) -> np.ndarray:
     """A bitmap of ``size`` bits in which the bits of all ``key`` values are set."""
     def fill(table: pa.Table) -> pa.Table:
         bits = np.zeros(_SLICE, np.uint8)
@@ -133,7 +157,7 @@ def _bitmap(keys: DataFrame, size: int) -> np.ndarray:
 
     bits = keys.select(F.pmod("key", F.lit(size)).alias("bit")).distinct().withColumn("slice", F.floor(F.col("bit") / _SLICE))
     result = np.zeros(size // 8, np.uint8)
-    for r in stored(bits.groupBy("slice").applyInArrow(fill, "slice long, bits binary"), "bitmap", release=True).collect():
+    for r in work.stored(bits.groupBy("slice").applyInArrow(fill, "slice long, bits binary"), label).collect():
         result[r.slice * _SLICE // 8:(r.slice + 1) * _SLICE // 8] = np.frombuffer(r.bits, np.uint8)
     return result
 
@@ -192,9 +216,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.array(found, pa.list_(pa.int64()))
 
     known, spark = docs.where("doc_id is not null"), docs.sparkSession
+    work = Workspace(spark)
     anchors = known.select(F.explode(anchor_set("text")).alias("key")).groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
     size = bitmap_size(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    shared = spark.sparkContext.broadcast(_bitmap(anchors, size))
+    shared = spark.sparkContext.broadcast(_bitmap(anchors, size, work, "shared-anchors"))
     run = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("start", pa.int32()), ("stretches", pa.int32())])
 
     @F.arrow_udf("array<struct<anchor: bigint, same: bigint, start: int, stretches: int>>")
@@ -206,13 +231,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             found.append(_per_text(text, len(offsets) - 1, pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(run))))
         return _joined(found, run)
 
-    runs = stored(known.select("doc_id", F.explode(shared_runs("text")).alias("r")).select("doc_id", "r.*"), "shared-runs")
+    runs = work.stored(known.select("doc_id", F.explode(shared_runs("text")).alias("r")).select("doc_id", "r.*"), "shared-runs")
     # Equal surroundings count once from here on, so a passage in very many documents is one row.
-    distinct = stored(runs.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "surroundings", release=True)
+    distinct = work.stored(runs.groupBy("anchor", "same").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "surroundings")
     several = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select(
         "anchor", F.lit(True).alias("differs"), (F.col("rows") > CROWDED).alias("crowded"))
-    distinct = stored(distinct.join(several, "anchor", "left").where("differs or last > owner").drop("last"), "repeated-surroundings", release=True)
-    wanted = spark.sparkContext.broadcast(_bitmap(distinct.where("differs").select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key")), size))
+    distinct = work.stored(distinct.join(several, "anchor", "left").where("differs or last > owner").drop("last"), "repeated-surroundings")
+    work.remove("surroundings")
+    wanted = spark.sparkContext.broadcast(_bitmap(distinct.where("differs").select(F.col("same").bitwiseXOR(F.xxhash64("owner")).alias("key")), size, work, "wanted-parts"))
     part = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("place", pa.int32()), ("part", pa.binary())])
 
     @F.arrow_udf("array<struct<anchor: bigint, same: bigint, place: int, part: binary>>")
@@ -247,11 +273,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def sort_anchors(table):
         anchors, places = table["anchor"].to_numpy(), table["place"].to_numpy()
-        texts = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["part"]]
-        sizes = np.array([len(x) - length + 1 for x in texts])
-        stretches = np.concatenate([np.lib.stride_tricks.sliding_window_view(x, length) for x in texts])
+        part_bytes = pc.binary_length(table["part"]).to_numpy().astype(np.int64)
+        sizes = part_bytes - length + 1
         bounds = np.cumsum(sizes)
-        offset = np.repeat(places, sizes) - (np.arange(bounds[-1]) - np.repeat(bounds - sizes, sizes))
+        number = np.arange(bounds[-1]) - np.repeat(bounds - sizes, sizes)
+        data = np.frombuffer(b"".join(table["part"].to_pylist()), np.uint8)
+        stretches = np.lib.stride_tricks.sliding_window_view(data, length)[np.repeat(np.cumsum(part_bytes) - part_bytes, sizes) + number]
+        offset = np.repeat(places, sizes) - number
         group = np.repeat(anchors, sizes) * 64 + offset
         owners = earliest_owners(group, stretches, np.repeat(table["owner"].to_numpy(), sizes))
         found = np.split(owners, bounds[:-1])
@@ -259,10 +287,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchors[i:i + 10_000]), table["same"][i:i + 10_000].combine_chunks(),
                                               pa.array(found[i:i + 10_000], pa.list_(pa.int64()))], ["anchor", "same", "owners"])
 
-    crowded = stored(distinct.where("crowded").select("anchor", "crowded").distinct(), "crowded-anchors", release=True)
+    crowded = work.stored(distinct.where("crowded").select("anchor", "crowded").distinct(), "crowded-anchors")
     spread = None
     if not crowded.isEmpty():
-        parts = stored(parts.join(crowded, "anchor", "left"), "parts")
+        parts = work.stored(parts.join(crowded, "anchor", "left"), "parts")
         spread = crowded_owners(parts.where("crowded"), length)
         parts = parts.where("crowded is null").drop("crowded")
     sorted_parts = (parts.repartition("anchor").sortWithinPartitions("anchor")
@@ -270,8 +298,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if spread is not None:
         sorted_parts = sorted_parts.union(spread)
     # Parts that came by chance belong to anchors with one surrounding, whose owner is known already.
-    owners = stored(distinct.join(sorted_parts, ["anchor", "same"], "left")
-                    .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")), "owners", release=True)
+    owners = work.stored(distinct.join(sorted_parts, ["anchor", "same"], "left")
+                    .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")), "owners")
+    work.remove("repeated-surroundings", "parts")
     # The stretches of a run all overlap, so those that repeat cover one span, from the first of them to the last.
     later = F.transform("owners", lambda o: o < F.col("doc_id"))
     one_owner = F.col("owners").isNull()
@@ -279,9 +308,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     last = F.when(one_owner, F.col("stretches")).otherwise(F.size("owners") + 1 - F.array_position(F.reverse(later), True))
     # The least owner of a surrounding's stretches may be smaller than the earliest document with all of it.
     repeats = F.when(one_owner, F.col("owner") < F.col("doc_id")).otherwise(F.array_contains(later, True))
-    spans = stored(runs.join(owners, ["anchor", "same"]).where(repeats).select(
+    spans = work.stored(runs.join(owners, ["anchor", "same"]).where(repeats).select(
         "doc_id", (F.col("start") + first - 1).cast("int").alias("start"), (F.col("start") + last - 1 + length).cast("int").alias("end")),
-        "repeated-spans", release=True)
+        "repeated-spans")
+    work.remove("shared-runs", "owners")
     repeated = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
