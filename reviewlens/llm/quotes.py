@@ -3,7 +3,8 @@
 Quoted lines start with one ``>`` per level. A quoted passage, with one level taken
 off, is the message it comes from, so the hash of its normalised text finds that
 message by a join. Where only part of a message is quoted, its paragraphs, lines and sentences
-are looked up the same way. Replies then form trees, and each message keeps only its own words.
+are looked up the same way. Of several messages that say the same, the nearest earlier one counts.
+Replies then form trees, and each message keeps only its own words.
 """
 
 from __future__ import annotations
@@ -12,10 +13,15 @@ import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared import stored
+from .shared import Workspace
+
+#: A part of fewer characters that several earlier messages have says too little to link a reply.
+SHORT_PART = 12
+#: Messages are searched in so many ranges of ids, so that a sentence which very many messages have is spread over tasks.
+ID_RANGES = 512
 
 _LEVEL = re.compile(r"((?:>[ \t]?)*)(.*)", re.DOTALL)
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。!?])")
@@ -27,62 +33,61 @@ def quote_level(line: str) -> tuple[int, str]:
     return marks.count(">"), rest
 
 
-def passage_hash(lines: list[str]) -> bytes | None:
-    """A hash that case and white space don't change; None without words."""
-    words = " ".join(lines).lower().split()
-    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if words else None
+def passage_key(text: str, level: int | str = "whole") -> tuple[int, int] | None:
+    """A hash that case and white space don't change, and the length it stands for; None without words."""
+    words = " ".join(text.lower().split())
+    digest = hashlib.blake2b(f"{level} {words}".encode(), digest_size=8).digest()
+    return (int.from_bytes(digest, "big", signed=True), len(words)) if words else None
 
 
-def part_hashes(lines: list[tuple[int, str]]) -> dict[int, int]:
-    """A hash of each paragraph, line and sentence with its level, and its number of words.
+def part_keys(lines: list[tuple[int, str]]) -> set[tuple[int, int]]:
+    """The :func:`passage_key` of each paragraph, line and sentence with its level.
 
     A paragraph ends at a blank line or where the level changes.
     """
-    found, paragraph, before = {}, [], 0
+    found, paragraph, before = set(), [], 0
     for level, line in [*lines, (0, "")]:
         if paragraph and (level != before or not line.strip()):
             whole = "\n".join(paragraph)
-            for part in {whole, *paragraph, *_SENTENCE_END.split(whole)}:
-                if words := part.lower().split():
-                    digest = hashlib.blake2b(f"{before} {' '.join(words)}".encode(), digest_size=8).digest()
-                    found[int.from_bytes(digest, "big", signed=True)] = len(words)
+            found.update(passage_key(part, before) for part in {whole, *paragraph, *_SENTENCE_END.split(whole)})
             paragraph = []
         if line.strip():
             paragraph.append(line)
         before = level
-    return found
+    return found - {None}
 
 
 def parse_message(text: str | None) -> dict:
-    """The message's own words, the hashes it can be found by, and the hashes of what it quotes.
+    """The message's own words, the keys it can be found by, and the keys of what it quotes.
 
-    ``body`` covers the nested quotes too and ``own`` leaves them out. Each quoted passage
-    has the same two, so replies that cut deeper quotes away are still linked. ``parts`` are
-    the message's :func:`part_hashes`, and ``quoted_parts`` those of its quotes with one level taken off.
+    A message is found by all its text, by its own words alone, and by its parts. So is a quoted
+    passage, with one level taken off: ``kind`` 0 covers its deeper levels too, 1 leaves them out, so replies
+    that cut deeper quotes away are still linked, and 2 is a part.
     """
     lines = [quote_level(x) for x in (text or "").splitlines()]
-    own = [x for level, x in lines if not level]
-    quotes, passage = [], []
+    own = "\n".join(x for level, x in lines if not level)
+    known = {passage_key("\n".join(x for _, x in lines)), passage_key(own), *part_keys(lines)} - {None}
+    quoted, passage = set(), []
     for level, line in [*lines, (0, "")]:
         if level:
             passage.append((level, line))
         elif passage:
-            quotes.append({"body": passage_hash([x for _, x in passage]), "own": passage_hash([x for n, x in passage if n == 1])})
+            quoted.add((0, passage_key("\n".join(x for _, x in passage))))
+            quoted.add((1, passage_key("\n".join(x for n, x in passage if n == 1))))
             passage = []
-    quoted = part_hashes([(level - 1, x) if level else (0, "") for level, x in lines]) if quotes else {}
-    return {"said": "\n".join(own).strip(), "body": passage_hash([x for _, x in lines]), "own": passage_hash(own), "quotes": quotes,
-            "parts": list(part_hashes(lines)), "quoted_parts": [{"part": h, "words": n} for h, n in quoted.items()]}
+    if quoted:
+        quoted.update((2, key) for key in part_keys([(level - 1, x) if level else (0, "") for level, x in lines]))
+    return {"said": own.strip(), "known": [key for key, _ in known],
+            "quoted": [{"kind": kind, "key": key[0], "length": key[1]} for kind, key in quoted if key]}
 
 
 def _parsed(texts: pa.Array) -> pa.Array:
-    keys = [("body", pa.binary()), ("own", pa.binary())]
+    quoted = pa.struct([("kind", pa.int32()), ("key", pa.int64()), ("length", pa.int32())])
     return pa.array([parse_message(t.as_py()) for t in texts],
-                    pa.struct([("said", pa.string()), *keys, ("quotes", pa.list_(pa.struct(keys))), ("parts", pa.list_(pa.int64())),
-                               ("quoted_parts", pa.list_(pa.struct([("part", pa.int64()), ("words", pa.int32())])))]))
+                    pa.struct([("said", pa.string()), ("known", pa.list_(pa.int64())), ("quoted", pa.list_(quoted))]))
 
 
-PARSED = ("struct<said: string, body: binary, own: binary, quotes: array<struct<body: binary, own: binary>>, "
-          "parts: array<bigint>, quoted_parts: array<struct<part: bigint, words: int>>>")
+PARSED = "struct<said: string, known: array<bigint>, quoted: array<struct<kind: int, key: bigint, length: int>>>"
 
 
 def first_messages(links: DataFrame) -> DataFrame:
@@ -91,54 +96,72 @@ def first_messages(links: DataFrame) -> DataFrame:
     Every round doubles how far a message sees, so long chains take few rounds.
     Messages that have reached the end of their chain stay out of later rounds.
     """
+    work, turn = Workspace(links.sparkSession), 0
     going = every = links.withColumnRenamed("reply_to", "top")
     ended = going.where("false")
     while True:
         further = every.select(F.col("message_id").alias("top"), F.col("top").alias("next"))
-        seen = stored(going.join(further, "top", "left").select(
-            "message_id", F.coalesce("next", "top").alias("top"), F.col("next").isNotNull().alias("moved")), "tops")
+        seen = work.stored(going.join(further, "top", "left").select(
+            "message_id", F.coalesce("next", "top").alias("top"), F.col("next").isNotNull().alias("moved")), f"tops-{turn}")
         ended = ended.union(seen.where("not moved").drop("moved"))
-        going = seen.where("moved").drop("moved")
+        going, turn = seen.where("moved").drop("moved"), turn + 1
         if going.isEmpty():
             return ended
         every = ended.union(going)
 
 
-def part_links(rows: DataFrame) -> DataFrame:
-    """(message_id, reply_to) for parsed messages that quote a part of an earlier one in the same place.
+def id_range(messages: DataFrame) -> Column:
+    """The number of the range that ``message_id`` lies in; the ranges hold about equally many messages."""
+    steps = [i / ID_RANGES for i in range(1, ID_RANGES)]
+    bounds = messages.agg(F.percentile_approx("message_id", steps, 10 * ID_RANGES)).first()[0] or []
+    return F.size(F.filter(F.lit(sorted(set(bounds))).cast("array<bigint>"), lambda b: b < F.col("message_id")))
+
+
+def nearest_earlier(known: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with ``first`` and ``last``, the first and the nearest earlier message that has the key.
 
-    Parts that only one message has count first, then those with more words.
+    Both tables have ``key``, ``message_id`` and its ``range``. Ranges are searched apart from each other; what
+    lies in earlier ranges comes from one row for each key and range.
     """
-    known = stored(rows.select("message_id", "place", F.explode("parts").alias("part")).groupBy("place", "part")
-                   .agg(F.min("message_id").alias("original"), (F.min("message_id") < F.max("message_id")).alias("common")), "message-parts")
-    quoted = rows.select("message_id", "place", F.explode("quoted_parts").alias("q")).select("message_id", "place", "q.*")
-    same = (quoted["part"] == known["part"]) & quoted["place"].eqNullSafe(known["place"])
-    return (quoted.join(known, same).where("original < message_id").groupBy("message_id")
-            .agg(F.min(F.struct("common", -F.col("words"), "original"))["original"].alias("reply_to")))
+    rows = quoted.withColumn("has", F.lit(None).cast("long")).unionByName(
+        known.withColumn("has", F.col("message_id")), allowMissingColumns=True)
+    before = Window.partitionBy("key", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    near = rows.select("*", F.min("has").over(before).alias("near_first"), F.max("has").over(before).alias("near_last"))
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    far = (rows.groupBy("key", "range").agg(F.min("has").alias("low"), F.max("has").alias("high"))
+           .select("key", "range", F.min("low").over(earlier).alias("far_first"), F.max("high").over(earlier).alias("far_last")))
+    return (near.where("has is null").join(far, ["key", "range"])
+            .select(*quoted.columns, F.coalesce("far_first", "near_first").alias("first"), F.coalesce("near_last", "far_last").alias("last"))
+            .where("last is not null"))
 
 
 def link_quotes(messages: DataFrame, within: str) -> DataFrame:
     """(conversation_id, message_id, reply_to, text) for messages with ``message_id``, ``text`` and the column ``within``.
 
-    A message replies to the earliest earlier message in the same ``within``
-    (a mailbox or channel) whose text it quotes; whole quotes count before those with deeper
-    levels cut away, and both before quotes of a part (see :func:`part_links`). Ids grow with time, so ordering a conversation by message_id
+    A message replies to the nearest earlier message in the same ``within``
+    (a mailbox or channel) whose text it quotes. Whole quotes count before those with deeper
+    levels cut away, and both before quotes of a part. Of these, parts that only one
+    earlier message has count first, then longer ones; a part of under :data:`SHORT_PART` characters that several have links nothing.
+    Ids grow with time, so ordering a conversation by message_id
     puts every reply after its original. ``conversation_id`` is its first message. ``text`` has no
     quotes. Messages that quote nothing known start conversations of their own. NULL
-    text is empty. Repeated rows are returned each time.
+    text is empty. Repeated rows are returned each time; rows without an id link nothing.
     """
-    rows = stored(messages.select("message_id", F.col(f"`{within}`").alias("place"), F.arrow_udf(_parsed, PARSED)("text").alias("m"))
-                  .select("message_id", "place", "m.*"), "messages")
-    known = (rows.select("message_id", "place", F.explode(F.array("body", "own")).alias("hash")).where("hash is not null")
-             .groupBy("place", "hash").agg(F.min("message_id").alias("original")))
-    quoted = (rows.select("message_id", "place", F.explode("quotes").alias("q"))
-              .select("message_id", "place", F.posexplode(F.array("q.body", "q.own")).alias("rank", "hash")))
-    same = (quoted["hash"] == known["hash"]) & quoted["place"].eqNullSafe(known["place"])
-    whole = stored(quoted.join(known, same).where("original < message_id").groupBy("message_id")
-                   .agg(F.min(F.struct("rank", "original"))["original"].alias("reply_to")), "whole-replies")
-    rest = rows.join(whole.select("message_id", F.lit(True).alias("linked")), "message_id", "left")
-    rest = rest.withColumn("quoted_parts", F.when(F.col("linked").isNull(), F.col("quoted_parts")))
-    links = stored(whole.union(part_links(rest)), "replies")
+    work = Workspace(messages.sparkSession)
+    rows = work.stored(messages.select("message_id", F.col(f"`{within}`").alias("place"), F.arrow_udf(_parsed, PARSED)("text").alias("m"))
+                       .select("message_id", "place", "m.*"), "messages")
+    placed = rows.where("message_id is not null").withColumn("range", id_range(rows))
+    key = F.xxhash64("place", "key").alias("key")
+    quoted = (placed.select("message_id", "range", "place", F.explode("quoted").alias("q")).select("message_id", "range", "place", "q.*")
+              .select("message_id", "range", key, "kind", "length"))
+    known = placed.select("message_id", "range", "place", F.explode("known").alias("key")).select("message_id", "range", key)
+    # Most sentences are never quoted; only the others go on.
+    known = work.stored(known.join(quoted.select("key").distinct(), "key", "left_semi"), "quoted-keys")
+    common = F.col("first") < F.col("last")
+    best = F.min(F.struct("kind", common.alias("common"), -F.col("length"), -F.col("last"), "last"))["last"]
+    links = work.stored(nearest_earlier(known, quoted).where((F.col("kind") < 2) | ~common | (F.col("length") >= SHORT_PART))
+                        .groupBy("message_id").agg(best.alias("reply_to")), "replies")
+    work.remove("quoted-keys")
     threads = first_messages(links)
     return (rows.join(links, "message_id", "left").join(threads, "message_id", "left")
             .select(F.coalesce("top", "message_id").alias("conversation_id"), "message_id", "reply_to", F.col("said").alias("text")))

@@ -1,4 +1,7 @@
-from reviewlens.llm.quotes import first_messages, link_quotes, quote_level
+import random
+
+from reviewlens.llm import quotes
+from reviewlens.llm.quotes import first_messages, link_quotes, nearest_earlier, quote_level
 
 # Made-up chat messages that quote each other.
 ROWS = [
@@ -13,8 +16,8 @@ def test_threads_and_own_words(spark):
     df = spark.createDataFrame([(*r, "x") for r in ROWS], "message_id long, channel string, text string, body string")
     found = link_quotes(df, "channel").collect()
     assert len(found) == len(ROWS)
-    assert {r.message_id: r.reply_to for r in found if r.reply_to} == {2: 1, 3: 2, 4: 2, 6: 5, 11: 10, 13: 1}
-    assert {r.message_id for r in found if r.conversation_id == 1} == {1, 2, 3, 4, 13}
+    assert {r.message_id: r.reply_to for r in found if r.reply_to} == {2: 1, 3: 2, 4: 2, 6: 5, 11: 10, 13: 12}
+    assert {r.message_id for r in found if r.conversation_id == 1} == {1, 2, 3, 4}
     said = {r.message_id: r.text for r in found}
     assert said[3] == "Fine." and said[8] == "" and said[13] == "" and not any(">" in t for t in said.values())
 
@@ -30,11 +33,37 @@ PART_ROWS = [
 def test_quotes_of_a_part_are_linked(spark):
     df = spark.createDataFrame([(i, "box", t) for i, t in PART_ROWS], "message_id long, channel string, text string")
     found = {r.message_id: r for r in link_quotes(df, "channel").collect()}
-    assert {i: r.reply_to for i, r in found.items() if r.reply_to} == {3: 1, 4: 1, 5: 2, 6: 2, 7: 1, 8: 5}
+    assert {i: r.reply_to for i, r in found.items() if r.reply_to} == {3: 1, 4: 1, 5: 2, 6: 2, 7: 1, 8: 6}
     assert {i: r.conversation_id for i, r in found.items()} == {1: 1, 2: 2, 3: 1, 4: 1, 5: 2, 6: 2, 7: 1, 8: 2, 9: 9}
     assert found[4].text == "I can.\nFor now."
 
 
+# Made-up chat messages: the same answer in two conversations, quoted whole, with its own quote, and in part.
+ANSWERS = [
+    (1, "Is the shop open today?"), (2, "> Is the shop open today?\nYes, sure."), (3, "> Yes, sure.\nThanks."),
+    (4, "Can you bring the ladder?"), (5, "> Can you bring the ladder?\nYes, sure."), (6, "> Yes, sure.\nGreat."),
+    (7, "> > Is the shop open today?\n> Yes, sure.\nUntil when?"), (8, "Yes, sure. I forgot the key."), (9, "> Yes, sure.\n> Never mind.\nHm.")]
+
+
+def test_equal_answers_stay_in_their_conversations(spark, monkeypatch):
+    df = spark.createDataFrame([(i, "box", t) for i, t in ANSWERS], "message_id long, channel string, text string")
+    for ranges in (2, 4, 512):
+        monkeypatch.setattr(quotes, "ID_RANGES", ranges)
+        found = {r.message_id: r for r in link_quotes(df, "channel").collect()}
+        assert {i: r.reply_to for i, r in found.items() if r.reply_to} == {2: 1, 3: 2, 5: 4, 6: 5, 7: 2}
+        assert {i: r.conversation_id for i, r in found.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 1, 8: 8, 9: 9}
+
+
+def test_nearest_earlier_message_matches_brute_force(spark):
+    choose = random.Random(3)
+    known = [(choose.randrange(6) ** 2 % 5, i) for i in choose.sample(range(300), 120)]
+    asked = [(choose.randrange(6), i) for i in range(0, 300, 2)]
+    frame = lambda rows: spark.createDataFrame([(k, i, i // 40) for k, i in rows], "key long, message_id long, range int")
+    found = {(r.key, r.message_id): (r.first, r.last) for r in nearest_earlier(frame(known), frame(asked)).collect()}
+    expected = {(k, i): [j for key, j in known if key == k and j < i] for k, i in asked}
+    assert found == {k: (min(v), max(v)) for k, v in expected.items() if v}
+
+
 def test_levels():
     assert quote_level("> > >x > y") == (3, "x > y") and quote_level("a > b") == (0, "a > b") and quote_level("") == (0, "")
 
