@@ -34,8 +34,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return docs.where(F.size(benchmark_matches(F.col("text"), load_table(spark, root, "benchmark"))) == 0)
+    """Drop the documents that contain a benchmark item, known by a digest of their text, so that rows without an id count too."""
+    texts = docs.select(F.md5("text").alias("doc_id"), "text")
+    leaks = benchmark_matches(texts, load_table(spark, root, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.md5(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,10 +7,14 @@ worth checking, and Myers' bit-parallel algorithm measures the edit distance the
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shared import stored
+
 MATCHES = "array<struct<item_id: bigint, edits: int>>"
 
 
@@ -85,26 +89,27 @@ class ItemMatcher:
         return [{"item_id": k, "edits": v} for k, v in sorted(found.items())]
 
 
-def benchmark_matches(text: Column, benchmark: DataFrame, error_rate: float = 0.05, block_items: int = 50_000) -> Column:
-    """Per text: the benchmark items it contains, each with its least number of edits found.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, block_chars: int = 4_000_000) -> DataFrame:
+    """(doc_id, item_id, edits): the benchmark items that each text contains, with the least number of edits found.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case and white space don't
+    ``docs`` has ``doc_id`` (of any type) and ``text``, ``benchmark`` has ``item_id`` and ``text``. Case and white space don't
     count. An item of ``n`` characters may have ``n * error_rate`` edits. Empty and NULL
-    items match nothing; empty and NULL texts contain nothing; items with equal
-    ids count as one. Items go to the tasks in blocks of about
-    ``block_items``, so a task's memory doesn't grow with the benchmark.
+    items match nothing; empty and NULL texts contain nothing; items with equal ids
+    count as one. Repeated documents are listed each time. Every block of items, of about ``block_chars`` characters, has a job of its own that
+    reads the documents and writes what it finds. So neither a task's memory nor the driver's grows with the benchmark.
     """
-    items = benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
-    parts = items.count() // block_items + 1
+    items = benchmark.where("item_id is not null AND text is not null").select(F.col("item_id").cast("long"), "text").distinct()
+    blocks = (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // block_chars + 1
     found = []
-    for part in range(parts):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        found.append(_matcher([(r.item_id, normalised(r.text)) for r in block], error_rate)(text))
-    return found[0] if parts == 1 else F.concat(*found)
+    for number in range(blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).collect()
+        matches = _matcher([(r.item_id, normalised(r.text)) for r in block], error_rate)
+        found.append(stored(docs.select("doc_id", F.explode(matches("text")).alias("m")).select("doc_id", "m.item_id", "m.edits"), "leaks"))
+    return reduce(DataFrame.union, found)
 
 
 def _matcher(items: list[tuple[int, str]], error_rate: float):
-    built = []  # once for each Python worker and block
+    built = []  # once for each task
 
     @F.arrow_udf(MATCHES)
     def matches(texts: pa.Array) -> pa.Array:

@@ -72,8 +72,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per document and benchmark item that it contains, with the number of edits."""
     docs = load_table(spark, root, "documents", ["doc_id", "text"])
-    found = decontaminate.benchmark_matches(F.col("text"), load_table(spark, root, "benchmark"))
-    return docs.select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.item_id", "match.edits")
+    return decontaminate.benchmark_matches(docs, load_table(spark, root, "benchmark"))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from .shared import WORD_PATTERN
 
-#: Every source's keys are cut into this many ranges, which are sorted apart from each other.
+#: Keys are cut into this many ranges for each factor of e, which are sorted apart from each other.
 KEY_RANGES = 1024
+#: Quality weights beyond these bounds count as the bound.
+LEAST_WEIGHT, MOST_WEIGHT = 1e-9, 1e9
 
 
 def word_count(text: Column) -> Column:
@@ -28,6 +30,15 @@ def punctuation_weight(text: Column) -> Column:
     return 1.0 / (1.0 + symbols / F.greatest(F.lit(1), word_count(text)))
 
 
+def key_range(key: Column) -> Column:
+    """The number of the range that an exponential key lies in, rising with the key.
+
+    The logarithm of ``-ln(u)`` has a density of at most 1/e, and a weight only shifts it. So whatever the
+    weights are, a range is expected to hold at most one of ``e * KEY_RANGES`` documents of a source.
+    """
+    return F.floor(F.log(key) * KEY_RANGES)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
                    max_epochs: float = 2.0) -> DataFrame:
     """Word budgets: (source, source_size) to the same with ``target``.
@@ -62,19 +73,20 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, id_col: str = "do
     """Every document with ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes, repeats counted).
 
     ``weight`` is the quality weight (default: :func:`punctuation_weight`);
-    NULL or non-positive weights count as very small. Documents are taken whole;
+    NULL, NaN or non-positive weights count as very small. Documents are taken whole;
     the one at the edge of the budget is in if at least half of it fits. Empty and NULL
     texts have size 0 and take nothing. Repeated rows count each time. A large
     source is sorted in ranges of keys, never in one task. Input columns named
     like a result column are replaced.
     """
     weight = punctuation_weight(F.col(f"`{text_col}`")) if weight is None else weight
-    weight = F.greatest(F.coalesce(weight.cast("double"), F.lit(1e-9)), F.lit(1e-9))
+    weight = F.nanvl(F.coalesce(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    weight = F.least(F.greatest(weight, F.lit(LEAST_WEIGHT)), F.lit(MOST_WEIGHT))
     new = ["size", "source_size", "target", "taken"]
     unit = (F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = (docs.drop(*(set(new) - {id_col, text_col, source_col})).withColumn("_key", -F.log(unit) / weight)
             .withColumn("size", word_count(F.col(f"`{text_col}`")))
-            .withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES)))
+            .withColumn("_range", key_range(F.col("_key"))))
     source = F.col(f"`{source_col}`")
     ranges = rows.groupBy(source.alias("source"), "_range").agg(F.sum("size").alias("_range_size"))
     earlier = (Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))

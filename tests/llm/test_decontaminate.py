@@ -1,6 +1,7 @@
+import random
+
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from reviewlens.llm.decontaminate import ItemMatcher, benchmark_matches, best_distance, normalised
 
@@ -37,9 +38,18 @@ def test_blocks_of_items_and_odd_rows(spark):
     benchmark = spark.createDataFrame([(1, item), (2, "a wholly different question"), (3, None), (4, ""), (None, "x"), (1, item)], "item_id long, text string")
     texts = [f"Intro. {item.upper()} end", item.replace("seven", "sevn").replace(" ", "\n "), "nothing", None, "", "long " * 50_000 + item]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    expected = {0: [(1, 0)], 1: [(1, 1)], 2: [], 3: [], 4: [], 5: [(1, 0)]}
-    for block in (1, 100):
-        found = docs.select("doc_id", benchmark_matches(F.col("text"), benchmark, block_items=block).alias("m")).collect()
-        assert {r.doc_id: [tuple(m) for m in r.m] for r in found} == expected
-    assert docs.where("false").select(benchmark_matches(F.col("text"), benchmark)).collect() == []
-    assert docs.select(F.size(benchmark_matches(F.col("text"), benchmark.where("false")))).distinct().collect() == [(0,)]
+    for block in (1, 1_000_000):
+        found = benchmark_matches(docs, benchmark, block_chars=block).collect()
+        assert sorted(map(tuple, found)) == [(0, 1, 0), (1, 1, 1), (5, 1, 0)]
+    assert benchmark_matches(docs.where("false"), benchmark).collect() == []
+    assert benchmark_matches(docs, benchmark.where("false")).collect() == []
+
+
+def test_leaks_found_are_the_same_for_any_number_of_blocks(spark):
+    choose = random.Random(2)
+    words = "when did the old bridge over northern river fall into cold water again".split()
+    items = [(i, " ".join(choose.choices(words, k=12))) for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join([*choose.choices(words, k=30), choose.choice(items)[1]])) for i in range(60)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    one, many = (sorted(map(tuple, benchmark_matches(docs, benchmark, block_chars=n).collect())) for n in (10**6, 500))
+    assert one == many and len({i for i, _, _ in one}) == 60

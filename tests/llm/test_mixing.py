@@ -1,8 +1,10 @@
+import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from reviewlens.llm.mixing import mix_sources, source_targets
+from reviewlens.llm.mixing import KEY_RANGES, key_range, mix_sources, source_targets
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -62,5 +64,38 @@ def test_better_documents_come_first(spark):
     assert taken[1] > 3 * taken[0]
 
 
+def brute_force_draw(rows, weights, share):
+    """Documents of one source in the order of their keys, until the one whose middle is beyond the budget."""
+    budget, taken, before = share * sum(size for _, size, _ in rows), {}, 0
+    for i, size, unit in sorted(rows, key=lambda r: -math.log(r[2]) / weights[r[0]]):
+        taken[i] = size if before + size / 2 <= budget else 0
+        before += size
+    return taken
+
+
+def test_draw_matches_sorting_all_keys(spark):
+    df = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 9 + 1).cast("int")).alias("text"), F.lit("a").alias("source"))
+    unit = (F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    rows = [tuple(r) for r in df.select("doc_id", (F.col("doc_id") % 9 + 1), unit).collect()]
+    weights = {i: (0.01, 1.0, 30.0)[i % 3] for i in range(500)}
+    weight = F.element_at(F.array(F.lit(0.01), F.lit(1.0), F.lit(30.0)), (F.col("doc_id") % 3 + 1).cast("int"))
+    found = {r.doc_id: r.taken for r in mix_sources(df, weight, share=0.4).collect()}
+    assert found == brute_force_draw(rows, weights, 0.4)
+
+
+@pytest.mark.parametrize("weight", [0.0, None, float("nan"), float("inf"), -3.0, 0.2])
+def test_equal_weights_of_any_size_spread_over_ranges(spark, weight):
+    df = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), F.lit("a").alias("source"))
+    found = mix_sources(df, F.lit(weight), share=0.5).collect()
+    assert len(found) == 3000 and abs(sum(r.taken for r in found) - 3000) <= 2
+
+
+def test_no_key_range_holds_many_documents(spark):
+    unit = (F.pmod(F.xxhash64("id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    for weight in (1e-9, 1.0, 1e9):
+        ranges = spark.range(200_000).groupBy(key_range(-F.log(unit) / weight).alias("r")).count()
+        assert ranges.agg(F.max("count")).first()[0] < 3 * 200_000 / KEY_RANGES
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
