@@ -2,10 +2,11 @@
 
 A passage repeats when some stretch of ``length`` bytes also starts in a document with a
 smaller id. Comparing all suffixes of a corpus directly would move every byte many
-times, so each stretch is filed under an anchor: the 16 bytes in it with the smallest
+times, so each stretch is filed under an anchor: the 24 bytes in it with the smallest
 hash, which are the same wherever the stretch occurs. Anchors first travel with a hash of the bytes around
 them. Where all surroundings agree, the earliest document has them all; only where they differ
 are the bytes fetched, once per surrounding, and sorted, each anchor apart from the others.
+Anchors take turns by their hash, so that only a part of them lies on disk at any time.
 
 Sorting is deep-shallow: a multikey sort on the first bytes, then blind tries for the
 groups that still have a long common prefix. An anchor with very many surroundings would
@@ -14,16 +15,20 @@ be too much for one task, so its stretches are grouped by their bytes in many ta
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .byte_words import blocks, mixed, span_hashes
-from .shared import Workspace, stored
+from .shared import Workspace
 
-GRAM = 16
+#: Shorter anchors are fewer, but more of them are phrases that unrelated texts share, the more so the more text there is.
+GRAM = 24
 SHALLOW = 24
 #: Shared anchors are looked up in a bitmap, which has a bit for this many bytes of text and a least and a greatest
 #: size in bits. The greatest takes 128 MB; if it fills up, more rows than necessary go on, and results stay the same.
@@ -32,6 +37,10 @@ BYTES_PER_BIT, LEAST_BITS, MOST_BITS = 64, 1 << 26, 1 << 30
 PIECE = 1 << 22
 #: Anchors with more different surroundings than this are not sorted in one task.
 CROWDED = 20_000
+#: Anchors are compared in this many turns, each of which reads the texts again and removes its intermediates.
+TURNS = 2
+#: Texts are searched in blocks of this many bytes, whose hashes fit a processor's cache.
+BLOCK = 1 << 17
 _SLICE = 1 << 20
 #: Part of an anchor's hash that is enough to find the shared ones.
 _SHORT = np.uint64((1 << 40) - 1)
@@ -167,10 +176,10 @@ def _is_set(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _surroundings(data: np.ndarray, offsets: np.ndarray, length: int, bitmap: np.ndarray):
-    """The runs of :func:`anchored_runs` at anchors in ``bitmap``, with a hash of all their bytes and the anchor's place."""
+def _surroundings(data: np.ndarray, offsets: np.ndarray, length: int, bitmap: np.ndarray, turn: int):
+    """The runs of :func:`anchored_runs` at this turn's anchors in ``bitmap``, with a hash of all their bytes and the anchor's place."""
     text, first, last, place, anchor = anchored_runs(data, offsets, length)
-    keep = np.flatnonzero(_is_set(bitmap, anchor))
+    keep = np.flatnonzero(_is_set(bitmap, anchor) & (anchor % np.uint64(TURNS) == turn))
     text, first, last, place, anchor = (x[keep] for x in (text, first, last, place, anchor))
     return text, first, last, place, anchor, mixed(span_hashes(data, first, last + length) + (place - first).astype(np.uint64))
 
@@ -184,49 +193,30 @@ def _joined(lists: list[pa.Array], kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(kind))
 
 
-def crowded_owners(parts: DataFrame, length: int) -> DataFrame:
+def crowded_owners(parts: DataFrame, length: int, work: Workspace) -> DataFrame:
     """(anchor, same, owners): the smallest owner of every stretch of ``parts``, whose rows may all have one anchor."""
     starts = F.sequence(F.lit(1), (F.octet_length("part") - length + 1).cast("int"))
     stretches = parts.select("anchor", "same", "owner", F.posexplode(F.transform(starts, lambda i: F.substring("part", i, length))).alias("number", "stretch"))
     # Stored, so that the join can split a stretch that very many surroundings have.
-    least = stored(stretches.groupBy("anchor", "stretch").agg(F.min("owner").alias("least")), "crowded-stretches")
+    least = work.stored(stretches.groupBy("anchor", "stretch").agg(F.min("owner").alias("least")), "crowded-stretches")
     found = stretches.drop("owner").join(least, ["anchor", "stretch"]).groupBy("anchor", "same").agg(F.collect_set(F.struct("number", "least")).alias("found"))
     return found.select("anchor", "same", F.array_sort("found")["least"].alias("owners"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
+def _repeated_spans(known: DataFrame, length: int, shared: Broadcast, size: int, turn: int) -> DataFrame:
+    """(doc_id, start, end): the bytes of ``known`` texts that repeat, as found at the anchors of one turn.
 
-    Removes each UTF-8 byte covered by a stretch of ``length`` bytes that also starts in a
-    document with a smaller id, judged on the input. ``kept`` is what remains, as bytes,
-    since a cut may fall inside a character. NULL text is empty. Rows with equal ids don't
-    affect each other, and rows without an id neither lose nor take anything.
+    ``shared`` is the bitmap of shared anchors; another of ``size`` bits marks the surroundings whose bytes are needed.
     """
-    if length < SHALLOW + 8:
-        raise ValueError(f"length must be at least {SHALLOW + 8}")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    @F.arrow_udf("array<bigint>")
-    def anchor_set(texts: pa.Array) -> pa.Array:
-        found = []
-        for _, data, offsets in blocks(texts):
-            text, _, _, _, hashes = anchored_runs(data, offsets, length)
-            bounds = np.searchsorted(text, np.arange(len(offsets)))
-            found += [np.unique(hashes[a:b] & _SHORT).view(np.int64) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        return pa.array(found, pa.list_(pa.int64()))
-
-    known, spark = docs.where("doc_id is not null"), docs.sparkSession
+    spark = known.sparkSession
     work = Workspace(spark)
-    anchors = known.select(F.explode(anchor_set("text")).alias("key")).groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-    size = bitmap_size(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    shared = spark.sparkContext.broadcast(_bitmap(anchors, size, work, "shared-anchors"))
     run = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("start", pa.int32()), ("stretches", pa.int32())])
 
     @F.arrow_udf("array<struct<anchor: bigint, same: bigint, start: int, stretches: int>>")
     def shared_runs(texts: pa.Array) -> pa.Array:
         found = []
-        for _, data, offsets in blocks(texts):
-            text, first, last, _, anchor, same = _surroundings(data, offsets, length, shared.value)
+        for _, data, offsets in blocks(texts, BLOCK):
+            text, first, last, _, anchor, same = _surroundings(data, offsets, length, shared.value, turn)
             columns = anchor.view(np.int64), same.view(np.int64), (first - offsets[text]).astype(np.int32), (last - first + 1).astype(np.int32)
             found.append(_per_text(text, len(offsets) - 1, pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(run))))
         return _joined(found, run)
@@ -245,8 +235,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def wanted_parts(texts: pa.Array, ids: pa.Array) -> pa.Array:
         """The bytes of surroundings in the earliest document that has them, and of a few others by chance."""
         ids, found = ids.to_numpy(), []
-        for row, data, offsets in blocks(texts):
-            text, first, last, place, anchor, same = _surroundings(data, offsets, length, shared.value)
+        for row, data, offsets in blocks(texts, BLOCK):
+            text, first, last, place, anchor, same = _surroundings(data, offsets, length, shared.value, turn)
             keep = np.flatnonzero(_is_set(wanted.value, same.view(np.int64) ^ ids[row + text]))
             raw = data.tobytes()
             parts = [raw[a:b + length] for a, b in zip(first[keep].tolist(), last[keep].tolist())]
@@ -291,7 +281,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spread = None
     if not crowded.isEmpty():
         parts = work.stored(parts.join(crowded, "anchor", "left"), "parts")
-        spread = crowded_owners(parts.where("crowded"), length)
+        spread = crowded_owners(parts.where("crowded"), length, work)
         parts = parts.where("crowded is null").drop("crowded")
     sorted_parts = (parts.repartition("anchor").sortWithinPartitions("anchor")
                     .mapInArrow(sort_parts, "anchor long, same long, owners array<long>").dropDuplicates(["anchor", "same"]))
@@ -300,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     # Parts that came by chance belong to anchors with one surrounding, whose owner is known already.
     owners = work.stored(distinct.join(sorted_parts, ["anchor", "same"], "left")
                     .select("anchor", "same", "owner", F.when(F.col("differs"), F.col("owners")).alias("owners")), "owners")
-    work.remove("repeated-surroundings", "parts")
+    work.remove("repeated-surroundings", "parts", "crowded-stretches", "crowded-anchors")
     # The stretches of a run all overlap, so those that repeat cover one span, from the first of them to the last.
     later = F.transform("owners", lambda o: o < F.col("doc_id"))
     one_owner = F.col("owners").isNull()
@@ -312,6 +302,37 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         "doc_id", (F.col("start") + first - 1).cast("int").alias("start"), (F.col("start") + last - 1 + length).cast("int").alias("end")),
         "repeated-spans")
     work.remove("shared-runs", "owners")
+    wanted.destroy()
+    return spans
+
+
+def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
+
+    Removes each UTF-8 byte covered by a stretch of ``length`` bytes that also starts in a
+    document with a smaller id, judged on the input. ``kept`` is what remains, as bytes,
+    since a cut may fall inside a character. NULL text is empty. Rows with equal ids don't
+    affect each other, and rows without an id neither lose nor take anything.
+    """
+    if length < SHALLOW + 8:
+        raise ValueError(f"length must be at least {SHALLOW + 8}")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    @F.arrow_udf("array<bigint>")
+    def anchor_set(texts: pa.Array) -> pa.Array:
+        found = []
+        for _, data, offsets in blocks(texts, BLOCK):
+            text, _, _, _, hashes = anchored_runs(data, offsets, length)
+            bounds = np.searchsorted(text, np.arange(len(offsets)))
+            found += [np.unique(hashes[a:b] & _SHORT).view(np.int64) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    known, spark = docs.where("doc_id is not null"), docs.sparkSession
+    work = Workspace(spark)
+    anchors = known.select(F.explode(anchor_set("text")).alias("key")).groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    size = bitmap_size(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    shared = spark.sparkContext.broadcast(_bitmap(anchors, size, work, "shared-anchors"))
+    spans = reduce(DataFrame.union, [_repeated_spans(known, length, shared, size, turn) for turn in range(TURNS)])
     repeated = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
