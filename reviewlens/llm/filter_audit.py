@@ -5,6 +5,9 @@ depends only on which filters ran before it, not on their order. So every failur
 once for each set of other filters, and two joins answer all sets at once: a left-anti join
 with the ids that the set has removed leaves the filter's own removals, and a left-semi join
 its redundant failures. Every order of the filters is then a walk through these counts.
+
+Joins on rows or texts ask for sort-merge joins: ids take little room in files, so Spark would take
+long lists of them for small tables and gather them, once for each set of filters, in the driver's memory.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ def text_failures(text: Column) -> Column:
 def later_copies(rows: DataFrame) -> DataFrame:
     """Rows of (doc_id, digest, ...) whose digest a row with a smaller ``doc_id`` has too."""
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return rows.join(first.select("digest", "first"), "digest").where("doc_id > first")
+    return rows.join(first.select("digest", "first").hint("merge"), "digest").where("doc_id > first")
 
 
 def interactions(rows: DataFrame, failures: dict[str, DataFrame]) -> DataFrame:
@@ -58,6 +61,7 @@ def interactions(rows: DataFrame, failures: dict[str, DataFrame]) -> DataFrame:
         own = ids.select("row", "part", "good", "toxic", F.lit(name).alias("filter"), every([s for s in subsets if name not in s]))
         gone = ids.select("row", every([s for s in subsets if name in s]))
         failed, removed = (own, gone) if failed is None else (failed.union(own), removed.union(gone))
+    removed = removed.hint("merge")
     new = failed.join(removed, ["row", "before"], "left_anti").groupBy("part", "filter", "before").agg(
         F.count("*").alias("removed"), F.count_if("good").alias("good_lost"), F.count_if("toxic").alias("toxic_lost"))
     old = failed.join(removed, ["row", "before"], "left_semi").groupBy("part", "filter", "before").agg(F.count("*").alias("redundant"))
@@ -93,7 +97,7 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("lang", F.lit("")).alias("part"), text_failures(F.col("text")).alias("fails"),
                               F.sha2(text, 256).alias("digest")), "filter-rows")
-    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")).hint("merge")
     failures = {name: rows.where(F.array_contains("fails", name)) for name in "ABCD"} | {"E": later_copies(rows)}
     known = lambda flag: F.coalesce(flag, F.lit(False)).alias(flag)
     tables = {name: stored(failing.join(marks, "doc_id", "left").select("row", "part", known("good"), known("toxic")), f"fails-{name}")

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from itertools import permutations
 
+from reviewlens.llm import filter_audit
 from reviewlens.llm.filter_audit import audit_filters
 
 
@@ -65,3 +66,15 @@ def test_matches_every_order_walked(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert audit_filters(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int")).collect() == []
+
+
+def test_lists_of_failing_rows_are_never_broadcast(spark, monkeypatch):
+    plans, stored = [], filter_audit.stored
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+    monkeypatch.setattr(filter_audit, "stored", noted)
+    docs = spark.createDataFrame([(i, f"text {i % 7}", "en") for i in range(50)], "doc_id long, text string, lang string")
+    audit_filters(docs, spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int"))
+    joins = [line for plan in plans for line in plan.splitlines() if re.search(r"Join .*(row|digest|doc_id)#", line)]
+    assert len(joins) >= 8 and all("SortMergeJoin" in line for line in joins)
