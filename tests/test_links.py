@@ -6,6 +6,7 @@ import numpy as np
 
 from reviewlens import jobs
 from reviewlens.__main__ import job_parameters
+from reviewlens.plans import links
 from reviewlens.plans.links import product_link_rank
 from reviewlens.sources.tables import raw_products
 
@@ -45,6 +46,27 @@ def test_link_rank_of_an_empty_catalogue(spark, sf0001):
     assert product_link_rank(raw_products(spark, sf0001).limit(0)).collect() == []
 
 
+def test_passes_do_not_move_the_links(spark, sf0001, monkeypatch):
+    plans, materialise = [], links.materialise
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialise(df)
+    monkeypatch.setattr(links, "materialise", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        product_link_rank(raw_products(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    passes = [plan.splitlines() for plan in plans if "moved#" in plan]
+    assert len(passes) > 3
+    for lines in passes:
+        # The joined links are read in place: what is dealt out by key are ranks and their sums.
+        join = next(i for i, line in enumerate(lines) if "Generate explode(targets" in line)
+        read = next(i for i, line in enumerate(lines) if i > join and "InMemoryTableScan" in line and "targets" in line)
+        assert not any("Exchange" in line for line in lines[join:read])
+
+
 def test_command_line_settings_follow_annotations():
     assert job_parameters(jobs.title_synonyms, ["words=a,b,c"]) == {"words": ["a", "b", "c"]}
     assert job_parameters(jobs.catalog_preview, ["n=3"]) == {"n": 3}
